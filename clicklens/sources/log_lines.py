@@ -18,7 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# An optionally signed run of ASCII digits and nothing else. ``\z`` is the very
+# end of the text: ``$`` would also accept a line terminator after the digits.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+TRAILING_EMPTY_FIELDS = r",+\z"
 
 FIELDS = ("user_id", "item_id", "category_id", "behavior", "ts")
 
@@ -31,7 +34,7 @@ def _integer(text: Column, type_name: str) -> Column:
 def parse_line(line: str | Column = "line") -> Column:
     """Struct of the five typed fields plus ``reason``, null when the line is valid."""
     text = F.col(line) if isinstance(line, str) else line
-    fields = F.split(F.regexp_replace(text, ",+$", ""), ",", -1)
+    fields = F.split(F.regexp_replace(text, TRAILING_EMPTY_FIELDS, ""), ",", -1)
     n = F.size(fields)
     raw = [F.get(fields, i) for i in range(5)]
     user_id = _integer(raw[0], "bigint")

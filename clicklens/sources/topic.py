@@ -35,11 +35,12 @@ def _parsed(records: DataFrame) -> DataFrame:
     return d.withColumn("parsed", parse_line("line"))
 
 
-def topic_actions(records: DataFrame, deduplicate: bool = True) -> DataFrame:
+def topic_actions(records: DataFrame, deduplicate: bool = True, with_topic: bool = False) -> DataFrame:
     """Typed actions of the messages whose payload is a valid log line."""
     src = dedup_records(records) if deduplicate else records
     p = _parsed(src)
     return p.where(F.col("line").isNotNull() & F.col("parsed.reason").isNull()).select(
+        *(["topic"] if with_topic else []),
         "kafka_partition",
         "kafka_offset",
         "publish_ts",

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicklens.functions import PAGE_VIEW
+from clicklens.functions import PAGE_VIEW, is_view
 from clicklens.operators.ranking import top_n
 from clicklens.sinks.files import upsert_partitions
 from clicklens.sources.log_lines import valid_actions
@@ -180,8 +180,20 @@ def stream_log_replay(spark: SparkSession, lines_path: str, run_dir: str, max_fi
 
 
 def _topic_views(spark, records_path, run_dir, max_files, delay, dedup_delay):
-    recs = topic_stream(spark, records_path, run_dir, max_files, dedup_delay)
-    return sv.watermarked_views(sv.with_event_time(topic_actions(recs, deduplicate=False)), delay)
+    """Views of the topic, each message once.
+
+    A query may hold one watermark only, so here it is on the event time of
+    the parsed line: valid lines get their event time, then redelivered copies
+    (which carry the same event time) are dropped within the watermark, before
+    the view filter and the windows.
+    """
+    marker = _prepare_marker_dir(spark, run_dir, TOPIC_RECORDS)
+    data = read_parquet_stream(spark, records_path, TOPIC_RECORDS, max_files)
+    recs = data.unionByName(read_parquet_stream(spark, marker, TOPIC_RECORDS))
+    actions = sv.with_event_time(topic_actions(recs, deduplicate=False, with_topic=True))
+    wm = actions.withWatermark("event_time", delay)
+    once = wm.dropDuplicatesWithinWatermark(list(MESSAGE_ID))
+    return once.where(F.when(is_view("behavior", PAGE_VIEW), F.col("event_time")).isNotNull())
 
 
 def topic_ingest_job(spark: SparkSession, records_path: str, run_dir: str, max_files: int | None = None,
