@@ -179,16 +179,6 @@ SELECT item_id, window_end, visitors, row_num FROM ({_top5(
 
 LEADERBOARD_PER_SLIDING_HOUR = _report(TOP_ITEMS_PER_SLIDING_HOUR)
 
-RANKING_CHANGES_EVEN_VISITORS_TO_ALL = f"""
-WITH old AS ({_top5(_sliding_counts(f"SELECT * FROM ({_VIEWS}) WHERE user_id % 2 = 0"))}),
-new AS ({TOP_ITEMS_PER_SLIDING_HOUR})
-SELECT false AS is_add, item_id, window_end, cnt, row_num FROM (
-  SELECT item_id, window_end, cnt, row_num FROM old EXCEPT SELECT item_id, window_end, cnt, row_num FROM new)
-UNION ALL
-SELECT true AS is_add, item_id, window_end, cnt, row_num FROM (
-  SELECT item_id, window_end, cnt, row_num FROM new EXCEPT SELECT item_id, window_end, cnt, row_num FROM old)
-"""
-
 PAGE_VIEWS_PER_HOUR = _hourly(_VIEWS, "pv", "count(*)")
 
 VISITORS_PER_HOUR = _hourly(_VIEWS, "uv", "count(DISTINCT user_id)")
@@ -310,7 +300,6 @@ BY_JOB = {
     "item_window_visitors": ITEM_VIEWS_AND_VIEWERS_PER_SLIDING_HOUR,
     "hot_items_by_visitors": TOP_ITEMS_BY_VIEWERS_PER_SLIDING_HOUR,
     "hot_items_report": LEADERBOARD_PER_SLIDING_HOUR,
-    "hot_items_changelog": RANKING_CHANGES_EVEN_VISITORS_TO_ALL,
     "pv_hourly": PAGE_VIEWS_PER_HOUR,
     "pv_salted_total": PAGE_VIEWS_PER_HOUR,
     "stream_pv": PAGE_VIEWS_PER_HOUR,
