@@ -102,25 +102,36 @@ def visitor_offset(
 
     The user id is written in decimal (with ``-`` when negative). Starting at
     0, each character multiplies the hash by ``seed`` and adds its character
-    code, with 64-bit wraparound; the low ``bits`` bits are kept. Because the
-    mask is a power of two, masking after every step gives the same low bits
-    as wrapping at 64 bits, and keeps every intermediate value far from
-    overflow. The loop is unrolled over the at most 20 characters of a long so
-    that the expression compiles into generated code, with the running hash
-    referenced once per step to keep the expression tree linear in size.
+    code, with 64-bit wraparound; the low ``bits`` bits are kept.
+
+    The fold is computed from the number itself, without building text. A
+    character k places from the right end ends up multiplied by seed^k, so the
+    hash is a sum: digit j (units first) contributes (48 + d_j) * seed^j while
+    it is present, and a minus sign after the n digits contributes
+    45 * seed^n. Since 2^bits divides 2^64, summing modulo 2^bits equals
+    wrapping at 64 bits and then keeping the low bits. Digits come from
+    integer division, so the minimum long needs no special case.
     """
     if not 1 <= bits <= 56:
         raise ValueError("bits must be between 1 and 56")
-    mask = F.lit((1 << bits) - 1)
-    text = _col(user_id).cast("string")
-    n = F.length(text)
-    h = F.lit(0).cast("bigint")
-    for i in range(1, _MAX_LONG_TEXT + 1):
-        present = n >= F.lit(i)
-        mul = F.when(present, F.lit(seed)).otherwise(F.lit(1))
-        code = F.when(present, F.ascii(F.substring(text, i, 1))).otherwise(F.lit(0))
-        h = (h * mul + code).bitwiseAND(mask)
-    return h
+    modulus = 1 << bits
+    u = _col(user_id)
+    weights = [pow(seed, j, modulus) for j in range(_MAX_LONG_TEXT + 1)]
+    digits = _MAX_LONG_TEXT - 1
+    present = [F.lit(True)] + [(u >= F.lit(10**j)) | (u <= F.lit(-(10**j))) for j in range(1, digits)]
+    present.append(F.lit(False))
+    total = None
+    for j in range(digits):
+        d = F.abs(F.call_function("div", u, F.lit(10**j)) % F.lit(10))
+        code = (d + F.lit(48)) * F.lit(weights[j])
+        term = code if j == 0 else F.when(present[j], code).otherwise(F.lit(0))
+        total = term if total is None else total + term
+    sign = None
+    for j in range(digits):
+        last = F.when(present[j] & ~present[j + 1], F.lit(45 * weights[j + 1] % modulus)).otherwise(F.lit(0))
+        sign = last if sign is None else sign + last
+    total = total + F.when(u < F.lit(0), sign).otherwise(F.lit(0))
+    return total.bitwiseAND(F.lit(modulus - 1))
 
 
 def salt(cols: list[str | Column], buckets: int = 10) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clicklens.functions import OFFSET_BITS, PAGE_VIEW, hour_end_ms, visitor_offset
 from clicklens.operators.views import page_views
+from clicklens.session import materialize
 
 # Bits per rank bucket: ranks are numbered inside buckets of 2^15 offsets, so
 # no window function ever holds more than 32768 rows or one row per bucket.
@@ -27,7 +28,11 @@ def visitor_offsets(actions: DataFrame, bits: int = OFFSET_BITS) -> DataFrame:
 
 
 def view_bits(views: DataFrame, bits: int = OFFSET_BITS) -> DataFrame:
-    """Distinct (window_end, bit_offset) set by rows that are already page views."""
+    """Distinct (window_end, bit_offset) set by rows that are already page views.
+
+    The offset is projected into a column before the aggregate: as an
+    argument of a distinct aggregate the expression would leave generated code.
+    """
     return views.select(
         hour_end_ms("ts").alias("window_end"), visitor_offset("user_id", bits).alias("bit_offset")
     ).distinct()
@@ -76,12 +81,7 @@ def latest_uv_counts(actions: DataFrame, visitor_bits: DataFrame, behavior: str
 
 def uv_bloom(actions: DataFrame, bits: int = OFFSET_BITS, behavior: str = PAGE_VIEW) -> DataFrame:
     """Distinct visitor offsets per clock hour."""
-    views = page_views(actions, behavior)
-    return (
-        views.groupBy(hour_end_ms("ts").alias("window_end"))
-        .agg(F.count_distinct(visitor_offset("user_id", bits)).cast("bigint").alias("cnt"))
-        .select(F.lit("uv").alias("metric"), "window_end", "cnt")
-    )
+    return bit_counts(view_bits(page_views(actions, behavior), bits))
 
 
 def uv_bloom_small(actions: DataFrame, behavior: str = PAGE_VIEW) -> DataFrame:
@@ -94,9 +94,10 @@ def uv_bloom_loss(actions: DataFrame, bits: int = OFFSET_BITS, behavior: str = P
     per_visitor = (
         page_views(actions, behavior).select(hour_end_ms("ts").alias("window_end"), "user_id").distinct()
     )
-    hourly = per_visitor.groupBy("window_end").agg(
+    offsets = per_visitor.select("window_end", visitor_offset("user_id", bits).alias("bit_offset"))
+    hourly = offsets.groupBy("window_end").agg(
         F.count(F.lit(1)).cast("bigint").alias("uv"),
-        F.count_distinct(visitor_offset("user_id", bits)).cast("bigint").alias("uv_bloom"),
+        F.count_distinct("bit_offset").cast("bigint").alias("uv_bloom"),
     )
     lost = F.col("uv") - F.col("uv_bloom")
     return hourly.select(
@@ -139,8 +140,12 @@ def running_series(fresh_bits: DataFrame, already_set: DataFrame | None = None)
 
 
 def uv_bloom_running(actions: DataFrame, behavior: str = PAGE_VIEW) -> DataFrame:
-    """One row per newly set bit per hour, so an hour emits 1, 2, ..., n."""
-    return running_series(uv_bitmap_build(actions, behavior=behavior))
+    """One row per newly set bit per hour, so an hour emits 1, 2, ..., n.
+
+    The bit table feeds both the bucket sizes and the ranks, so it is
+    materialized once instead of being recomputed from the views.
+    """
+    return running_series(materialize(uv_bitmap_build(actions, behavior=behavior)))
 
 
 def unset_bits(candidate_bits: DataFrame, stored: DataFrame) -> DataFrame:

@@ -117,17 +117,19 @@ def hourly_traffic_summary(actions: DataFrame, behavior: str = PAGE_VIEW) -> Dat
     """One dashboard row per hour: views, exact and Bloom-style visitors, views per visitor.
 
     Views are first reduced to one row per (hour, visitor); the visitor offset
-    is then computed once per visitor and hour rather than per view.
+    is then computed once per visitor and hour rather than per view, and
+    projected into a column before the distinct count.
     """
     per_visitor = (
         page_views(actions, behavior)
         .groupBy(hour_end_ms("ts").alias("window_end"), "user_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    hourly = per_visitor.groupBy("window_end").agg(
+    offsets = per_visitor.select("window_end", "n", visitor_offset("user_id").alias("bit_offset"))
+    hourly = offsets.groupBy("window_end").agg(
         F.sum("n").cast("bigint").alias("pv"),
         _count().alias("uv"),
-        F.count_distinct(visitor_offset("user_id")).cast("bigint").alias("uv_bloom"),
+        F.count_distinct("bit_offset").cast("bigint").alias("uv_bloom"),
     )
     return hourly.select(
         "window_end", "pv", "uv", "uv_bloom", (F.col("pv") / F.col("uv")).cast("double").alias("views_per_visitor")

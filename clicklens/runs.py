@@ -169,9 +169,10 @@ def uv_bloom_running(spark: SparkSession, d: str) -> DataFrame:
 
 
 def uv_bitmap_build(spark: SparkSession, d: str) -> DataFrame:
-    """Write the hourly bitmaps as a table of set bits, partitioned by window."""
+    """Write the hourly bitmaps as a table of set bits, sorted by window inside each file."""
     path = f"{new_run_dir(spark, 'uv_bitmap_build')}/bits"
-    write_table(bloom.uv_bitmap_build(_actions(spark, d)), path, ["window_end"])
+    bits = bloom.uv_bitmap_build(_actions(spark, d)).sortWithinPartitions("window_end", "bit_offset")
+    write_table(bits, path)
     return spark.read.parquet(path).select("window_end", "bit_offset")
 
 
@@ -288,6 +289,12 @@ def stream_hot_items(spark: SparkSession, d: str) -> DataFrame:
     return sjobs.stream_hot_items(spark, tables.table_path(d, "shop_actions"), new_run_dir(spark, "stream_hot_items"))
 
 
+def stream_hot_items_changelog(spark: SparkSession, d: str) -> DataFrame:
+    return sjobs.stream_hot_items_changelog(
+        spark, tables.table_path(d, "shop_actions"), new_run_dir(spark, "stream_hot_items_changelog")
+    )
+
+
 def stream_pv(spark: SparkSession, d: str) -> DataFrame:
     return sjobs.stream_pv(spark, tables.table_path(d, "shop_actions"), new_run_dir(spark, "stream_pv"))
 

@@ -8,8 +8,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC, adaptive execution with skew handling.
+# Settings the jobs are tuned for: UTC, adaptive execution with skew handling,
+# and a generated-method size limit at the JIT's own limit (8000 bytes of
+# bytecode). Above it the JVM runs a method interpreted, so a stage whose
+# fused method grows past it (the visitor-offset arithmetic does) is better
+# run with Spark's split, per-operator code.
 RECOMMENDED_CONF = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -68,3 +73,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` to the reliable checkpoint folder and cut its lineage.
+
+    Used where a plan reads one intermediate result in two branches, so the
+    input is scanned and aggregated once. The folder is the session's
+    ``spark.checkpoint.dir`` (see ``checkpoint_root``).
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return df.checkpoint(eager=True)

@@ -80,4 +80,6 @@ class BitmapStore:
         """Recompute and upsert the count of every window listed in ``windows``."""
         touched = windows.select("window_end").distinct()
         bits = self.bits().join(touched, "window_end", "left_semi")
-        upsert_partitions(bit_counts(bits).select("metric", "cnt", "window_end"), self.counts_path, ["window_end"])
+        counts = bit_counts(bits).select("metric", "cnt", "window_end")
+        # One row per window: gather each window into one task so each partition gets one file.
+        upsert_partitions(counts.repartition("window_end"), self.counts_path, ["window_end"])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions import PAGE_VIEW, is_view
-from clicklens.operators.ranking import top_n
+from clicklens.operators.ranking import ranking_changelog, top_n
 from clicklens.sinks.files import upsert_partitions
 from clicklens.sources.log_lines import valid_actions
 from clicklens.sources.tables import LOG_LINES, SHOP_ACTIONS, TOPIC_RECORDS
@@ -261,3 +261,61 @@ def uv_live_stream_job(spark: SparkSession, records_path: str, run_dir: str, max
 
     run_bounded(spark, writer, run_dir, close=False)
     return _read(spark, out, ["metric", "window_end", "cnt"])
+
+
+def _changelog_batches(spark: SparkSession, snapshots: str, changes: str, n: int):
+    """foreachBatch writer turning updated window counts into ranking changes.
+
+    Counts only grow, so an item whose count did not change in a batch and
+    was outside a window's top ``n`` cannot enter it: the new ranking is the
+    top ``n`` of the old ranking (with updated counts) and the changed items.
+    The ranking of every window a batch touches is kept as a snapshot under
+    its batch id; the old ranking of a window is its latest snapshot from an
+    earlier batch. A batch that runs again after a restart reads the same
+    snapshots and overwrites its own outputs, so nothing is lost or repeated.
+    """
+    ranking_cols = ["item_id", "window_end", "cnt", "row_num"]
+    snapshot_sink = idempotent_batch_writer(snapshots)
+    change_sink = idempotent_batch_writer(changes)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select("item_id", "window_end", F.col("cnt").cast("bigint").alias("cnt")).persist()
+        try:
+            touched = batch.select("window_end").distinct()
+            try:
+                earlier = spark.read.parquet(snapshots).where(F.col("batch_id") < F.lit(batch_id))
+                earlier = earlier.join(touched, "window_end", "left_semi")
+                latest = earlier.groupBy("window_end").agg(F.max("batch_id").alias("batch_id"))
+                old = earlier.join(latest, ["window_end", "batch_id"]).select(*ranking_cols)
+            except Exception as e:
+                if "PATH_NOT_FOUND" not in str(e) and "Unable to infer schema" not in str(e):
+                    raise
+                old = spark.createDataFrame([], "item_id long, window_end long, cnt long, row_num long")
+            kept = old.select("item_id", "window_end", "cnt").join(batch, ["item_id", "window_end"], "left_anti")
+            candidates = kept.unionByName(batch)
+            new = top_n(candidates, [F.col("cnt").desc(), F.col("item_id").asc()], n).select(*ranking_cols)
+            snapshot_sink(new, batch_id)
+            fresh = spark.read.parquet(f"{snapshots}/batch_id={batch_id}").select(*ranking_cols)
+            change_sink(ranking_changelog(old, fresh), batch_id)
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def stream_hot_items_changelog(spark: SparkSession, actions_path: str, run_dir: str, max_files: int | None = None,
+                               delay: str = "0 seconds", n: int = 5) -> DataFrame:
+    """Top-``n`` ranking per sliding window as a retract-and-add changelog, updated on every batch.
+
+    Rows: is_add, item_id, window_end, cnt, row_num and the batch that
+    emitted them. Applying the batches in order gives the current ranking.
+    """
+    counts = sv.item_counts(sv.watermarked_views(action_stream(spark, actions_path, run_dir, max_files), delay))
+    snapshots = f"{run_dir}/ranking_snapshots"
+    changes = f"{run_dir}/changes"
+
+    def writer():
+        return counts.writeStream.outputMode("update").foreachBatch(_changelog_batches(spark, snapshots, changes, n))
+
+    run_bounded(spark, writer, run_dir, close=False)
+    return spark.read.parquet(changes).select("is_add", "item_id", "window_end", "cnt", "row_num", "batch_id")

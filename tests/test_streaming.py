@@ -70,3 +70,20 @@ def test_late_rows_follow_the_batch_lagged_watermark(spark, scratch):
     src = _write_files(spark, f"{scratch}/in", rows)
     got = sjobs.stream_pv(spark, src, f"{scratch}/run", max_files=1, close=False)
     assert sorted((r.window_end // 1000, r.cnt) for r in got.collect()) == [(7200, 2), (10800, 2)]
+
+
+def test_changelog_stream_replays_to_the_batch_ranking(spark, scratch):
+    src = _write_files(spark, f"{scratch}/in", [ROWS[:3], ROWS[3:6], ROWS[6:8], ROWS[8:]])
+    changes = sjobs.stream_hot_items_changelog(spark, src, f"{scratch}/run", max_files=1).collect()
+    state = set()
+    for b in sorted({r.batch_id for r in changes}):
+        rows = [r for r in changes if r.batch_id == b]
+        for r in rows:
+            if not r.is_add:
+                state.discard((r.item_id, r.window_end, r.cnt, r.row_num))
+        for r in rows:
+            if r.is_add:
+                state.add((r.item_id, r.window_end, r.cnt, r.row_num))
+    want = {tuple(r) for r in hot_items.hot_items_top_n(actions(spark)).select("item_id", "window_end", "cnt", "row_num").collect()}
+    assert state == want
+    assert len({r.batch_id for r in changes}) > 1
