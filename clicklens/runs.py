@@ -335,3 +335,7 @@ def unique_visitor_stream_job(spark: SparkSession, d: str) -> DataFrame:
 
 def uv_live_stream_job(spark: SparkSession, d: str) -> DataFrame:
     return sjobs.uv_live_stream_job(spark, tables.table_path(d, "topic_records"), new_run_dir(spark, "uv_live_stream_job"))
+
+
+def hot_items_approx(spark: SparkSession, d: str) -> DataFrame:
+    return approx.hot_items_approx(_actions(spark, d))

@@ -165,3 +165,23 @@ def test_log_ingest_reload_replaces_a_files_rows(spark, scratch):
     reload = spark.createDataFrame([("f1", 1, "1,2,3,pv,1704067200"), ("f1", 2, "9,9,9,pv,1704067201")], schema)
     got = log_ingest_job(spark, reload, table, quarantine)
     assert sorted((r.file_name, r.line_no) for r in got.collect()) == [("f1", 1), ("f1", 2), ("f2", 1)]
+
+
+def test_hot_items_approx_within_bounds(spark, odd):
+    acts = read_shop_actions(spark, odd)
+    got = approx.hot_items_approx(acts)
+    exact = hot_items.item_window_counts(acts)
+    top = hot_items.hot_items_top_n(acts)
+    per_window = {r.window_end: r.n for r in top.groupBy("window_end").agg(F.max("row_num").alias("n")).collect()}
+    fifth = {r.window_end: r.cnt for r in top.where("row_num = 5").collect()}
+    listed = got.join(exact, ["item_id", "window_end"]).collect()
+    counts = {}
+    for r in listed:
+        counts[r.window_end] = counts.get(r.window_end, 0) + 1
+        assert abs(r.cnt_estimate - r.cnt) <= 0.02 * r.cnt
+        if r.window_end in fifth:
+            assert r.cnt >= 0.98 * fifth[r.window_end]
+    assert counts == per_window
+    must = exact.join(top.where("row_num = 5").select("window_end", F.col("cnt").alias("c5")), "window_end")
+    must = must.where(F.col("cnt") > F.col("c5") * 1.02).select("item_id", "window_end")
+    assert must.join(got, ["item_id", "window_end"], "left_anti").count() == 0
