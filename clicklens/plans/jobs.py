@@ -89,18 +89,19 @@ def seed_store(store: BitmapStore, visitor_bits: DataFrame) -> None:
 def bloom_load(spark: SparkSession, store: BitmapStore, actions: DataFrame, out_dir: str) -> DataFrame:
     """Merge the views of ``actions`` into the store and return the emitted rising counts.
 
-    Unset bits are appended as one new load first; the series p+1 .. p+m is
-    then computed from that load against the bits that were set before it, and
-    the counts of every window the views touch are recomputed from the bits.
-    Loading the same views again adds no bits and emits nothing.
+    Unset bits are appended as one new load first (one pass over the input);
+    the series p+1 .. p+m is then computed from that load against the bits
+    set before it, and the counts of the windows the load touched are
+    recomputed from the bits. Loading the same views again adds no bits and
+    emits nothing.
     """
     candidates = bloom.view_bits(page_views(actions))
-    fresh = bloom.unset_bits(candidates, store.bits())
-    load = store.add_bits(fresh)
-    series = bloom.running_series(store.bits_of_load(load), store.bits_before_load(load))
+    load = store.add_bits(bloom.unset_bits(candidates, store.bits()))
+    fresh = store.bits_of_load(load)
+    series = bloom.running_series(fresh, store.bits_before_load(load))
     path = f"{out_dir}/series"
     write_table(series, path)
-    store.refresh_counts(candidates)
+    store.refresh_counts(fresh)
     return spark.read.parquet(path)
 
 
@@ -117,29 +118,27 @@ def file_by_file_load(
 ) -> DataFrame:
     """Load the log files in name order into the store, reporting new bits per file and window.
 
-    The report is computed in one pass (each bit belongs to the first file
-    that sets it). The state is then persisted with one load per file, so the
-    store holds, for each bit, the file that set it; reloading a file that was
-    already loaded finds its bits set and adds nothing.
+    Each bit belongs to the first file (lowest name) whose views set it,
+    unless the store already holds it; that is what loading the files one by
+    one, each updating the state, would report, computed in one pass. The
+    new bits are staged once with the file that set them, then appended to
+    the store as one load; reloading a file finds its bits set and adds
+    nothing.
     """
-    valid = valid_actions(lines)
-    report = bloom.file_new_bits(valid, store.bits())
-    path = f"{out_dir}/new_bits"
-    write_table(report, path)
-    views = page_views(valid).select(
+    views = page_views(valid_actions(lines)).select(
         "file_name",
         hour_end_ms("ts").alias("window_end"),
         visitor_offset("user_id").alias("bit_offset"),
     )
     first = views.groupBy("window_end", "bit_offset").agg(F.min("file_name").alias("file_name"))
-    fresh = bloom.unset_bits(first, store.bits())
-    (
-        fresh.select("window_end", "bit_offset", F.col("file_name").alias("load"))
-        .write.mode("append")
-        .partitionBy("load")
-        .parquet(store.bits_path)
-    )
-    store.refresh_counts(views)
+    staged = f"{out_dir}/new_bits_by_file"
+    write_table(bloom.unset_bits(first, store.bits()), staged)
+    fresh = spark.read.parquet(staged)
+    report = fresh.groupBy("file_name", "window_end").agg(F.count(F.lit(1)).cast("bigint").alias("new_bits"))
+    path = f"{out_dir}/new_bits"
+    write_table(report, path)
+    store.add_bits(fresh)
+    store.refresh_counts(fresh)
     return spark.read.parquet(path)
 
 

@@ -8,8 +8,8 @@ Layout under the store folder:
   than a rewrite of the whole state.
 * ``counts/window_end=<end>/`` - the latest count per window, upserted by
   replacing only the partitions of windows a load touched. Counts are always
-  recomputed from the bits, so a load that stopped between the two writes is
-  repaired by the next one.
+  recomputed from the bits; a load that stopped between the two writes is
+  repaired by ``refresh_all_counts``.
 """
 
 from __future__ import annotations
@@ -76,6 +76,14 @@ class BitmapStore:
     def counts(self) -> DataFrame:
         return read_or_empty(self.spark, self.counts_path, COUNTS_SCHEMA).select("metric", "window_end", "cnt")
 
+    def refresh_all_counts(self) -> None:
+        """Recompute the count of every window from the bits."""
+        upsert_partitions(
+            bit_counts(self.bits()).select("metric", "cnt", "window_end").repartition("window_end"),
+            self.counts_path,
+            ["window_end"],
+        )
+
     def refresh_counts(self, windows: DataFrame) -> None:
         """Recompute and upsert the count of every window listed in ``windows``."""
         touched = windows.select("window_end").distinct()
