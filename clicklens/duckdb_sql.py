@@ -284,6 +284,28 @@ TOPIC_VISITORS_PER_HOUR = _hourly(_TOPIC_VIEWS, "uv", "count(DISTINCT user_id)")
 
 TOPIC_BLOOM_VISITORS_PER_HOUR = _hourly(_TOPIC_VIEWS, "uv", f"count(DISTINCT {_OFFSET_29})")
 
+TOP_ITEMS_PER_DAY = f"""
+SELECT item_id, day, cnt, row_num FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY cnt DESC, item_id) AS BIGINT) AS row_num
+  FROM (SELECT item_id, CAST(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS DATE) AS day, count(*) AS cnt
+        FROM ({_VIEWS}) GROUP BY 1, 2)
+  QUALIFY row_num <= 5)
+"""
+
+FUNNEL_VISITORS_PER_HOUR = f"""
+SELECT window_end,
+  sum(pv) AS pv_visitors, sum(fav) AS fav_visitors, sum(cart) AS cart_visitors, sum(buy) AS buy_visitors,
+  sum(pv * buy) AS viewed_and_bought
+FROM (
+  SELECT {_HOUR_END} AS window_end, user_id,
+    max(CASE WHEN behavior = 'pv' THEN 1 ELSE 0 END) AS pv,
+    max(CASE WHEN behavior = 'fav' THEN 1 ELSE 0 END) AS fav,
+    max(CASE WHEN behavior = 'cart' THEN 1 ELSE 0 END) AS cart,
+    max(CASE WHEN behavior = 'buy' THEN 1 ELSE 0 END) AS buy
+  FROM shop_actions WHERE behavior IN ('pv', 'fav', 'cart', 'buy') GROUP BY 1, 2)
+GROUP BY 1
+"""
+
 # Job name -> statement stating its result.
 BY_JOB = {
     "view_events": VIEW_EVENTS,
@@ -338,4 +360,6 @@ BY_JOB = {
     "page_view_stream_job": TOPIC_PAGE_VIEWS_PER_HOUR,
     "unique_visitor_stream_job": TOPIC_VISITORS_PER_HOUR,
     "uv_live_stream_job": TOPIC_BLOOM_VISITORS_PER_HOUR,
+    "hot_items_daily_top_n": TOP_ITEMS_PER_DAY,
+    "funnel_hourly": FUNNEL_VISITORS_PER_HOUR,
 }

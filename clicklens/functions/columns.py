@@ -60,9 +60,9 @@ def hour_end_ms(ts: str | Column = "ts") -> Column:
 
 
 def pane_index(ts: str | Column = "ts", slide_seconds: int = SLIDING_SLIDE_SECONDS) -> Column:
-    """Index of the slide-long pane holding ``ts``: floor(ts / slide)."""
+    """Index of the slide-long pane holding ``ts``: floor(ts / slide), in exact integer arithmetic."""
     t = _col(ts)
-    return F.floor(t / F.lit(slide_seconds)).cast("bigint")
+    return F.call_function("div", t - F.pmod(t, F.lit(slide_seconds)), F.lit(slide_seconds))
 
 
 def panes_per_window(size_seconds: int, slide_seconds: int) -> int:

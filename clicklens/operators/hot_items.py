@@ -103,3 +103,16 @@ def hot_items_changelog(old_actions: DataFrame, new_actions: DataFrame, n: int =
     old = hot_items_top_n(old_actions, n)
     new = hot_items_top_n(new_actions, n)
     return ranking_changelog(old, new).select("is_add", "item_id", "window_end", "cnt", "row_num")
+
+
+def hot_items_daily_top_n(actions: DataFrame, n: int = TOP_N, behavior: str = PAGE_VIEW) -> DataFrame:
+    """The ``n`` most viewed items of every UTC calendar day, ranked from 1."""
+    from clicklens.functions import day_of
+
+    counts = (
+        page_views(actions, behavior)
+        .groupBy("item_id", day_of("ts").alias("day"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("cnt"))
+    )
+    ranked = top_n(counts, [F.col("cnt").desc(), F.col("item_id").asc()], n, partition="day")
+    return ranked.select("item_id", "day", "cnt", "row_num")

@@ -134,3 +134,23 @@ def hourly_traffic_summary(actions: DataFrame, behavior: str = PAGE_VIEW) -> Dat
     return hourly.select(
         "window_end", "pv", "uv", "uv_bloom", (F.col("pv") / F.col("uv")).cast("double").alias("views_per_visitor")
     )
+
+
+# The behaviour values of the shop's funnel, in funnel order.
+FUNNEL = ("pv", "fav", "cart", "buy")
+
+
+def funnel_hourly(actions: DataFrame) -> DataFrame:
+    """Per clock hour, distinct visitors at each funnel step and those who viewed and bought.
+
+    Actions are first reduced to one row per (hour, visitor) with a flag per
+    step, so an hour's visitors are counted by a plain aggregate.
+    """
+    flags = [F.max(F.when(F.col("behavior") == F.lit(b), 1).otherwise(0)).alias(b) for b in FUNNEL]
+    per_visitor = actions.where(F.col("behavior").isin(*FUNNEL)).groupBy(
+        hour_end_ms("ts").alias("window_end"), "user_id"
+    ).agg(*flags)
+    return per_visitor.groupBy("window_end").agg(
+        *[F.sum(b).cast("bigint").alias(f"{b}_visitors") for b in FUNNEL],
+        F.sum(F.col("pv") * F.col("buy")).cast("bigint").alias("viewed_and_bought"),
+    )

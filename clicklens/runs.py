@@ -339,3 +339,11 @@ def uv_live_stream_job(spark: SparkSession, d: str) -> DataFrame:
 
 def hot_items_approx(spark: SparkSession, d: str) -> DataFrame:
     return approx.hot_items_approx(_actions(spark, d))
+
+
+def hot_items_daily_top_n(spark: SparkSession, d: str) -> DataFrame:
+    return hot_items.hot_items_daily_top_n(_actions(spark, d))
+
+
+def funnel_hourly(spark: SparkSession, d: str) -> DataFrame:
+    return traffic.funnel_hourly(_actions(spark, d))
