@@ -84,7 +84,7 @@ def test_salt_is_deterministic_and_in_range(spark):
     assert {r.s for r in s1} == set(range(10))
 
 
-# Ingest cases: each line and whether the strict format accepts it.
+# Ingest cases, made up for the test: each line and whether the strict format accepts it.
 LINE_CASES = [
     ("1,2,3,pv,4", ("valid", 1, 2, 3, "pv", 4)),
     ("1,2,3,pv,4,x", ("valid", 1, 2, 3, "pv", 4)),

@@ -87,3 +87,62 @@ def test_changelog_stream_replays_to_the_batch_ranking(spark, scratch):
     want = {tuple(r) for r in hot_items.hot_items_top_n(actions(spark)).select("item_id", "window_end", "cnt", "row_num").collect()}
     assert state == want
     assert len({r.batch_id for r in changes}) > 1
+
+
+def _topic_files(spark, folder, batches):
+    from clicklens.sources.tables import TOPIC_RECORDS
+
+    os.makedirs(folder, exist_ok=True)
+    base = time.time() - 1000
+    for i, rows in enumerate(batches):
+        path = f"{folder}/t{i:03d}"
+        spark.createDataFrame(rows, TOPIC_RECORDS).coalesce(1).write.parquet(path)
+        for name in os.listdir(path):
+            os.utime(f"{path}/{name}", (base + i, base + i))
+    return f"{folder}/*"
+
+
+def _records():
+    """Topic records made up for the test: the tiny log as messages, a redelivery and a retry."""
+    import datetime as dt
+
+    recs = []
+    for off, (u, i, c, b, t) in enumerate(ROWS):
+        payload = f"{u},{i},{c},{b},{t}".encode()
+        recs.append(("hotitems", off % 2, off, None, payload, dt.datetime.fromtimestamp(t, dt.timezone.utc), 0))
+    bad = ("hotitems", 0, 100, None, b"\xff\xfe", recs[0][5], 0)
+    return recs, bad
+
+
+def test_topic_streams_count_each_message_once(spark, scratch):
+    from clicklens.sources.topic import topic_actions
+
+    recs, bad = _records()
+    copy = recs[2]
+    retry = ("hotitems", 1, 200, None, recs[4][4], recs[4][5], 0)
+    batches = [recs[:4] + [bad], recs[4:8] + [copy], recs[8:] + [retry, copy]]
+    src = _topic_files(spark, f"{scratch}/in", batches)
+    all_recs = spark.createDataFrame([r for b in batches for r in b], "topic string, kafka_partition int, "
+                                     "kafka_offset long, msg_key binary, payload binary, publish_ts timestamp, ts_type int")
+    want_actions = topic_actions(all_recs)
+    cols = ["kafka_partition", "kafka_offset", "user_id", "item_id", "category_id", "behavior", "ts"]
+    got = sjobs.topic_ingest_job(spark, src, f"{scratch}/ingest", max_files=1)
+    assert _rows(got, cols) == _rows(want_actions, cols)
+    ranked = sjobs.hot_items_stream_job(spark, src, f"{scratch}/hot", max_files=1)
+    rcols = ["item_id", "window_end", "cnt", "row_num"]
+    batch_actions = want_actions.select("user_id", "item_id", "category_id", "behavior", "ts")
+    assert _rows(ranked, rcols) == _rows(hot_items.hot_items_top_n(batch_actions), rcols)
+    pv = sjobs.page_view_stream_job(spark, src, f"{scratch}/pv", max_files=1)
+    assert _rows(pv, ["metric", "window_end", "cnt"]) == _rows(traffic.pv_hourly(batch_actions), ["metric", "window_end", "cnt"])
+
+
+def test_topic_ingest_restarts_without_loss_or_repeats(spark, scratch):
+    recs, _ = _records()
+    folder = f"{scratch}/in"
+    src = _topic_files(spark, folder, [recs[:5]])
+    run = f"{scratch}/run"
+    sjobs.topic_ingest_job(spark, src, run, max_files=1)
+    _topic_files(spark, f"{scratch}/in2", [recs[5:] + [recs[1]]])
+    os.rename(f"{scratch}/in2/t000", f"{folder}/t001")
+    got = sjobs.topic_ingest_job(spark, src, run, max_files=1)
+    assert sorted(r.kafka_offset for r in got.collect()) == list(range(len(recs)))
