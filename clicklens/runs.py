@@ -209,7 +209,6 @@ def uv_bitmap_merge(spark: SparkSession, d: str) -> DataFrame:
     actions = _actions(spark, d)
     candidates = bloom.uv_bitmap_build(actions)
     store.add_bits(bloom.unset_bits(candidates, store.bits()))
-    store.refresh_counts(candidates)
     return store.bits()
 
 
