@@ -148,8 +148,16 @@ def uv_bloom_running(actions: DataFrame, behavior: str = PAGE_VIEW) -> DataFrame
     return running_series(materialize(uv_bitmap_build(actions, behavior=behavior)))
 
 
-def unset_bits(candidate_bits: DataFrame, stored: DataFrame) -> DataFrame:
-    """Candidate bits not yet set in the stored bitmaps (anti join on window and offset)."""
+def unset_bits(candidate_bits: DataFrame, stored: DataFrame, windows: DataFrame | None = None) -> DataFrame:
+    """Candidate bits not yet set in the stored bitmaps (anti join on window and offset).
+
+    ``windows`` optionally lists the windows the candidates touch; the stored
+    bits are then cut to those windows (a semi join against a list of hours,
+    which adaptive execution broadcasts once it has measured it) before the
+    anti join shuffles them, so a load never shuffles the whole history.
+    """
+    if windows is not None:
+        stored = stored.join(windows.select("window_end").distinct(), "window_end", "left_semi")
     return candidate_bits.join(stored, ["window_end", "bit_offset"], "left_anti")
 
 

@@ -14,6 +14,7 @@ from clicklens.operators import bloom, hot_items, traffic
 from clicklens.operators.ranking import leaderboard_report
 from clicklens.operators.views import page_views
 from clicklens.plans import sql as sqlplans
+from clicklens.session import materialize
 from clicklens.sinks.bitmap_store import BitmapStore
 from clicklens.sinks.files import upsert_partitions, write_table
 from clicklens.sinks.topic import topic_messages, write_outbox
@@ -89,16 +90,19 @@ def seed_store(store: BitmapStore, visitor_bits: DataFrame) -> None:
 def bloom_load(spark: SparkSession, store: BitmapStore, actions: DataFrame, out_dir: str) -> DataFrame:
     """Merge the views of ``actions`` into the store and return the emitted rising counts.
 
-    Unset bits are appended as one new load first (one pass over the input);
+    The candidate bits are materialized once; unset bits are appended as one
+    new load, compared only against the stored windows the candidates touch;
     the series p+1 .. p+m is then computed from that load against the bits
     set before it, and the counts of the windows the load touched are
     recomputed from the bits. Loading the same views again adds no bits and
     emits nothing.
     """
-    candidates = bloom.view_bits(page_views(actions))
-    load = store.add_bits(bloom.unset_bits(candidates, store.bits()))
+    candidates = materialize(bloom.view_bits(page_views(actions)))
+    load = store.add_bits(bloom.unset_bits(candidates, store.bits(), candidates))
     fresh = store.bits_of_load(load)
-    series = bloom.running_series(fresh, store.bits_before_load(load))
+    touched = fresh.select("window_end").distinct()
+    earlier = store.bits_before_load(load).join(touched, "window_end", "left_semi")
+    series = bloom.running_series(fresh, earlier)
     path = f"{out_dir}/series"
     write_table(series, path)
     store.refresh_counts(fresh)
