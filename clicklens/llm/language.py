@@ -23,7 +23,7 @@ from clicklens.llm.samples import labelled_texts
 from clicklens.llm.text_arrays import LOWER, blocks, byte_set, mix, run_hashes, runs
 
 #: Labelled documents of each language that the model is fitted on, at most.
-SAMPLE_PER_LANGUAGE = 150
+SAMPLE_PER_LANGUAGE = 60
 #: The model is fitted on texts that switch language after so many words.
 SWITCH_WORDS = 40
 #: Training words that occur so often are in the lexicon.
@@ -83,7 +83,7 @@ def _word_scores(letters: np.ndarray, words: np.ndarray, grams: np.ndarray, to:
     return np.add.reduceat(total, to[:-1]) + words[known]
 
 
-def fit(languages: list[str], labels: np.ndarray, texts: pa.ChunkedArray, turns: int = 40) -> LanguageModel:
+def fit(languages: list[str], labels: np.ndarray, texts: pa.ChunkedArray, turns: int = 25) -> LanguageModel:
     """Learn from texts of known language, cut into runs of words that follow each other in mixed order."""
     whole = texts.combine_chunks()
     (_, _, data, offsets), = blocks(whole, 1 << 62)
@@ -94,14 +94,18 @@ def fit(languages: list[str], labels: np.ndarray, texts: pa.ChunkedArray, turns:
     order = np.lexsort((place, mix(run)))
     codes, y = codes[order], y[order]
     k = len(languages)
+    ends = np.append(np.arange(0, len(codes), 25 * SWITCH_WORDS), len(codes))
     truth, moved = np.eye(k)[y], np.zeros((k, k))
-    np.add.at(moved, (y[:-1], y[1:]), 1)
+    within = np.ones(len(codes), bool)
+    within[ends[:-1]] = False
+    at = np.flatnonzero(within)
+    np.add.at(moved, (y[at - 1], y[at]), 1)
+    moved += np.bincount(y[ends[:-1]], minlength=k) / k
 
     lexicon = np.sort(hashes[np.bincount(codes, minlength=len(hashes)) >= LEXICON_USES])
     known = _lookup(lexicon, hashes)
     letters, words, moves = np.zeros(((1 << _BITS) + 1, k), np.float32), np.zeros((len(lexicon) + 1, k), np.float32), np.zeros((k, k))
-    adam, ends = Adam([letters, words, moves], 0.1), np.array([0, len(codes)])
-    share = truth.sum(axis=0)
+    adam, share = Adam([letters, words, moves], 0.1), truth.sum(axis=0)
     even = (len(y) / k / np.maximum(share, 1))[y][:, None]
     of = np.repeat(np.arange(len(hashes)), np.diff(to))
     for _ in range(turns):
