@@ -100,7 +100,8 @@ def find_overlaps(docs: DataFrame, items: DataFrame, *, id_column: str = "doc_id
     aligned = kept.join(stored, "hash").select("key", F.struct("item", (F.col("place") - F.col("item_place")).alias("shift"), "item_words").alias("hit"))
     aligned.groupBy("key").agg(F.collect_set("hit").alias("hits")).write.parquet(f"{folder}/hits")
 
-    found = rows.join(spark.read.parquet(f"{folder}/hits"), "key", "left")
+    # The texts are dealt out by key at every size; no sort is needed, as a task's share of the hits is small.
+    found = rows.join(spark.read.parquet(f"{folder}/hits").hint("shuffle_hash"), "key", "left")
     worded_docs = found.select("id", "hits", F.when(F.col("hits").isNotNull(), words_of(F.col("text"))).alias("words"), F.coalesce(F.size(_alike_words(F.col("text"))), F.lit(0)).cast("long").alias("n_words"))
 
     def places(hit: Column) -> Column:
