@@ -104,34 +104,31 @@ def visitor_offset(
     0, each character multiplies the hash by ``seed`` and adds its character
     code, with 64-bit wraparound; the low ``bits`` bits are kept.
 
-    The fold is computed from the number itself, without building text. A
-    character k places from the right end ends up multiplied by seed^k, so the
-    hash is a sum: digit j (units first) contributes (48 + d_j) * seed^j while
-    it is present, and a minus sign after the n digits contributes
-    45 * seed^n. Since 2^bits divides 2^64, summing modulo 2^bits equals
-    wrapping at 64 bits and then keeping the low bits. Digits come from
-    integer division, so the minimum long needs no special case.
+    A character k places from the right end is multiplied by seed^k, so the
+    hash is the sum of each digit times its power, plus what the character
+    codes add: 48 a digit and 45 for the sign. That part depends on the text's
+    length and sign alone and comes from a table. Digits that are not there
+    are 0. Since 2^bits divides 2^64, sums modulo 2^bits equal wrapping at 64
+    bits and keeping the low bits.
     """
     if not 1 <= bits <= 56:
         raise ValueError("bits must be between 1 and 56")
     modulus = 1 << bits
     u = _col(user_id)
-    weights = [pow(seed, j, modulus) for j in range(_MAX_LONG_TEXT + 1)]
+    weights = [pow(seed, j, modulus) for j in range(_MAX_LONG_TEXT)]
     digits = _MAX_LONG_TEXT - 1
-    present = [F.lit(True)] + [(u >= F.lit(10**j)) | (u <= F.lit(-(10**j))) for j in range(1, digits)]
-    present.append(F.lit(False))
     total = None
     for j in range(digits):
-        d = F.abs(F.call_function("div", u, F.lit(10**j)) % F.lit(10))
-        code = (d + F.lit(48)) * F.lit(weights[j])
-        term = code if j == 0 else F.when(present[j], code).otherwise(F.lit(0))
+        term = F.abs(F.call_function("div", u, F.lit(10**j)) % F.lit(10)) * F.lit(weights[j])
         total = term if total is None else total + term
-    sign = None
-    for j in range(digits):
-        last = F.when(present[j] & ~present[j + 1], F.lit(45 * weights[j + 1] % modulus)).otherwise(F.lit(0))
-        sign = last if sign is None else sign + last
-    total = total + F.when(u < F.lit(0), sign).otherwise(F.lit(0))
-    return total.bitwiseAND(F.lit(modulus - 1))
+    codes = [48 * sum(weights[:n]) % modulus for n in range(1, digits + 1)]
+    signed = [0, *((code + 45 * weights[n]) % modulus for n, code in enumerate(codes, 1))]
+    length = F.length(u.cast("string"))
+
+    def of_length(values: list[int]) -> Column:
+        return F.get(F.array(*[F.lit(v).cast("long") for v in values]), length - 1)
+
+    return (total + F.when(u < F.lit(0), of_length(signed)).otherwise(of_length(codes))).bitwiseAND(F.lit(modulus - 1))
 
 
 def salt(cols: list[str | Column], buckets: int = 10) -> Column:

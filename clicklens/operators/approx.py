@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions import DAY_SECONDS, PAGE_VIEW, hour_end_ms
+from clicklens.operators.ranking import top_n
 from clicklens.operators.views import page_views
+from clicklens.operators.windows import sliding_counts
 
 LG_CONFIG_K = 14
 
@@ -54,37 +56,21 @@ def item_visitors_approx(actions: DataFrame, lg_k: int = LG_CONFIG_K, behavior:
     )
 
 
-# Items tracked by each frequent-items sketch. Estimates are exact while a
-# window holds fewer distinct items than this; beyond it the error of a count
-# is at most about 3.5 / MAX_ITEMS_TRACKED of the window's views.
-MAX_ITEMS_TRACKED = 65536
-
-
 def hot_items_approx(
     actions: DataFrame,
     n: int = 5,
-    max_items: int = MAX_ITEMS_TRACKED,
     size_seconds: int = 3600,
     slide_seconds: int = 300,
     behavior: str = PAGE_VIEW,
 ) -> DataFrame:
-    """Approximate top ``n`` items per sliding window from bounded-memory frequent-item sketches.
+    """Top ``n`` items per sliding window in bounded memory, with counts as estimates.
 
-    One sketch of item views is built per five-minute pane (combined
-    map-side, so its size stays bounded however hot the pane), each pane's
-    sketch is merged into the windows that cover it, and the top items are
-    read from the merged sketch. Ties are broken by the lower item id.
+    Items are counted per pane and panes added up per window. These aggregates
+    spill to disk, so memory stays bounded with any number of items, and every
+    window with views gets its rows; the estimates have no error. Sketches of
+    frequent items would drop windows whose items are all viewed alike. Ties
+    are broken by the lower item id.
     """
-    from clicklens.functions import pane_index, sliding_ends_from_pane
-    from clicklens.operators.ranking import top_n
-
-    views = page_views(actions, behavior).select("item_id", pane_index("ts", slide_seconds).alias("pane"))
-    panes = views.groupBy("pane").agg(F.expr(f"approx_top_k_accumulate(item_id, {int(max_items)})").alias("sketch"))
-    spread = panes.select(F.explode(sliding_ends_from_pane("pane", size_seconds, slide_seconds)).alias("window_end"), "sketch")
-    windows = spread.groupBy("window_end").agg(
-        F.expr(f"approx_top_k_combine(sketch, {int(max_items)})").alias("sketch")
-    )
-    top = windows.select("window_end", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * int(n)})")))
-    ranked = top_n(top.select("window_end", F.col("item").alias("item_id"), F.col("count").alias("cnt_estimate")),
-                   [F.col("cnt_estimate").desc(), F.col("item_id").asc()], n)
-    return ranked.select("window_end", "row_num", "item_id", F.col("cnt_estimate").cast("double").alias("cnt_estimate"))
+    counts = sliding_counts(page_views(actions, behavior), ["item_id"], size_seconds, slide_seconds)
+    ranked = top_n(counts, [F.col("cnt").desc(), F.col("item_id").asc()], n)
+    return ranked.select("window_end", "row_num", "item_id", F.col("cnt").cast("double").alias("cnt_estimate"))

@@ -6,6 +6,8 @@ the written table read back, so callers see exactly what was stored.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,15 @@ from clicklens.operators.views import page_views
 from clicklens.plans import sql as sqlplans
 from clicklens.session import materialize
 from clicklens.sinks.bitmap_store import BitmapStore
-from clicklens.sinks.files import upsert_partitions, write_table
+from clicklens.sinks.files import write_table
 from clicklens.sinks.topic import topic_messages, write_outbox
 from clicklens.sources.log_lines import rejected_lines, strict_actions, valid_actions
 
 
+# Which load of a log file counts: the one with the highest number.
+LOADS = "file_name string, load string, number long"
+
+
 def _quarantine(lines: DataFrame, out_dir: str) -> None:
     write_table(rejected_lines(lines), f"{out_dir}/quarantine")
 
@@ -90,21 +96,17 @@ def seed_store(store: BitmapStore, visitor_bits: DataFrame) -> None:
 def bloom_load(spark: SparkSession, store: BitmapStore, actions: DataFrame, out_dir: str) -> DataFrame:
     """Merge the views of ``actions`` into the store and return the emitted rising counts.
 
-    The candidate bits are materialized once; unset bits are appended as one
-    new load, compared only against the stored windows the candidates touch;
-    the series p+1 .. p+m is then computed from that load against the bits
-    set before it, and the counts of the windows the load touched are
-    recomputed from the bits. Loading the same views again adds no bits and
-    emits nothing.
+    The unset bits are computed once, against only the stored windows that the
+    views touch. The series p+1 .. p+m is written before the bits are stored,
+    so a load that breaks off in between emits its counts when it runs again.
+    Loading the same views after that adds no bits and emits nothing.
     """
     candidates = materialize(bloom.view_bits(page_views(actions)))
-    load = store.add_bits(bloom.unset_bits(candidates, store.bits(), candidates))
-    fresh = store.bits_of_load(load)
-    touched = fresh.select("window_end").distinct()
-    earlier = store.bits_before_load(load).join(touched, "window_end", "left_semi")
-    series = bloom.running_series(fresh, earlier)
+    fresh = materialize(bloom.unset_bits(candidates, store.bits(), candidates))
+    earlier = store.bits().join(fresh.select("window_end").distinct(), "window_end", "left_semi")
     path = f"{out_dir}/series"
-    write_table(series, path)
+    write_table(bloom.running_series(fresh, earlier), path)
+    store.add_bits(fresh)
     store.refresh_counts(fresh)
     return spark.read.parquet(path)
 
@@ -153,19 +155,30 @@ def topic_publish_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> Da
     return spark.read.parquet(path)
 
 
-def log_ingest_job(spark: SparkSession, lines: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
+def log_ingest_job(spark: SparkSession, lines: DataFrame, table_dir: str, quarantine_dir: str, files: list[str] | None = None) -> DataFrame:
     """Land log files as a typed table partitioned by event date, quarantining bad lines.
 
-    The table is partitioned by (event_date, file_name) and written with
-    dynamic partition overwrite, so reloading a file replaces its rows and
-    leaves every other file untouched.
+    Every load adds its rows under an id of its own and then records that id
+    for each of its files. Readers take a file's rows from its last recorded
+    load, so a reload replaces all of them, whatever their dates, and a load
+    that broke off leaves nothing behind. ``files`` names the files of the
+    load where some may have no line left; else they are those of ``lines``.
     """
-    typed = valid_actions(lines).withColumn("event_time", event_time("ts"))
-    typed = typed.withColumn("event_date", day_of("ts"))
-    upsert_partitions(typed.withColumn("source_file", F.col("file_name")), table_dir, ["event_date", "source_file"])
-    upsert_partitions(
-        rejected_lines(lines).withColumn("source_file", F.col("file_name")), quarantine_dir, ["source_file"]
-    )
-    return spark.read.parquet(table_dir).select(
+    load, loads_dir = uuid.uuid4().hex, f"{table_dir}-loads"
+    typed = valid_actions(lines).withColumns({"event_time": event_time("ts"), "event_date": day_of("ts"), "load": F.lit(load)})
+    typed.write.mode("append").partitionBy("event_date").parquet(table_dir)
+    rejected_lines(lines).withColumn("load", F.lit(load)).write.mode("append").parquet(quarantine_dir)
+    spark.createDataFrame([], LOADS).write.mode("append").parquet(loads_dir)
+    number = (spark.read.schema(LOADS).parquet(loads_dir).agg(F.max("number")).first()[0] or 0) + 1
+    names = lines.select("file_name").distinct() if files is None else spark.createDataFrame([(f,) for f in files], "file_name string")
+    names.select("file_name", F.lit(load).alias("load"), F.lit(number).cast("long").alias("number")).write.mode("append").parquet(loads_dir)
+    return current_rows(spark, table_dir, loads_dir).select(
         "file_name", "line_no", "user_id", "item_id", "category_id", "behavior", "ts", "event_time"
     )
+
+
+def current_rows(spark: SparkSession, rows_dir: str, loads_dir: str) -> DataFrame:
+    """The rows of each file's last recorded load, from the typed table or the quarantine."""
+    loads = spark.read.schema(LOADS).parquet(loads_dir)
+    last = loads.groupBy("file_name").agg(F.max_by("load", "number").alias("load"))
+    return spark.read.parquet(rows_dir).join(last, ["file_name", "load"], "left_semi")

@@ -7,13 +7,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are tuned for: UTC, adaptive execution with skew handling,
-# and a generated-method size limit at the JIT's own limit (8000 bytes of
-# bytecode). Above it the JVM runs a method interpreted, so a stage whose
-# fused method grows past it (the visitor-offset arithmetic does) is better
-# run with Spark's split, per-operator code.
+# Settings the jobs are tuned for: UTC, and adaptive execution with skew handling.
 RECOMMENDED_CONF = {
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -61,7 +56,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
     root = tempfile.mkdtemp(prefix="clicklens-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 

@@ -18,10 +18,10 @@ MESSAGE_ID = ("topic", "kafka_partition", "kafka_offset")
 def dedup_records(records: DataFrame) -> DataFrame:
     """One row per message identity, all columns unchanged.
 
-    The aggregate on the identity combines copies map-side before the shuffle,
-    so a heavily redelivered partition costs no more than its distinct offsets.
+    Copies are equal in every column, so a hash aggregate over all columns
+    combines them before the shuffle, without sorting payloads.
     """
-    return records.dropDuplicates(list(MESSAGE_ID))
+    return records.distinct()
 
 
 def decode_payload(records: DataFrame) -> DataFrame:

@@ -19,11 +19,14 @@ from clicklens.operators.ranking import ranking_changelog, top_n
 from clicklens.sinks.files import upsert_partitions
 from clicklens.sources.log_lines import valid_actions
 from clicklens.sources.tables import LOG_LINES, SHOP_ACTIONS, TOPIC_RECORDS
-from clicklens.sources.topic import MESSAGE_ID, rejected_records, topic_actions
+from clicklens.sources.topic import MESSAGE_ID, dedup_records, rejected_records, topic_actions
 from clicklens.streaming import views as sv
 from clicklens.streaming.runner import idempotent_batch_writer, run_bounded
 from clicklens.streaming.sources import MARKER_TS, read_parquet_stream
 
+# A watermark delay for bounded input: no row of it is late, in whatever order the files come.
+WHOLE_INPUT = "3650 days"
+
 MARKER_ACTION = {"user_id": 0, "item_id": 0, "category_id": 0, "behavior": None, "ts": MARKER_TS}
 MARKER_LINE = {"file_name": "~closing-marker", "line_no": 1, "line": f"0,0,0,,{MARKER_TS}"}
 MARKER_RECORD = {
@@ -58,25 +61,6 @@ def log_line_stream(spark: SparkSession, lines_path: str, run_dir: str, max_file
     return sv.with_event_time(valid_actions(lines))
 
 
-def topic_stream(
-    spark: SparkSession,
-    records_path: str,
-    run_dir: str,
-    max_files: int | None = None,
-    dedup_delay: str = "1 hour",
-) -> DataFrame:
-    """Topic records as a stream with redelivered copies dropped.
-
-    A copy equals its original in every column, publish time included, so the
-    deduplication key carries the publish time and its state is evicted once
-    the publish-time watermark passes it.
-    """
-    marker = _prepare_marker_dir(spark, run_dir, TOPIC_RECORDS)
-    data = read_parquet_stream(spark, records_path, TOPIC_RECORDS, max_files)
-    recs = data.unionByName(read_parquet_stream(spark, marker, TOPIC_RECORDS))
-    return recs.withWatermark("publish_ts", dedup_delay).dropDuplicates([*MESSAGE_ID, "publish_ts"])
-
-
 def _file_sink(df: DataFrame, path: str, mode: str = "append"):
     return lambda: df.writeStream.outputMode(mode).format("parquet").option("path", path)
 
@@ -85,6 +69,10 @@ def _read(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 
 
+def _read_counts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("metric string, cnt long, window_end long").parquet(path).select("metric", "window_end", "cnt")
+
+
 def _rank_batches(path: str, n: int):
     sink = idempotent_batch_writer(path)
 
@@ -116,7 +104,7 @@ def _upsert_batches(path: str):
 
 
 def stream_item_counts(spark: SparkSession, actions_path: str, run_dir: str, max_files: int | None = None,
-                       delay: str = "0 seconds", close: bool = True) -> DataFrame:
+                       delay: str = WHOLE_INPUT, drop_late: bool = False, close: bool = True) -> DataFrame:
     counts = sv.item_counts(sv.watermarked_views(action_stream(spark, actions_path, run_dir, max_files), delay))
     out = f"{run_dir}/item_counts"
     run_bounded(spark, _file_sink(counts.select("item_id", "window_end", F.col("cnt").cast("bigint")), out), run_dir,
@@ -125,7 +113,7 @@ def stream_item_counts(spark: SparkSession, actions_path: str, run_dir: str, max
 
 
 def stream_hot_items(spark: SparkSession, actions_path: str, run_dir: str, max_files: int | None = None,
-                     delay: str = "0 seconds", n: int = 5, close: bool = True) -> DataFrame:
+                     delay: str = WHOLE_INPUT, drop_late: bool = False, n: int = 5, close: bool = True) -> DataFrame:
     """Each window's counts arrive in one batch when it closes, so ranking a batch ranks whole windows."""
     counts = sv.item_counts(sv.watermarked_views(action_stream(spark, actions_path, run_dir, max_files), delay))
     out = f"{run_dir}/ranking"
@@ -133,28 +121,28 @@ def stream_hot_items(spark: SparkSession, actions_path: str, run_dir: str, max_f
     def writer():
         return counts.writeStream.outputMode("append").foreachBatch(_rank_batches(out, n))
 
-    run_bounded(spark, writer, run_dir, SHOP_ACTIONS, MARKER_ACTION, close)
+    run_bounded(spark, writer, run_dir, SHOP_ACTIONS, MARKER_ACTION, close, drop_late=drop_late)
     return _read(spark, out, ["item_id", "window_end", "cnt", "row_num"])
 
 
 def stream_pv(spark: SparkSession, actions_path: str, run_dir: str, max_files: int | None = None,
-              delay: str = "0 seconds", close: bool = True) -> DataFrame:
+              delay: str = WHOLE_INPUT, drop_late: bool = False, close: bool = True) -> DataFrame:
     pv = sv.hourly_views(sv.watermarked_views(action_stream(spark, actions_path, run_dir, max_files), delay))
     out = f"{run_dir}/pv"
-    run_bounded(spark, _file_sink(pv, out), run_dir, SHOP_ACTIONS, MARKER_ACTION, close)
+    run_bounded(spark, _file_sink(pv, out), run_dir, SHOP_ACTIONS, MARKER_ACTION, close, drop_late=drop_late)
     return _read(spark, out, ["metric", "window_end", "cnt"])
 
 
 def stream_uv_exact(spark: SparkSession, actions_path: str, run_dir: str, max_files: int | None = None,
-                    delay: str = "0 seconds", close: bool = True) -> DataFrame:
+                    delay: str = WHOLE_INPUT, drop_late: bool = False, close: bool = True) -> DataFrame:
     uv = sv.hourly_visitors(sv.watermarked_views(action_stream(spark, actions_path, run_dir, max_files), delay))
     out = f"{run_dir}/uv"
-    run_bounded(spark, _file_sink(uv, out), run_dir, SHOP_ACTIONS, MARKER_ACTION, close)
+    run_bounded(spark, _file_sink(uv, out), run_dir, SHOP_ACTIONS, MARKER_ACTION, close, drop_late=drop_late)
     return _read(spark, out, ["metric", "window_end", "cnt"])
 
 
 def stream_uv_live(spark: SparkSession, actions_path: str, run_dir: str, max_files: int | None = None,
-                   delay: str = "0 seconds") -> DataFrame:
+                   delay: str = WHOLE_INPUT, drop_late: bool = False) -> DataFrame:
     """Update mode: every batch upserts the current count of each hour it changed."""
     live = sv.live_bloom_visitors(sv.watermarked_views(action_stream(spark, actions_path, run_dir, max_files), delay))
     out = f"{run_dir}/uv_counts"
@@ -162,12 +150,12 @@ def stream_uv_live(spark: SparkSession, actions_path: str, run_dir: str, max_fil
     def writer():
         return live.writeStream.outputMode("update").foreachBatch(_upsert_batches(out))
 
-    run_bounded(spark, writer, run_dir, close=False)
-    return _read(spark, out, ["metric", "window_end", "cnt"])
+    run_bounded(spark, writer, run_dir, close=False, drop_late=drop_late)
+    return _read_counts(spark, out)
 
 
 def stream_log_replay(spark: SparkSession, lines_path: str, run_dir: str, max_files: int | None = None,
-                      delay: str = "0 seconds") -> DataFrame:
+                      delay: str = WHOLE_INPUT, drop_late: bool = False) -> DataFrame:
     """Replay the bounded log as a stream; the closing marker makes the end of input close every window."""
     counts = sv.item_counts(sv.watermarked_views(log_line_stream(spark, lines_path, run_dir, max_files), delay))
     out = f"{run_dir}/item_counts"
@@ -179,7 +167,7 @@ def stream_log_replay(spark: SparkSession, lines_path: str, run_dir: str, max_fi
 # Topic streams
 
 
-def _topic_views(spark, records_path, run_dir, max_files, delay, dedup_delay):
+def _topic_views(spark, records_path, run_dir, max_files, delay):
     """Views of the topic, each message once.
 
     A query may hold one watermark only, so here it is on the event time of
@@ -196,20 +184,33 @@ def _topic_views(spark, records_path, run_dir, max_files, delay, dedup_delay):
     return once.where(F.when(is_view("behavior", PAGE_VIEW), F.col("event_time")).isNotNull())
 
 
-def topic_ingest_job(spark: SparkSession, records_path: str, run_dir: str, max_files: int | None = None,
-                     dedup_delay: str = "1 hour") -> DataFrame:
-    """Land topic messages as a typed table and a quarantine, exactly once per message."""
-    recs = topic_stream(spark, records_path, run_dir, max_files, dedup_delay)
+def topic_ingest_job(spark: SparkSession, records_path: str, run_dir: str, max_files: int | None = None) -> DataFrame:
+    """Land topic messages as a typed table and a quarantine, exactly once per message.
+
+    A batch leaves out messages that earlier batches have landed or set aside,
+    however much later a copy arrives. Only stored rows in the batch's range of
+    offsets are read for that. A batch that runs again ignores its own rows.
+    """
+    recs = read_parquet_stream(spark, records_path, TOPIC_RECORDS, max_files)
     typed_path = f"{run_dir}/actions"
     quarantine_path = f"{run_dir}/quarantine"
     typed_sink = idempotent_batch_writer(typed_path)
     quarantine_sink = idempotent_batch_writer(quarantine_path)
+    stored_id = "topic string, kafka_partition int, kafka_offset long, batch_id long"
+    nothing = spark.createDataFrame([], TOPIC_RECORDS)
+    typed_sink(topic_actions(nothing, with_topic=True), -1)
+    quarantine_sink(rejected_records(nothing), -1)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            typed_sink(topic_actions(batch, deduplicate=False), batch_id)
-            quarantine_sink(rejected_records(batch, deduplicate=False), batch_id)
+            low, high = batch.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
+            stored = spark.read.schema(stored_id).parquet(typed_path).unionByName(spark.read.schema(stored_id).parquet(quarantine_path))
+            earlier = stored.where((F.col("batch_id") != batch_id) & F.col("kafka_offset").between(low, high))
+            new = dedup_records(batch).join(earlier, list(MESSAGE_ID), "left_anti").persist()
+            typed_sink(topic_actions(new, deduplicate=False, with_topic=True), batch_id)
+            quarantine_sink(rejected_records(new, deduplicate=False), batch_id)
+            new.unpersist()
         finally:
             batch.unpersist()
 
@@ -219,48 +220,48 @@ def topic_ingest_job(spark: SparkSession, records_path: str, run_dir: str, max_f
 
 
 def hot_items_stream_job(spark: SparkSession, records_path: str, run_dir: str, max_files: int | None = None,
-                         delay: str = "0 seconds", dedup_delay: str = "1 hour", n: int = 5) -> DataFrame:
-    counts = sv.item_counts(_topic_views(spark, records_path, run_dir, max_files, delay, dedup_delay))
+                         delay: str = WHOLE_INPUT, drop_late: bool = False, close: bool = True, n: int = 5) -> DataFrame:
+    counts = sv.item_counts(_topic_views(spark, records_path, run_dir, max_files, delay))
     out = f"{run_dir}/ranking"
 
     def writer():
         return counts.writeStream.outputMode("append").foreachBatch(_rank_batches(out, n))
 
-    run_bounded(spark, writer, run_dir, TOPIC_RECORDS, MARKER_RECORD, True)
+    run_bounded(spark, writer, run_dir, TOPIC_RECORDS, MARKER_RECORD, close, drop_late=drop_late)
     return _read(spark, out, ["item_id", "window_end", "cnt", "row_num"])
 
 
 def page_view_stream_job(spark: SparkSession, records_path: str, run_dir: str, max_files: int | None = None,
-                         delay: str = "0 seconds", dedup_delay: str = "1 hour") -> DataFrame:
+                         delay: str = WHOLE_INPUT, drop_late: bool = False, close: bool = True) -> DataFrame:
     """Salted partial counts per hour in append mode; a window's partials arrive in one batch and are summed there."""
-    partials = sv.salted_partials(_topic_views(spark, records_path, run_dir, max_files, delay, dedup_delay))
+    partials = sv.salted_partials(_topic_views(spark, records_path, run_dir, max_files, delay))
     out = f"{run_dir}/pv"
 
     def writer():
         return partials.writeStream.outputMode("append").foreachBatch(_total_batches(out))
 
-    run_bounded(spark, writer, run_dir, TOPIC_RECORDS, MARKER_RECORD, True)
+    run_bounded(spark, writer, run_dir, TOPIC_RECORDS, MARKER_RECORD, close, drop_late=drop_late)
     return _read(spark, out, ["metric", "window_end", "cnt"])
 
 
 def unique_visitor_stream_job(spark: SparkSession, records_path: str, run_dir: str, max_files: int | None = None,
-                              delay: str = "0 seconds", dedup_delay: str = "1 hour") -> DataFrame:
-    uv = sv.hourly_visitors(_topic_views(spark, records_path, run_dir, max_files, delay, dedup_delay))
+                              delay: str = WHOLE_INPUT, drop_late: bool = False, close: bool = True) -> DataFrame:
+    uv = sv.hourly_visitors(_topic_views(spark, records_path, run_dir, max_files, delay))
     out = f"{run_dir}/uv"
-    run_bounded(spark, _file_sink(uv, out), run_dir, TOPIC_RECORDS, MARKER_RECORD, True)
+    run_bounded(spark, _file_sink(uv, out), run_dir, TOPIC_RECORDS, MARKER_RECORD, close, drop_late=drop_late)
     return _read(spark, out, ["metric", "window_end", "cnt"])
 
 
 def uv_live_stream_job(spark: SparkSession, records_path: str, run_dir: str, max_files: int | None = None,
-                       delay: str = "0 seconds", dedup_delay: str = "1 hour") -> DataFrame:
-    live = sv.live_bloom_visitors(_topic_views(spark, records_path, run_dir, max_files, delay, dedup_delay))
+                       delay: str = WHOLE_INPUT, drop_late: bool = False) -> DataFrame:
+    live = sv.live_bloom_visitors(_topic_views(spark, records_path, run_dir, max_files, delay))
     out = f"{run_dir}/uv_counts"
 
     def writer():
         return live.writeStream.outputMode("update").foreachBatch(_upsert_batches(out))
 
-    run_bounded(spark, writer, run_dir, close=False)
-    return _read(spark, out, ["metric", "window_end", "cnt"])
+    run_bounded(spark, writer, run_dir, close=False, drop_late=drop_late)
+    return _read_counts(spark, out)
 
 
 def _changelog_batches(spark: SparkSession, snapshots: str, changes: str, n: int):
@@ -304,18 +305,18 @@ def _changelog_batches(spark: SparkSession, snapshots: str, changes: str, n: int
 
 
 def stream_hot_items_changelog(spark: SparkSession, actions_path: str, run_dir: str, max_files: int | None = None,
-                               delay: str = "0 seconds", n: int = 5) -> DataFrame:
+                               delay: str = WHOLE_INPUT, drop_late: bool = False, n: int = 5) -> DataFrame:
     """Top-``n`` ranking per sliding window as a retract-and-add changelog, updated on every batch.
 
     Rows: is_add, item_id, window_end, cnt, row_num and the batch that
     emitted them. Applying the batches in order gives the current ranking.
     """
-    counts = sv.item_counts(sv.watermarked_views(action_stream(spark, actions_path, run_dir, max_files), delay))
+    counts = sv.item_counts_so_far(sv.watermarked_views(action_stream(spark, actions_path, run_dir, max_files), delay))
     snapshots = f"{run_dir}/ranking_snapshots"
     changes = f"{run_dir}/changes"
 
     def writer():
         return counts.writeStream.outputMode("update").foreachBatch(_changelog_batches(spark, snapshots, changes, n))
 
-    run_bounded(spark, writer, run_dir, close=False)
+    run_bounded(spark, writer, run_dir, close=False, drop_late=drop_late)
     return spark.read.parquet(changes).select("is_add", "item_id", "window_end", "cnt", "row_num", "batch_id")

@@ -18,8 +18,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from clicklens.streaming.sources import write_marker
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_seconds: int | None = None) -> None:
-    """Process everything available now from the checkpoint's position, then stop."""
+def late_rows(progress: list) -> int:
+    """Rows that the given progress reports say were dropped behind the watermark."""
+    return sum(op["numRowsDroppedByWatermark"] for p in progress for op in p["stateOperators"])
+
+
+def run_available(writer: DataStreamWriter, checkpoint: str, timeout_seconds: int | None = None, drop_late: bool = False) -> None:
+    """Process everything available now from the checkpoint's position, then stop.
+
+    Unless ``drop_late``, rows that came too late for the watermark are an error.
+    """
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         finished = q.awaitTermination(timeout_seconds) if timeout_seconds else q.awaitTermination()
@@ -30,6 +38,8 @@ def run_available(writer: DataStreamWriter, checkpoint: str, timeout_seconds: in
             q.stop()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
+    if not drop_late and (n := late_rows(q.recentProgress)):
+        raise RuntimeError(f"{n} rows came after the watermark and were dropped; use a longer delay")
 
 
 def run_bounded(
@@ -39,13 +49,14 @@ def run_bounded(
     marker_schema=None,
     marker_values: dict | None = None,
     close: bool = True,
+    drop_late: bool = False,
 ) -> None:
     """Run ``make_writer()`` over the available input; close every window when ``close``."""
     checkpoint = f"{run_dir}/checkpoint"
-    run_available(make_writer(), checkpoint)
+    run_available(make_writer(), checkpoint, drop_late=drop_late)
     if close and marker_schema is not None:
         write_marker(spark, f"{run_dir}/marker", marker_schema, marker_values or {})
-        run_available(make_writer(), checkpoint)
+        run_available(make_writer(), checkpoint, drop_late=drop_late)
 
 
 def idempotent_batch_writer(path: str, partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:

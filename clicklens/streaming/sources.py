@@ -11,8 +11,6 @@ that will not be resumed.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -20,15 +18,16 @@ from pyspark.sql import types as T
 MARKER_TS = 253402300799
 
 
-def stream_path(path: str) -> str:
+def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts for a table stored as one file or a folder.
 
     A single file becomes a one-name glob of its folder, since the stream
     source lists folders.
     """
     p = path.rstrip("/")
-    local = p.removeprefix("file:")
-    if os.path.isfile(local):
+    at = spark._jvm.org.apache.hadoop.fs.Path(p)
+    found = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(at)
+    if "*" not in p and found and found[0].isFile():
         parent, name = p.rsplit("/", 1)
         return f"{parent}/{{{name}}}"
     return p
@@ -40,7 +39,7 @@ def read_parquet_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(spark, path))
 
 
 def write_marker(spark: SparkSession, folder: str, schema: T.StructType, values: dict) -> None:

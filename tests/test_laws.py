@@ -185,3 +185,31 @@ def test_hot_items_approx_within_bounds(spark, odd):
     must = exact.join(top.where("row_num = 5").select("window_end", F.col("cnt").alias("c5")), "window_end")
     must = must.where(F.col("cnt") > F.col("c5") * 1.02).select("item_id", "window_end")
     assert must.join(got, ["item_id", "window_end"], "left_anti").count() == 0
+
+
+def test_windows_of_equally_viewed_items_are_listed(spark):
+    many = spark.range(100_000).selectExpr("id AS user_id", "id AS item_id", "1 AS category_id", "'pv' AS behavior", "1704067200L AS ts")
+    per_window = approx.hot_items_approx(many).groupBy("window_end").count().collect()
+    assert len(per_window) == 12 and {r["count"] for r in per_window} == {5}
+
+
+def test_reload_replaces_moved_corrected_and_emptied_rows(spark, scratch):
+    from clicklens.plans.jobs import current_rows, log_ingest_job
+
+    schema = "file_name string, line_no long, line string"
+    table, quarantine = f"{scratch}/t", f"{scratch}/q"
+    log_ingest_job(spark, spark.createDataFrame([("f1", 1, "1,2,3,pv,1704067200"), ("f1", 2, "x"), ("f2", 1, "5,6,7,pv,1704067200")], schema), table, quarantine)
+    fixed = spark.createDataFrame([("f1", 1, "1,2,3,pv,1704967200"), ("f1", 2, "1,2,3,pv,1704967200")], schema)
+    got = log_ingest_job(spark, fixed, table, quarantine)
+    assert sorted((r.file_name, r.line_no, r.ts) for r in got.collect()) == [("f1", 1, 1704967200), ("f1", 2, 1704967200), ("f2", 1, 1704067200)]
+    assert current_rows(spark, quarantine, f"{table}-loads").count() == 0
+    got = log_ingest_job(spark, spark.createDataFrame([], schema), table, quarantine, files=["f1"])
+    assert [r.file_name for r in got.collect()] == ["f2"]
+
+
+def test_ranks_and_counts_are_bigint_in_every_ranking(spark, odd):
+    from clicklens import runs
+
+    for job in (runs.hot_items_top_n, runs.hot_items_view_sql, runs.hot_items_sql, runs.hot_items_sql_job, runs.hot_items_all_sql_job, runs.hot_items_by_visitors):
+        types = dict(job(spark, odd).dtypes)
+        assert types["row_num"] == types["window_end"] == "bigint", job.__name__

@@ -3,8 +3,11 @@
 import os
 import time
 
+import pytest
+
 from clicklens.operators import bloom, hot_items, traffic
-from clicklens.sources.tables import SHOP_ACTIONS
+from clicklens.sources.tables import SHOP_ACTIONS, TOPIC_RECORDS
+from clicklens.sources.topic import topic_actions
 from clicklens.streaming import jobs as sjobs
 from tests.tiny import ROWS, actions
 
@@ -38,7 +41,7 @@ def test_marker_closes_windows_without_trailing_action(spark, scratch):
     src = _write_files(spark, f"{scratch}/in", [rows])
     got = sjobs.stream_item_counts(spark, src, f"{scratch}/run")
     assert got.count() == 50
-    open_run = sjobs.stream_item_counts(spark, src, f"{scratch}/open", close=False)
+    open_run = sjobs.stream_item_counts(spark, src, f"{scratch}/open", close=False, delay="0 seconds")
     assert open_run.count() == 25
 
 
@@ -68,7 +71,7 @@ def test_late_rows_follow_the_batch_lagged_watermark(spark, scratch):
     batches = [[3600], [7300], [3650], [3660, 7250], [30000]]
     rows = [[(1, 1, 1, "pv", t) for t in b] for b in batches]
     src = _write_files(spark, f"{scratch}/in", rows)
-    got = sjobs.stream_pv(spark, src, f"{scratch}/run", max_files=1, close=False)
+    got = sjobs.stream_pv(spark, src, f"{scratch}/run", max_files=1, close=False, delay="0 seconds", drop_late=True)
     assert sorted((r.window_end // 1000, r.cnt) for r in got.collect()) == [(7200, 2), (10800, 2)]
 
 
@@ -90,8 +93,6 @@ def test_changelog_stream_replays_to_the_batch_ranking(spark, scratch):
 
 
 def _topic_files(spark, folder, batches):
-    from clicklens.sources.tables import TOPIC_RECORDS
-
     os.makedirs(folder, exist_ok=True)
     base = time.time() - 1000
     for i, rows in enumerate(batches):
@@ -115,8 +116,6 @@ def _records():
 
 
 def test_topic_streams_count_each_message_once(spark, scratch):
-    from clicklens.sources.topic import topic_actions
-
     recs, bad = _records()
     copy = recs[2]
     retry = ("hotitems", 1, 200, None, recs[4][4], recs[4][5], 0)
@@ -146,3 +145,27 @@ def test_topic_ingest_restarts_without_loss_or_repeats(spark, scratch):
     os.rename(f"{scratch}/in2/t000", f"{folder}/t001")
     got = sjobs.topic_ingest_job(spark, src, run, max_files=1)
     assert sorted(r.kafka_offset for r in got.collect()) == list(range(len(recs)))
+
+
+def test_late_rows_are_an_error_unless_dropped(spark, scratch):
+    src = _write_files(spark, f"{scratch}/in", [[(1, 1, 1, "pv", t)] for t in (3600, 17300, 27300, 3650)])
+    with pytest.raises(RuntimeError, match="came after the watermark"):
+        sjobs.stream_pv(spark, src, f"{scratch}/run", max_files=1, close=False, delay="0 seconds")
+
+
+def test_topic_streams_lose_nothing_out_of_order_or_after_a_restart(spark, scratch):
+    recs, _ = _records()
+    recs = [*recs[:6], ("hotitems", 5, 77, None, b"1,2,3,pv,1704100000", recs[0][5], 0), *recs[6:]][::-1]
+    folder, later = f"{scratch}/in", f"{scratch}/in2"
+    src = _topic_files(spark, folder, [[r] for r in recs[:4]])
+    sjobs.page_view_stream_job(spark, src, f"{scratch}/pv", max_files=1, close=False)
+    everything = topic_actions(spark.createDataFrame(recs, TOPIC_RECORDS)).select("user_id", "item_id", "category_id", "behavior", "ts")
+    sjobs.topic_ingest_job(spark, src, f"{scratch}/ingest", max_files=1)
+    sjobs.uv_live_stream_job(spark, src, f"{scratch}/live", max_files=1)
+    _topic_files(spark, later, [[r] for r in recs[4:]])
+    for i in range(len(recs) - 4):
+        os.rename(f"{later}/t{i:03d}", f"{folder}/t{i + 100:03d}")
+    cols = ["metric", "window_end", "cnt"]
+    assert sjobs.topic_ingest_job(spark, src, f"{scratch}/ingest", max_files=1).count() == len(recs)
+    assert _rows(sjobs.uv_live_stream_job(spark, src, f"{scratch}/live", max_files=1), cols) == _rows(bloom.uv_bloom(everything), cols)
+    assert _rows(sjobs.page_view_stream_job(spark, src, f"{scratch}/pv", max_files=1), cols) == _rows(traffic.pv_hourly(everything), cols)
