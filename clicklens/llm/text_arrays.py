@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 #: White space of ASCII: tab, line feed, vertical tab, form feed, carriage return, space.
 ASCII_SPACE = (9, 10, 11, 12, 13, 32)
