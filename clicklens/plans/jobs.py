@@ -90,7 +90,7 @@ def seed_store(store: BitmapStore, visitor_bits: DataFrame) -> None:
     """Start an empty store from a table of (bitmap_key, bit_offset) rows."""
     seeded = bloom.prior_bits(visitor_bits)
     store.add_bits(seeded, load="seed")
-    store.refresh_counts(seeded)
+    store.refresh_counts()
 
 
 def bloom_load(spark: SparkSession, store: BitmapStore, actions: DataFrame, out_dir: str) -> DataFrame:
@@ -102,10 +102,9 @@ def bloom_load(spark: SparkSession, store: BitmapStore, actions: DataFrame, out_
     Loading the same views after that adds no bits and emits nothing.
     """
     candidates = materialize(bloom.view_bits(page_views(actions)))
-    fresh = materialize(bloom.unset_bits(candidates, store.bits(), candidates))
-    earlier = store.bits().join(fresh.select("window_end").distinct(), "window_end", "left_semi")
+    fresh = materialize(bloom.unset_bits(candidates, store.bits(candidates)))
     path = f"{out_dir}/series"
-    write_table(bloom.running_series(fresh, earlier), path)
+    write_table(bloom.running_series(fresh, store.bits(fresh)), path)
     store.add_bits(fresh)
     store.refresh_counts(fresh)
     return spark.read.parquet(path)
@@ -127,18 +126,18 @@ def file_by_file_load(
     Each bit belongs to the first file (lowest name) whose views set it,
     unless the store already holds it; that is what loading the files one by
     one, each updating the state, would report, computed in one pass. The
-    new bits are staged once with the file that set them, then appended to
-    the store as one load; reloading a file finds its bits set and adds
-    nothing.
+    new bits are staged once and appended to the store with the file that set
+    them, so the store can show its state after each file; reloading a file
+    finds its bits set and adds nothing.
     """
     views = page_views(valid_actions(lines)).select(
         "file_name",
         hour_end_ms("ts").alias("window_end"),
         visitor_offset("user_id").alias("bit_offset"),
     )
-    first = views.groupBy("window_end", "bit_offset").agg(F.min("file_name").alias("file_name"))
+    first = materialize(views.groupBy("window_end", "bit_offset").agg(F.min("file_name").alias("file_name")))
     staged = f"{out_dir}/new_bits_by_file"
-    write_table(bloom.unset_bits(first, store.bits()), staged)
+    write_table(bloom.unset_bits(first, store.bits(first)), staged)
     fresh = spark.read.parquet(staged)
     report = fresh.groupBy("file_name", "window_end").agg(F.count(F.lit(1)).cast("bigint").alias("new_bits"))
     path = f"{out_dir}/new_bits"
@@ -149,10 +148,10 @@ def file_by_file_load(
 
 
 def topic_publish_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """Every raw line as one keyless ``hotitems`` message, kept in line order within a file."""
+    """Every raw line as one keyless ``hotitems`` message, whose headers hold its place in its file."""
     path = f"{out_dir}/outbox"
     write_outbox(topic_messages(lines), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select("topic", "key", "value")
 
 
 def log_ingest_job(spark: SparkSession, lines: DataFrame, table_dir: str, quarantine_dir: str, files: list[str] | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clicklens.operators import approx, bloom, hot_items, quality, traffic, views
 from clicklens.plans import jobs
 from clicklens.plans import sql as sqlplans
-from clicklens.session import new_run_dir
+from clicklens.session import materialize, new_run_dir
 from clicklens.sinks.bitmap_store import BitmapStore
 from clicklens.sinks.files import upsert_partitions, write_table
 from clicklens.sources import log_lines as logs
@@ -206,9 +206,8 @@ def uv_bitmap_build(spark: SparkSession, d: str) -> DataFrame:
 def uv_bitmap_merge(spark: SparkSession, d: str) -> DataFrame:
     """Merge the views into a store seeded from the stored bitmaps; the store then holds the union."""
     store, _ = _seeded_store(spark, d, "uv_bitmap_merge")
-    actions = _actions(spark, d)
-    candidates = bloom.uv_bitmap_build(actions)
-    store.add_bits(bloom.unset_bits(candidates, store.bits()))
+    candidates = materialize(bloom.uv_bitmap_build(_actions(spark, d)))
+    store.add_bits(bloom.unset_bits(candidates, store.bits(candidates)))
     return store.bits()
 
 

@@ -25,7 +25,7 @@ def upsert_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None
     )
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a Parquet table, or an empty one with ``schema`` when it was never written."""
     try:
         df = spark.read.schema(schema).parquet(path)

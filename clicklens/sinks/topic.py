@@ -9,15 +9,21 @@ TOPIC = "hotitems"
 
 
 def topic_messages(lines: DataFrame, topic: str = TOPIC) -> DataFrame:
-    """One keyless message per raw line, unparsed: (topic, key, value).
+    """One keyless message per raw line, unparsed: (topic, key, value, headers).
 
-    Rows are range-partitioned on (file_name, line_no) and sorted inside each
+    The headers ``file_name`` and ``line_no`` (as text) tell a consumer the
+    line's place, since keyless messages of several producers have no common
+    order. Rows are range-partitioned on (file_name, line_no) and sorted inside each
     partition, so partitions hold consecutive runs of lines in order and a
     large file spreads over many tasks instead of one.
     """
     ordered = lines.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
+    place = [F.struct(F.lit(c).alias("key"), F.encode(F.col(c).cast("string"), "UTF-8").alias("value")) for c in ("file_name", "line_no")]
     return ordered.select(
-        F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("key"), F.col("line").alias("value")
+        F.lit(topic).alias("topic"),
+        F.lit(None).cast("string").alias("key"),
+        F.col("line").alias("value"),
+        F.array(*place).alias("headers"),
     )
 
 
@@ -25,9 +31,8 @@ def publish(messages: DataFrame, bootstrap_servers: str, extra_options: dict[str
     """Produce the messages to Kafka from the executors (needs the Kafka connector on the classpath).
 
     The idempotent producer keeps a task's own retries from duplicating
-    messages. Each task produces its run of lines in order; a file spread over
-    several tasks keeps its order only per run, since keyless messages carry
-    no cross-producer order.
+    messages. Each task produces its run of lines in order; the headers order
+    a file that is spread over several tasks.
     """
     w = (
         messages.write.format("kafka")

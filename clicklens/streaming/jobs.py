@@ -108,7 +108,7 @@ def stream_item_counts(spark: SparkSession, actions_path: str, run_dir: str, max
     counts = sv.item_counts(sv.watermarked_views(action_stream(spark, actions_path, run_dir, max_files), delay))
     out = f"{run_dir}/item_counts"
     run_bounded(spark, _file_sink(counts.select("item_id", "window_end", F.col("cnt").cast("bigint")), out), run_dir,
-                SHOP_ACTIONS, MARKER_ACTION, close)
+                SHOP_ACTIONS, MARKER_ACTION, close, drop_late=drop_late)
     return _read(spark, out, ["item_id", "window_end", "cnt"])
 
 
@@ -160,7 +160,7 @@ def stream_log_replay(spark: SparkSession, lines_path: str, run_dir: str, max_fi
     counts = sv.item_counts(sv.watermarked_views(log_line_stream(spark, lines_path, run_dir, max_files), delay))
     out = f"{run_dir}/item_counts"
     run_bounded(spark, _file_sink(counts.select("item_id", "window_end", F.col("cnt").cast("bigint")), out), run_dir,
-                LOG_LINES, MARKER_LINE, True)
+                LOG_LINES, MARKER_LINE, drop_late=drop_late)
     return _read(spark, out, ["item_id", "window_end", "cnt"])
 
 
@@ -264,42 +264,31 @@ def uv_live_stream_job(spark: SparkSession, records_path: str, run_dir: str, max
     return _read_counts(spark, out)
 
 
-def _changelog_batches(spark: SparkSession, snapshots: str, changes: str, n: int):
+def _changelog_batches(spark: SparkSession, rankings: str, changes: str, n: int):
     """foreachBatch writer turning updated window counts into ranking changes.
 
     Counts only grow, so an item whose count did not change in a batch and
     was outside a window's top ``n`` cannot enter it: the new ranking is the
     top ``n`` of the old ranking (with updated counts) and the changed items.
-    The ranking of every window a batch touches is kept as a snapshot under
-    its batch id; the old ranking of a window is its latest snapshot from an
-    earlier batch. A batch that runs again after a restart reads the same
-    snapshots and overwrites its own outputs, so nothing is lost or repeated.
+    Two rankings are stored, ``n`` rows a window each: that of the batch before
+    and that of the batch itself, in turns. A batch that runs again after a
+    restart reads the same old ranking and overwrites its own outputs, so
+    nothing is lost or repeated.
     """
-    ranking_cols = ["item_id", "window_end", "cnt", "row_num"]
-    snapshot_sink = idempotent_batch_writer(snapshots)
+    schema = "item_id long, window_end long, cnt long, row_num long"
     change_sink = idempotent_batch_writer(changes)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("item_id", "window_end", F.col("cnt").cast("bigint").alias("cnt")).persist()
+        before, after = (f"{rankings}/{turn % 2}" for turn in (batch_id - 1, batch_id))
+        changed = batch.select("item_id", "window_end", F.col("cnt").cast("bigint").alias("cnt")).persist()
         try:
-            touched = batch.select("window_end").distinct()
-            try:
-                earlier = spark.read.parquet(snapshots).where(F.col("batch_id") < F.lit(batch_id))
-                earlier = earlier.join(touched, "window_end", "left_semi")
-                latest = earlier.groupBy("window_end").agg(F.max("batch_id").alias("batch_id"))
-                old = earlier.join(latest, ["window_end", "batch_id"]).select(*ranking_cols)
-            except Exception as e:
-                if "PATH_NOT_FOUND" not in str(e) and "Unable to infer schema" not in str(e):
-                    raise
-                old = spark.createDataFrame([], "item_id long, window_end long, cnt long, row_num long")
-            kept = old.select("item_id", "window_end", "cnt").join(batch, ["item_id", "window_end"], "left_anti")
-            candidates = kept.unionByName(batch)
-            new = top_n(candidates, [F.col("cnt").desc(), F.col("item_id").asc()], n).select(*ranking_cols)
-            snapshot_sink(new, batch_id)
-            fresh = spark.read.parquet(f"{snapshots}/batch_id={batch_id}").select(*ranking_cols)
-            change_sink(ranking_changelog(old, fresh), batch_id)
+            old = spark.read.schema(schema).parquet(before) if batch_id else spark.createDataFrame([], schema)
+            kept = old.select("item_id", "window_end", "cnt").join(changed, ["item_id", "window_end"], "left_anti")
+            new = top_n(kept.unionByName(changed), [F.col("cnt").desc(), F.col("item_id").asc()], n)
+            new.select("item_id", "window_end", "cnt", "row_num").write.mode("overwrite").parquet(after)
+            change_sink(ranking_changelog(old, spark.read.schema(schema).parquet(after)), batch_id)
         finally:
-            batch.unpersist()
+            changed.unpersist()
 
     return write
 
@@ -312,11 +301,11 @@ def stream_hot_items_changelog(spark: SparkSession, actions_path: str, run_dir:
     emitted them. Applying the batches in order gives the current ranking.
     """
     counts = sv.item_counts_so_far(sv.watermarked_views(action_stream(spark, actions_path, run_dir, max_files), delay))
-    snapshots = f"{run_dir}/ranking_snapshots"
+    rankings = f"{run_dir}/rankings"
     changes = f"{run_dir}/changes"
 
     def writer():
-        return counts.writeStream.outputMode("update").foreachBatch(_changelog_batches(spark, snapshots, changes, n))
+        return counts.writeStream.outputMode("update").foreachBatch(_changelog_batches(spark, rankings, changes, n))
 
     run_bounded(spark, writer, run_dir, close=False, drop_late=drop_late)
     return spark.read.parquet(changes).select("is_add", "item_id", "window_end", "cnt", "row_num", "batch_id")

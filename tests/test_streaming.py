@@ -90,6 +90,7 @@ def test_changelog_stream_replays_to_the_batch_ranking(spark, scratch):
     want = {tuple(r) for r in hot_items.hot_items_top_n(actions(spark)).select("item_id", "window_end", "cnt", "row_num").collect()}
     assert state == want
     assert len({r.batch_id for r in changes}) > 1
+    assert sorted(os.listdir(f"{scratch}/run/rankings")) == ["0", "1"]
 
 
 def _topic_files(spark, folder, batches):
