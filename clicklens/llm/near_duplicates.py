@@ -204,14 +204,14 @@ def group_near_duplicates(docs: DataFrame, *, percent: int = 85, id_column: str
     ``n_shingles``, ``component_id`` (the smallest id of the group) and
     ``kept`` (whether that is the row's own id). A text of fewer than five
     words is one shingle. Null texts and texts without words are alone. Rows
-    that repeat an id count as one document if their texts are equal. Other
-    columns are not read.
+    that repeat an id count as one document if their texts are equal. A row
+    without an id is in no group and kept. Other columns are not read.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
     arrays = f"{shared_arrays.qualified(spark, folder)}/sets"
     docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")).mapInArrow(_sketch(arrays), _SKETCH).write.parquet(f"{folder}/sketches")
-    sketches = spark.read.parquet(f"{folder}/sketches")
+    sketches = spark.read.parquet(f"{folder}/sketches").withColumn("class", F.when(F.col("id").isNotNull(), F.col("class")))
     first = sketches.where("class is not null").groupBy("class").agg(F.min(F.struct("id", "n_shingles", "file", "at", "mark", "signature")).alias("one"))
     first.select("class", "one.*").write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
@@ -241,4 +241,4 @@ def group_near_duplicates(docs: DataFrame, *, percent: int = 85, id_column: str
 
     labels = classes.select("class", "id").join(groups, "id", "left").select("class", F.coalesce("component", "id").alias("component_id"))
     out = sketches.select("id", "n_shingles", "class").join(labels, "class", "left").select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
-    return out.withColumn("kept", F.col("id") == F.col("component_id")).withColumnRenamed("id", id_column)
+    return out.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id"))).withColumnRenamed("id", id_column)

@@ -190,16 +190,15 @@ def nearest(vectors: DataFrame, is_query: Column, *, k: int = 10, scale: float =
     Components are taken as the whole part of ``scale`` times their value.
     Queries are the rows for which ``is_query`` holds; a row is never its own
     neighbour. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``;
-    ties go to the smaller id. Null vectors, and those with a null or
-    non-finite component, take no part; vectors meet those of the same number
-    of components. Rows that repeat an id with another vector are further
-    candidates. Other columns are not read.
+    ties go to the smaller id. Null vectors, those with a null or non-finite
+    component and rows without an id take no part; vectors meet those of the
+    same number of components. Repeated rows are further candidates, but one
+    query. Other columns are not read.
     """
-
-    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"), is_query.alias("is_query"))
+    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"), is_query.alias("is_query")).where("id is not null")
     packed = "size long, ids binary, vectors binary"
     pages = rows.select("id", "vector").mapInArrow(_packed(scale, PAGE), packed)
-    queries = rows.where("is_query").select("id", "vector").repartition(F.floor(F.col("id") / F.lit(1 << 16))).mapInArrow(_packed(scale, BLOCK), packed)
+    queries = rows.where("is_query").select("id", "vector").distinct().repartition(F.floor(F.col("id") / F.lit(1 << 16))).mapInArrow(_packed(scale, BLOCK), packed)
     # Every block of queries meets every page: the blocks go to all shares of the pages.
     shares = max(16, vectors.count() // (4 * PAGE))
     pages = pages.withColumn("share", F.pmod(F.xxhash64("ids"), F.lit(shares)))
