@@ -18,6 +18,8 @@ from clicklens.session import new_run_dir
 LEAST_LANGUAGE_SHARE = 0.5
 #: A document goes if its quality is below this.
 LEAST_QUALITY = 0.3
+#: Documents that share at least this much of their five-word shingles are near duplicates.
+LEAST_SHARED_PERCENT = 80
 
 
 def _without(docs: DataFrame, rejected: DataFrame, step: str) -> DataFrame:
@@ -41,7 +43,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    return _without(docs, near_duplicates.group_near_duplicates(docs).where("not kept"), "duplicates")
+    return _without(docs, near_duplicates.group_near_duplicates(docs, percent=LEAST_SHARED_PERCENT).where("not kept"), "duplicates")
 
 
 def keep_free_of_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
