@@ -2,7 +2,7 @@
 
 A text is the set of its five-word shingles. Texts with equal sets are one
 class from the start. Each class has a signature of minwise shingles. In every
-tree all classes start in one node; a node sends its classes on by one or two
+tree all classes start in one node; a node sends its classes on by one or more
 signature places that it selects, so that similar classes tend to stay
 together. Nodes that have become small are compared exhaustively, on the full
 sets, and independent trees make up for pairs that one tree parts. A node that
@@ -164,14 +164,21 @@ def _compare(folder: str, percent: int) -> Callable[[Iterator[pa.RecordBatch]],
     return compare
 
 
-def _children(node: Column, signature: Column) -> Column:
-    """The nodes that a class goes on to: one, or in 15 of 85 nodes two, by places the node selects."""
+def _children(node: Column, signature: Column, percent: int) -> Column:
+    """The nodes that a class goes on to, by signature places that the node selects.
 
-    def child(place: Column) -> Column:
+    Nodes select 100 / ``percent`` places on average, so two classes at the
+    limit share one child on average and their trees do not die out early.
+    """
+
+    def child(k: int) -> Column:
+        place = F.pmod(F.xxhash64(node, F.lit(k)), F.lit(PLACES)).cast("int")
         return F.xxhash64(node, place, F.substring(signature, place * 4 + 1, F.lit(4)))
 
-    first, second = (F.pmod(F.xxhash64(node, F.lit(k)), F.lit(PLACES)).cast("int") for k in (1, 2))
-    return F.when(F.pmod(F.xxhash64(node, F.lit(3)), F.lit(85)) < 15, F.array(child(first), child(second))).otherwise(F.array(child(first)))
+    always, rest = divmod(100, percent)
+    # Number 3 decides whether the node selects one place more.
+    *fewer, last = [child(k) for k in range(1, always + 3) if k != 3][: always + 1]
+    return F.when(F.pmod(F.xxhash64(node, F.lit(3)), F.lit(percent)) < rest, F.array(*fewer, last)).otherwise(F.array(*fewer))
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
@@ -218,7 +225,7 @@ def group_near_duplicates(docs: DataFrame, *, percent: int = 85, id_column: str
 
     nodes = classes.select("id", F.explode(F.sequence(F.lit(1), F.lit(TREES))).alias("node"), "signature")
     for level in range(1, DEPTH + 1):
-        nodes.select("id", F.explode(_children(F.col("node"), F.col("signature"))).alias("node")).distinct().write.parquet(f"{folder}/level-{level}")
+        nodes.select("id", F.explode(_children(F.col("node"), F.col("signature"), percent)).alias("node")).distinct().write.parquet(f"{folder}/level-{level}")
         reached = spark.read.parquet(f"{folder}/level-{level}")
         sizes = reached.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         reached.join(sizes, "node").withColumn("large", F.col("size") > SMALL).write.partitionBy("large").parquet(f"{folder}/shared-{level}")

@@ -90,6 +90,16 @@ def test_one_large_family_of_edits_is_split_right(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == _groups(rows)
 
 
+def test_pairs_at_a_low_limit_outlast_all_levels(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SMALL", 1)  # no node is small, so only pairs that share a node of the last level are compared
+    rows = []
+    for i in range(0, 400, 2):
+        w = [f"{i}-{k}" for k in range(100)]
+        rows += [(i, " ".join(w)), (i + 1, " ".join(w[:84] + [f"{i}+{k}" for k in range(16)]))]  # 80 of 112 shingles are in both
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=70)
+    assert found.where("not kept").count() >= 190
+
+
 def test_archives_give_all_pages_back(spark):
     html = [None, "", "x" * 99, "x" * 99, "y" * 100, "y" * 100, "y" * 100, *(f"<p>{i}</p>" * 40 for i in range(200))]
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://a.example/ü {i}\r\nb", h) for i, h in enumerate(html)], "page_id long, url string, html string")
