@@ -152,7 +152,7 @@ def _identify(shared, id_type: pa.DataType) -> Callable[[Iterator[pa.RecordBatch
     return identify
 
 
-def identify_language(docs: DataFrame, labelled: DataFrame, *, per_language: int = SAMPLE_PER_LANGUAGE, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> DataFrame:
+def identify_language(docs: DataFrame, labelled: DataFrame, *, per_language: int = SAMPLE_PER_LANGUAGE, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", row_column: str | None = None) -> DataFrame:
     """Predict the language of every text.
 
     ``labelled`` has ids, texts and languages to learn from; at most
@@ -160,16 +160,18 @@ def identify_language(docs: DataFrame, labelled: DataFrame, *, per_language: int
     ``lang_pred`` and ``score`` (the mean probability of that language over
     the text's words), one row per input row. Null texts and texts without a
     letter are ``und`` with score 0, and so is every text if nothing is labelled.
+    With ``row_column``, that column is returned in place of the id.
     """
     from pyspark.sql.pandas.types import to_arrow_type
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    shown = row_column or id_column
+    rows = docs.select(F.col(shown).alias("id"), F.col(text_column).cast("string").alias("text"))
     known = labelled.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("label")).where("text is not null and label is not null")
     sample = labelled_texts(known.select("id", "text"), known.select("id", "label"), per_language)
     languages = sorted(set(sample["label"].to_pylist()))
     if not languages:
-        return rows.select(F.col("id").alias(id_column), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
+        return rows.select(F.col("id").alias(shown), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     labels = np.searchsorted(np.array(languages), np.array(sample["label"].to_pylist()))
     shared = docs.sparkSession.sparkContext.broadcast(fit(languages, labels, sample["text"]))
     id_type = rows.schema["id"].dataType
-    return rows.mapInArrow(_identify(shared, to_arrow_type(id_type)), f"id {id_type.simpleString()}, lang_pred string, score double").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(_identify(shared, to_arrow_type(id_type)), f"id {id_type.simpleString()}, lang_pred string, score double").withColumnRenamed("id", shown)

@@ -101,23 +101,25 @@ def _score(model, id_type: pa.DataType) -> Callable[[Iterator[pa.RecordBatch]],
     return score
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, *, per_class: int = SAMPLE_PER_CLASS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, *, per_class: int = SAMPLE_PER_CLASS, id_column: str = "doc_id", text_column: str = "text", row_column: str | None = None) -> DataFrame:
     """Score every text between 0 (bad) and 1 (good).
 
     ``labels`` has the id and ``quality`` (0 or 1) of some documents; at most
     ``per_class`` of each are used to fit the model. Returns the id and
     ``score``, one row per input row. A null text counts as empty, and an
     empty text as one empty line. If no document has a label, every score is
-    1; if all labels are alike, it is that label.
+    1; if all labels are alike, it is that label. With ``row_column``, that
+    column is returned in place of the id.
     """
     from pyspark.sql.pandas.types import to_arrow_type
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    shown, text = row_column or id_column, F.col(text_column).cast("string").alias("text")
+    rows = docs.select(F.col(shown).alias("id"), text)
     known = labels.select(F.col(id_column).alias("id"), F.col("quality").cast("int").alias("label")).where("label in (0, 1)")
-    sample = labelled_texts(rows, known, per_class)
+    sample = labelled_texts(docs.select(F.col(id_column).alias("id"), text), known, per_class)
     y = sample["label"].to_numpy().astype(np.int64)
     if len(np.unique(y)) < 2:
-        return rows.select(F.col("id").alias(id_column), F.lit(float(y[0]) if len(y) else 1.0).alias("score"))
+        return rows.select(F.col("id").alias(shown), F.lit(float(y[0]) if len(y) else 1.0).alias("score"))
     model = docs.sparkSession.sparkContext.broadcast(fit(y, sample["text"]))
     id_type = rows.schema["id"].dataType
-    return rows.mapInArrow(_score(model, to_arrow_type(id_type)), f"id {id_type.simpleString()}, score double").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(_score(model, to_arrow_type(id_type)), f"id {id_type.simpleString()}, score double").withColumnRenamed("id", shown)
