@@ -31,8 +31,11 @@ def words_of(text: Column) -> Column:
 
 
 def _alike_words(text: Column) -> Column:
-    """Words that are equal wherever ``words_of`` gives equal ones; cheaper, and as many."""
-    return F.array_remove(F.split(F.lower(text), _BETWEEN), "")
+    """Words that are equal wherever ``words_of`` gives equal ones; cheaper, and as many.
+
+    The small form of a capital sigma depends on what follows the word, so it is set beforehand.
+    """
+    return F.array_remove(F.split(F.lower(F.replace(text, F.lit("Σ"), F.lit("σ"))), _BETWEEN), "")
 
 
 def _gram(n: int, *marks: Column):

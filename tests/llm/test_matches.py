@@ -43,6 +43,14 @@ def test_overlaps_equal_a_search_of_all_windows(spark, data_root, docs):
     assert sorted(map(tuple, overlaps.overlap_digests(overlaps.find_overlaps(docs, items)).collect())) == sorted(want)
 
 
+def test_greek_capitals_are_found_whatever_stands_between(spark):
+    words = [f"{x}ΟΔΟΣ" for x in "ΑΒΓΔΕΖΗΘΙΚΛΜ"]
+    docs = spark.createDataFrame([(1, ".".join(words)), (2, ".".join(words[:5]))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:3]))], "item_id long, text string")
+    found = {r.doc_id: sorted((s.item, s.start, s.length) for s in r.spans) for r in overlaps.find_overlaps(docs, items).collect()}
+    assert found == {1: [(1, 0, 10), (1, 1, 10), (1, 2, 10), (2, 0, 3)], 2: [(2, 0, 3)]}
+
+
 def _groups(rows):
     """Shingle counts and smallest linked ids by comparing all pairs that share a shingle."""
     sets, root = {}, {i: i for i, _ in rows}
