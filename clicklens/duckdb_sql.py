@@ -306,6 +306,108 @@ FROM (
 GROUP BY 1
 """
 
+SESSIONS = """
+WITH marked AS (SELECT *, ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS pause FROM shop_actions),
+numbered AS (SELECT *, sum(CASE WHEN pause IS NULL OR pause >= 1800 THEN 1 ELSE 0 END)
+                    OVER (PARTITION BY user_id ORDER BY ts RANGE UNBOUNDED PRECEDING) AS session FROM marked)
+SELECT user_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS actions,
+  count(*) FILTER (behavior = 'pv') AS views, count(*) FILTER (behavior = 'buy') AS buys, count(DISTINCT item_id) AS items
+FROM numbered GROUP BY user_id, session
+"""
+
+_PURCHASES = "SELECT DISTINCT user_id, item_id FROM shop_actions WHERE behavior = 'buy'"
+
+_COMPANIONS = f"""
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY buyers DESC, other_item_id) AS row_num, other_item_id, buyers
+FROM (SELECT a.item_id, b.item_id AS other_item_id, count(*) AS buyers
+      FROM ({_PURCHASES}) a JOIN ({_PURCHASES}) b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY 1, 2)
+QUALIFY row_num <= 5
+"""
+
+ALSO_BOUGHT = f"""
+SELECT c.*, buyers / n AS share FROM ({_COMPANIONS}) c
+JOIN (SELECT item_id, count(*) AS n FROM ({_PURCHASES}) GROUP BY 1) USING (item_id)
+"""
+
+RECOMMENDATIONS = f"""
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS row_num, item_id, score
+FROM (SELECT p.user_id, c.other_item_id AS item_id, sum(c.buyers) AS score
+      FROM ({_PURCHASES}) p JOIN ({_COMPANIONS}) c ON c.item_id = p.item_id GROUP BY 1, 2) o
+WHERE NOT EXISTS (SELECT 1 FROM ({_PURCHASES}) own WHERE own.user_id = o.user_id AND own.item_id = o.item_id)
+QUALIFY row_num <= 5
+"""
+
+CONVERSION = f"""
+WITH viewers AS (SELECT user_id, item_id, min(ts) AS viewed FROM ({_VIEWS}) GROUP BY 1, 2),
+delays AS (SELECT v.item_id, min(b.ts) - any_value(viewed) AS delay FROM viewers v
+  LEFT JOIN (SELECT * FROM shop_actions WHERE behavior = 'buy') b ON b.user_id = v.user_id AND b.item_id = v.item_id AND b.ts >= viewed
+  GROUP BY v.item_id, v.user_id)
+SELECT item_id, count(*) AS viewers, count(delay) AS buyers, count(delay) / count(*) AS conversion, quantile_disc(delay, 0.5) AS median_delay
+FROM delays GROUP BY item_id
+"""
+
+RETENTION = f"""
+WITH days AS (SELECT DISTINCT user_id, CAST(to_timestamp(ts) AS DATE) AS day FROM ({_VIEWS})),
+cohorts AS (SELECT user_id, min(day) AS cohort_day FROM days GROUP BY 1),
+sizes AS (SELECT cohort_day, count(*) AS cohort_size FROM cohorts GROUP BY 1)
+SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_later, any_value(cohort_size) AS cohort_size,
+  count(*) AS visitors, count(*) / any_value(cohort_size) AS retention
+FROM days JOIN cohorts USING (user_id) JOIN sizes USING (cohort_day) GROUP BY 1, 2
+"""
+
+CRAWLERS = """
+WITH visitors AS (SELECT CAST(to_timestamp(ts) AS DATE) AS day, user_id, count(*) FILTER (behavior = 'pv') AS views,
+    count(DISTINCT item_id) FILTER (behavior = 'pv') AS items, count(*) FILTER (behavior IN ('cart', 'fav', 'buy')) AS acts
+  FROM shop_actions GROUP BY 1, 2),
+days AS (SELECT day, sum(views) AS pv, count(*) FILTER (views > 0) AS uv FROM visitors GROUP BY 1)
+SELECT day, user_id, views, items, views / pv AS share FROM visitors JOIN days USING (day) WHERE acts = 0 AND views * uv > 20 * pv
+"""
+
+CLEAN_ACTIONS = """
+WITH usual AS (SELECT item_id, category_id FROM shop_actions WHERE category_id IS NOT NULL GROUP BY item_id, category_id
+  QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY count(*) DESC, category_id) = 1)
+SELECT DISTINCT user_id, item_id, usual.category_id, behavior, ts
+FROM shop_actions LEFT JOIN usual USING (item_id) WHERE behavior IN ('pv', 'cart', 'fav', 'buy')
+"""
+
+ABANDONED_CARTS = """
+SELECT DISTINCT user_id, item_id, ts AS cart_ts FROM shop_actions c WHERE behavior = 'cart' AND NOT EXISTS (
+  SELECT 1 FROM shop_actions b WHERE b.behavior = 'buy' AND b.user_id = c.user_id AND b.item_id = c.item_id AND b.ts BETWEEN c.ts AND c.ts + 86400)
+"""
+
+TRAFFIC_REVISIONS = f"""
+WITH views AS (SELECT CAST(publish_ts AT TIME ZONE 'UTC' AS DATE) AS run_day, {_HOUR_END} AS window_end, user_id
+  FROM ({_TOPIC_ACTIONS}) WHERE behavior = 'pv'),
+runs AS (SELECT run_day, window_end, count(*) AS new_views FROM views GROUP BY 1, 2)
+SELECT r.run_day, r.window_end, any_value(r.new_views) AS new_views, count(*) AS pv, count(DISTINCT v.user_id) AS uv
+FROM runs r JOIN views v ON v.window_end = r.window_end AND v.run_day <= r.run_day GROUP BY 1, 2
+"""
+
+ARRIVAL_DELAYS = f"""
+WITH waits AS (SELECT window_end, greatest(0, (epoch_us(publish_ts) - window_end * 1000 + 999) // 1000) AS wait
+  FROM (SELECT publish_ts, {_HOUR_END} AS window_end FROM ({_TOPIC_ACTIONS}) WHERE behavior = 'pv')),
+ranked AS (SELECT *, count(*) OVER (PARTITION BY window_end ORDER BY wait RANGE UNBOUNDED PRECEDING) AS upto,
+  count(*) OVER (PARTITION BY window_end) AS total FROM waits)
+SELECT window_end, count(*) AS views, count(*) FILTER (wait > 0) AS late_views,
+  min(wait) FILTER (upto * 100 >= total * 99) AS wait_99_ms, max(wait) AS wait_all_ms
+FROM ranked GROUP BY 1
+"""
+
+SOURCES_COMPARED = f"""
+WITH t AS (SELECT DISTINCT user_id, item_id, category_id, behavior, ts FROM shop_actions),
+l AS (SELECT DISTINCT user_id, item_id, category_id, behavior, ts FROM ({_VALID_LINES})),
+m AS (SELECT DISTINCT user_id, item_id, category_id, behavior, ts FROM ({_TOPIC_ACTIONS})),
+all_rows AS (SELECT ts, 1 AS t, 0 AS l, 0 AS m, 0 AS lost FROM t UNION ALL SELECT ts, 0, 1, 0, 0 FROM l UNION ALL SELECT ts, 0, 0, 1, 0 FROM m
+  UNION ALL SELECT ts, 0, 0, 0, 1 FROM ((SELECT * FROM l UNION SELECT * FROM m) EXCEPT SELECT * FROM t))
+SELECT {_HOUR_END} AS window_end, sum(t) AS table_actions, sum(l) AS log_actions, sum(m) AS topic_actions, sum(lost) AS lost FROM all_rows GROUP BY 1
+"""
+
+LOG_MESSAGES_WITH_PLACE = """
+SELECT 'hotitems' AS topic, CAST(NULL AS VARCHAR) AS key, line AS value,
+  [{'key': 'file_name', 'value': encode(file_name)}, {'key': 'line_no', 'value': encode(CAST(line_no AS VARCHAR))}] AS headers
+FROM log_lines
+"""
+
 # Job name -> statement stating its result.
 BY_JOB = {
     "view_events": VIEW_EVENTS,
@@ -362,4 +464,16 @@ BY_JOB = {
     "uv_live_stream_job": TOPIC_BLOOM_VISITORS_PER_HOUR,
     "hot_items_daily_top_n": TOP_ITEMS_PER_DAY,
     "funnel_hourly": FUNNEL_VISITORS_PER_HOUR,
+    "visitor_sessions_job": SESSIONS,
+    "also_bought_items": ALSO_BOUGHT,
+    "visitor_recommendations_job": RECOMMENDATIONS,
+    "item_conversion": CONVERSION,
+    "visitor_retention": RETENTION,
+    "crawler_filter_job": CRAWLERS,
+    "clean_actions_job": CLEAN_ACTIONS,
+    "abandoned_carts_stream_job": ABANDONED_CARTS,
+    "traffic_revisions_job": TRAFFIC_REVISIONS,
+    "view_arrival_delay": ARRIVAL_DELAYS,
+    "source_reconciliation_job": SOURCES_COMPARED,
+    "topic_publish_ordered_job": LOG_MESSAGES_WITH_PLACE,
 }

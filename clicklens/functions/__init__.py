@@ -1,11 +1,14 @@
 """Column expressions: view test, event time, window ends, visitor offsets, salts."""
 
 from clicklens.functions.columns import (
+    CART,
     DAY_SECONDS,
+    FAVOURITE,
     HOUR_SECONDS,
     OFFSET_BITS,
     OFFSET_SEED,
     PAGE_VIEW,
+    PURCHASE,
     SLIDING_SIZE_SECONDS,
     SLIDING_SLIDE_SECONDS,
     day_of,
@@ -22,11 +25,14 @@ from clicklens.functions.columns import (
 )
 
 __all__ = [
+    "CART",
     "DAY_SECONDS",
+    "FAVOURITE",
     "HOUR_SECONDS",
     "OFFSET_BITS",
     "OFFSET_SEED",
     "PAGE_VIEW",
+    "PURCHASE",
     "SLIDING_SIZE_SECONDS",
     "SLIDING_SLIDE_SECONDS",
     "day_of",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 # The only behaviour value that counts as a page view; the match is exact.
 PAGE_VIEW = "pv"
+CART, FAVOURITE, PURCHASE = "cart", "fav", "buy"
 
 HOUR_SECONDS = 3600
 DAY_SECONDS = 86400

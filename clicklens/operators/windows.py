@@ -18,16 +18,11 @@ from pyspark.sql import functions as F
 from clicklens.functions import (
     SLIDING_SIZE_SECONDS,
     SLIDING_SLIDE_SECONDS,
-    hour_end_ms,
     pane_index,
     sliding_ends_from_pane,
 )
 
 
-def with_hour_end(df: DataFrame, ts: str = "ts") -> DataFrame:
-    return df.withColumn("window_end", hour_end_ms(ts))
-
-
 def sliding_counts(
     rows: DataFrame,
     keys: list[str],

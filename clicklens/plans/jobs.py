@@ -11,16 +11,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.functions import day_of, event_time, hour_end_ms, visitor_offset
-from clicklens.operators import bloom, hot_items, traffic
+from clicklens.functions import CART, FAVOURITE, PAGE_VIEW, PURCHASE, day_of, event_time, hour_end_ms, visitor_offset
+from clicklens.operators import bloom, hot_items, purchases, sessions, traffic, visitors
 from clicklens.operators.ranking import leaderboard_report
 from clicklens.operators.views import page_views
 from clicklens.plans import sql as sqlplans
 from clicklens.session import materialize
 from clicklens.sinks.bitmap_store import BitmapStore
-from clicklens.sinks.files import write_table
+from clicklens.sinks.files import upsert_partitions, write_table
 from clicklens.sinks.topic import topic_messages, write_outbox
-from clicklens.sources.log_lines import rejected_lines, strict_actions, valid_actions
+from clicklens.sources.log_lines import FIELDS, rejected_lines, strict_actions, valid_actions
+from clicklens.sources.topic import topic_actions
 
 
 # Which load of a log file counts: the one with the highest number.
@@ -149,9 +150,18 @@ def file_by_file_load(
 
 def topic_publish_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Every raw line as one keyless ``hotitems`` message, whose headers hold its place in its file."""
+    return topic_publish_ordered_job(spark, lines, out_dir).select("topic", "key", "value")
+
+
+def topic_publish_ordered_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Every raw line as one ``hotitems`` message with its file and line number as headers.
+
+    Grouped by the first header and sorted by the second as a number, the
+    messages give back every file, whatever order they were sent in.
+    """
     path = f"{out_dir}/outbox"
     write_outbox(topic_messages(lines), path)
-    return spark.read.parquet(path).select("topic", "key", "value")
+    return spark.read.parquet(path).select("topic", "key", "value", "headers")
 
 
 def log_ingest_job(spark: SparkSession, lines: DataFrame, table_dir: str, quarantine_dir: str, files: list[str] | None = None) -> DataFrame:
@@ -181,3 +191,66 @@ def current_rows(spark: SparkSession, rows_dir: str, loads_dir: str) -> DataFram
     loads = spark.read.schema(LOADS).parquet(loads_dir)
     last = loads.groupBy("file_name").agg(F.max_by("load", "number").alias("load"))
     return spark.read.parquet(rows_dir).join(last, ["file_name", "load"], "left_semi")
+
+
+def visitor_sessions_job(spark: SparkSession, actions: DataFrame, out_dir: str) -> DataFrame:
+    """Actions -> visits separated by half an hour without any -> session table."""
+    path = f"{out_dir}/sessions"
+    write_table(sessions.visitor_sessions(actions), path)
+    return spark.read.parquet(path)
+
+
+def visitor_recommendations_job(spark: SparkSession, actions: DataFrame, out_dir: str) -> DataFrame:
+    """Purchases -> items bought together -> five new items for each buyer, written out."""
+    path = f"{out_dir}/recommendations"
+    write_table(purchases.visitor_recommendations(actions), path)
+    return spark.read.parquet(path)
+
+
+def source_reconciliation_job(spark: SparkSession, actions: DataFrame, lines: DataFrame, records: DataFrame, out_dir: str) -> DataFrame:
+    """Compare the action table with the log and the topic; write the actions that the table lost.
+
+    An action is a distinct set of its five fields, in which null equals null.
+    ``compared`` keeps each with the sources that have it, and ``lost`` those
+    that the table lacks, with the columns of the table, so that they can be
+    appended to it. Returns the distinct actions per hour and source.
+    """
+    sources = {"table": actions, "log": valid_actions(lines, keep=()), "topic": topic_actions(records)}
+    marked = [df.select(*FIELDS, *[F.lit(name == s).alias(f"in_{s}") for s in sources]) for name, df in sources.items()]
+    has = [F.max(f"in_{s}").alias(f"in_{s}") for s in sources]
+    write_table(marked[0].unionByName(marked[1]).unionByName(marked[2]).groupBy(*FIELDS).agg(*has), f"{out_dir}/compared")
+    compared = spark.read.parquet(f"{out_dir}/compared")
+    write_table(compared.where("not in_table").select(*FIELDS), f"{out_dir}/lost")
+    return compared.groupBy(hour_end_ms("ts").alias("window_end")).agg(
+        *[F.count(F.when(F.col(f"in_{s}"), 1)).alias(f"{s}_actions") for s in sources], F.count(F.when(~F.col("in_table"), 1)).alias("lost")
+    )
+
+
+def clean_actions_job(spark: SparkSession, actions: DataFrame, out_dir: str) -> DataFrame:
+    """Write each known action once with its item's usual category; set rows of unknown behaviour aside unchanged.
+
+    An item's category is the one that most of all its rows carry, the smallest
+    if several do. Categories are counted before the join, so a hot item sends
+    one row a category and task.
+    """
+    known = F.coalesce(F.col("behavior").isin(PAGE_VIEW, CART, FAVOURITE, PURCHASE), F.lit(False))
+    write_table(actions.where(~known), f"{out_dir}/quarantine")
+    counted = actions.where("category_id is not null").groupBy("item_id", "category_id").agg(F.count(F.lit(1)).alias("n"))
+    usual = counted.groupBy("item_id").agg(F.min(F.struct(-F.col("n"), "category_id"))["category_id"].alias("category_id"))
+    once = actions.where(known).select("user_id", "item_id", "behavior", "ts").distinct()
+    path = f"{out_dir}/actions"
+    write_table(once.join(usual, "item_id", "left").select(*FIELDS), path)
+    return spark.read.parquet(path)
+
+
+def crawler_filter_job(spark: SparkSession, actions: DataFrame, out_dir: str) -> DataFrame:
+    """Find each day's crawlers and write the page views without theirs, one partition a day.
+
+    A rerun over some days replaces the views of those days alone. No day is
+    left out: its visitors can't all have many times the mean.
+    """
+    found = materialize(visitors.crawlers(actions))
+    views = page_views(actions).withColumn("day", day_of("ts"))
+    people = views.join(found.select("day", "user_id"), ["day", "user_id"], "left_anti")
+    upsert_partitions(people.hint("rebalance", F.col("day")), f"{out_dir}/views", ["day"])
+    return found

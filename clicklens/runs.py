@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicklens.operators import approx, bloom, hot_items, quality, traffic, views
-from clicklens.plans import jobs
+from clicklens.operators import approx, arrival, bloom, hot_items, purchases, quality, traffic, views, visitors
+from clicklens.plans import jobs, revisions
 from clicklens.plans import sql as sqlplans
 from clicklens.session import materialize, new_run_dir
 from clicklens.sinks.bitmap_store import BitmapStore
@@ -402,3 +402,69 @@ def hot_items_daily_top_n(spark: SparkSession, d: str) -> DataFrame:
 def funnel_hourly(spark: SparkSession, d: str) -> DataFrame:
     """Distinct visitors per funnel step per clock hour, and those who viewed and bought."""
     return traffic.funnel_hourly(_actions(spark, d))
+
+
+# Visits, purchases and visitors
+
+
+def visitor_sessions_job(spark: SparkSession, d: str) -> DataFrame:
+    """Each visitor's actions grouped into visits separated by half an hour without any."""
+    return jobs.visitor_sessions_job(spark, _actions(spark, d), new_run_dir(spark, "visitor_sessions_job"))
+
+
+def also_bought_items(spark: SparkSession, d: str) -> DataFrame:
+    """For each item sold, the five others that most of its buyers also bought."""
+    return purchases.also_bought_items(_actions(spark, d))
+
+
+def visitor_recommendations_job(spark: SparkSession, d: str) -> DataFrame:
+    """Five items for each buyer that they haven't bought, going by buyers of the same items."""
+    return jobs.visitor_recommendations_job(spark, _actions(spark, d), new_run_dir(spark, "visitor_recommendations_job"))
+
+
+def item_conversion(spark: SparkSession, d: str) -> DataFrame:
+    """For each item viewed, how many viewers go on to buy it and how long they take."""
+    return purchases.item_conversion(_actions(spark, d))
+
+
+def visitor_retention(spark: SparkSession, d: str) -> DataFrame:
+    """How many of the visitors first seen on a day come back on each later day."""
+    return visitors.visitor_retention(_actions(spark, d))
+
+
+def crawler_filter_job(spark: SparkSession, d: str) -> DataFrame:
+    """Each day's crawlers; the page views without theirs are written."""
+    return jobs.crawler_filter_job(spark, _actions(spark, d), new_run_dir(spark, "crawler_filter_job"))
+
+
+def clean_actions_job(spark: SparkSession, d: str) -> DataFrame:
+    """Each known action once, with one category an item; unknown behaviours are set aside."""
+    return jobs.clean_actions_job(spark, _actions(spark, d), new_run_dir(spark, "clean_actions_job"))
+
+
+def abandoned_carts_stream_job(spark: SparkSession, d: str) -> DataFrame:
+    """Streaming report of items put in a cart that the visitor doesn't buy within a day."""
+    return sjobs.abandoned_carts_stream_job(spark, tables.table_path(d, "shop_actions"), new_run_dir(spark, "abandoned_carts_stream_job"))
+
+
+# The topic and the log compared over time
+
+
+def traffic_revisions_job(spark: SparkSession, d: str) -> DataFrame:
+    """Daily runs over the topic, each revising the hourly views and visitors that its messages change."""
+    return revisions.traffic_revisions_job(spark, _records(spark, d), new_run_dir(spark, "traffic_revisions_job"))
+
+
+def view_arrival_delay(spark: SparkSession, d: str) -> DataFrame:
+    """How long after each hour's end its page views keep arriving, to choose a stream's delay."""
+    return arrival.view_arrival_delay(topic.topic_actions(_records(spark, d)))
+
+
+def source_reconciliation_job(spark: SparkSession, d: str) -> DataFrame:
+    """The action table, the log and the topic compared hour by hour; actions that the table lost are written."""
+    return jobs.source_reconciliation_job(spark, _actions(spark, d), _lines(spark, d), _records(spark, d), new_run_dir(spark, "source_reconciliation_job"))
+
+
+def topic_publish_ordered_job(spark: SparkSession, d: str) -> DataFrame:
+    """Every raw log line as a message whose headers hold its file and line number."""
+    return jobs.topic_publish_ordered_job(spark, _lines(spark, d), new_run_dir(spark, "topic_publish_ordered_job"))

@@ -80,11 +80,6 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid typed rows and quarantined rows from one parse."""
-    return valid_actions(lines), rejected_lines(lines)
-
-
 def strict_actions(lines: DataFrame) -> DataFrame:
     """Typed rows of every line, failing the query on the first invalid line it meets.
 

@@ -36,25 +36,25 @@ def _parsed(records: DataFrame) -> DataFrame:
 
 
 def topic_actions(records: DataFrame, deduplicate: bool = True, with_topic: bool = False) -> DataFrame:
-    """Typed actions of the messages whose payload is a valid log line."""
-    src = dedup_records(records) if deduplicate else records
-    p = _parsed(src)
-    return p.where(F.col("line").isNotNull() & F.col("parsed.reason").isNull()).select(
-        *(["topic"] if with_topic else []),
-        "kafka_partition",
-        "kafka_offset",
-        "publish_ts",
-        *[F.col(f"parsed.{f}").alias(f) for f in FIELDS],
+    """Typed actions of the messages whose payload is a valid log line.
+
+    Copies are dropped after parsing, so the parse runs once and only typed fields are shuffled.
+    """
+    p = _parsed(records)
+    typed = p.where(F.col("line").isNotNull() & F.col("parsed.reason").isNull()).select(
+        *MESSAGE_ID, "publish_ts", *[F.col(f"parsed.{f}").alias(f) for f in FIELDS]
     )
+    once = typed.distinct() if deduplicate else typed
+    return once if with_topic else once.drop("topic")
 
 
 def rejected_records(records: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Messages set aside: the identity, the raw payload and why it was rejected."""
-    src = dedup_records(records) if deduplicate else records
-    p = _parsed(src)
+    p = _parsed(records)
     reason = F.when(F.col("line").isNull(), F.lit("payload is not valid UTF-8")).otherwise(
         F.col("parsed.reason")
     )
-    return p.where(F.col("line").isNull() | F.col("parsed.reason").isNotNull()).select(
-        "topic", "kafka_partition", "kafka_offset", "payload", "publish_ts", reason.alias("reason")
+    rejected = p.where(F.col("line").isNull() | F.col("parsed.reason").isNotNull()).select(
+        *MESSAGE_ID, "payload", "publish_ts", reason.alias("reason")
     )
+    return rejected.distinct() if deduplicate else rejected

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicklens.functions import PAGE_VIEW, is_view
+from clicklens.functions import CART, DAY_SECONDS, PAGE_VIEW, PURCHASE, is_view
 from clicklens.operators.ranking import ranking_changelog, top_n
 from clicklens.sinks.files import upsert_partitions
 from clicklens.sources.log_lines import valid_actions
@@ -24,8 +24,10 @@ from clicklens.streaming import views as sv
 from clicklens.streaming.runner import idempotent_batch_writer, run_bounded
 from clicklens.streaming.sources import MARKER_TS, read_parquet_stream
 
-# A watermark delay for bounded input: no row of it is late, in whatever order the files come.
-WHOLE_INPUT = "3650 days"
+# A watermark delay for bounded input: no row of it is late, in whatever order the files come,
+# also next to times given in milliseconds. A stream without end needs a delay that fits its
+# sources, since it keeps its state that long; ``operators.arrival`` measures one.
+WHOLE_INPUT = "30000000 days"
 
 MARKER_ACTION = {"user_id": 0, "item_id": 0, "category_id": 0, "behavior": None, "ts": MARKER_TS}
 MARKER_LINE = {"file_name": "~closing-marker", "line_no": 1, "line": f"0,0,0,,{MARKER_TS}"}
@@ -164,6 +166,30 @@ def stream_log_replay(spark: SparkSession, lines_path: str, run_dir: str, max_fi
     return _read(spark, out, ["item_id", "window_end", "cnt"])
 
 
+def abandoned_carts_stream_job(spark: SparkSession, actions_path: str, run_dir: str, max_files: int | None = None,
+                               delay: str = WHOLE_INPUT, drop_late: bool = False, close: bool = True,
+                               deadline_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Report every cart action whose item its visitor doesn't buy within ``deadline_seconds``, once.
+
+    Cart actions wait in the state of an outer join for purchases of the same
+    visitor and item. One that still has none when the watermark passes its
+    deadline comes out without a match. Both sides keep the watermark of all actions.
+    """
+    wm = action_stream(spark, actions_path, run_dir, max_files).withWatermark("event_time", delay)
+
+    def those(behavior: str) -> DataFrame:
+        return wm.where(F.when(is_view("behavior", behavior), F.col("event_time")).isNotNull())
+
+    carts = those(CART).select("user_id", "item_id", F.col("ts").alias("cart_ts"), F.col("event_time").alias("put")).dropDuplicates(["user_id", "item_id", "put"])
+    buys = those(PURCHASE).select(F.col("user_id").alias("buyer"), F.col("item_id").alias("bought"), F.col("event_time").alias("paid"))
+    in_time = (F.col("paid") >= F.col("put")) & (F.col("paid") <= F.col("put") + F.expr(f"interval {deadline_seconds} seconds"))
+    settled = carts.join(buys, (F.col("user_id") == F.col("buyer")) & (F.col("item_id") == F.col("bought")) & in_time, "left_outer")
+    out = f"{run_dir}/abandoned"
+    run_bounded(spark, _file_sink(settled.where("buyer is null").select("user_id", "item_id", "cart_ts"), out), run_dir,
+                SHOP_ACTIONS, MARKER_ACTION, close, drop_late=drop_late)
+    return _read(spark, out, ["user_id", "item_id", "cart_ts"])
+
+
 # Topic streams
 
 

@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Marker time: 9999-12-31 23:59:59 UTC in epoch seconds, later than any real event.
-MARKER_TS = 253402300799
+# Marker time in epoch seconds, near the last that a timestamp can hold. Times given in
+# milliseconds by mistake lie in the year 57000 and must close before it too.
+MARKER_TS = 9_000_000_000_000
 
 
 def stream_path(spark: SparkSession, path: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 
 import duckdb
@@ -35,6 +36,10 @@ def _norm(v):
         return (1, bytes(v).hex())
     if isinstance(v, bool):
         return (1, int(v))
+    if isinstance(v, decimal.Decimal):
+        return (1, int(v))
+    if isinstance(v, (dict, tuple, list)):
+        return (1, tuple(_norm(x) for x in (v.values() if isinstance(v, dict) else v)))
     return (1, v)
 
 

@@ -170,3 +170,43 @@ def test_topic_streams_lose_nothing_out_of_order_or_after_a_restart(spark, scrat
     assert sjobs.topic_ingest_job(spark, src, f"{scratch}/ingest", max_files=1).count() == len(recs)
     assert _rows(sjobs.uv_live_stream_job(spark, src, f"{scratch}/live", max_files=1), cols) == _rows(bloom.uv_bloom(everything), cols)
     assert _rows(sjobs.page_view_stream_job(spark, src, f"{scratch}/pv", max_files=1), cols) == _rows(traffic.pv_hourly(everything), cols)
+
+
+def test_a_time_in_milliseconds_makes_no_other_row_late(spark, scratch):
+    recs, _ = _records()
+    # Made up: the first line's time is given in milliseconds by mistake, so its view lies in the year 55000.
+    ahead = ("hotitems", 3, 900, None, f"7,10,100,pv,{ROWS[0][4] * 1000}".encode(), recs[0][5], 0)
+    recs = [ahead, *recs]
+    batch = topic_actions(spark.createDataFrame(recs, TOPIC_RECORDS)).select("user_id", "item_id", "category_id", "behavior", "ts").persist()
+    cols, ranked = ["metric", "window_end", "cnt"], ["item_id", "window_end", "cnt", "row_num"]
+    for name, files in (("one", [recs]), ("several", [recs[:1], recs[1:6], recs[6:]])):
+        src = _topic_files(spark, f"{scratch}/{name}", files)
+        assert _rows(sjobs.page_view_stream_job(spark, src, f"{scratch}/{name}-pv", max_files=1), cols) == _rows(traffic.pv_hourly(batch), cols)
+        assert _rows(sjobs.unique_visitor_stream_job(spark, src, f"{scratch}/{name}-uv", max_files=1), cols) == _rows(traffic.uv_exact(batch), cols)
+        assert _rows(sjobs.hot_items_stream_job(spark, src, f"{scratch}/{name}-hot", max_files=1), ranked) == _rows(hot_items.hot_items_top_n(batch), ranked)
+        assert _rows(sjobs.uv_live_stream_job(spark, src, f"{scratch}/{name}-live", max_files=1), cols) == _rows(bloom.uv_bloom(batch), cols)
+        path = f"{scratch}/{name}-log"
+        for i, part in enumerate(files):
+            lines = [("log", 100 * i + n, r[4].decode()) for n, r in enumerate(part)]
+            spark.createDataFrame(lines, "file_name string, line_no long, line string").coalesce(1).write.parquet(f"{path}/{i}")
+        got = sjobs.stream_log_replay(spark, f"{path}/*", f"{scratch}/{name}-replay", max_files=1)
+        assert _rows(got, ranked[:3]) == _rows(hot_items.item_window_counts(batch), ranked[:3])
+
+
+DAY = 86400
+
+
+def test_abandoned_carts_over_a_restart(spark, scratch):
+    carts = [(1, 10, 1, "cart", 1000), (1, 10, 1, "cart", 1000), (1, 10, 1, "cart", 5000), (2, 10, 1, "cart", 1000), (3, 11, 1, "cart", 1000), (4, 12, 1, "cart", 1000), (4, 12, 1, "buy", 999), (5, 13, 1, "cart", 9), (None, 13, 1, "cart", 9)]
+    folder = f"{scratch}/in"
+    src = _write_files(spark, folder, [carts])
+    assert sjobs.abandoned_carts_stream_job(spark, src, f"{scratch}/run", max_files=1, close=False).count() == 0
+    # Bought at the last second, one second too late, and at once; the cart action of 5000 is in time for the first purchase too.
+    bought = [(1, 10, 1, "buy", 1000 + DAY), (2, 10, 1, "buy", 1001 + DAY), (3, 11, 1, "buy", 1000), (5, 13, 1, "Buy", 10), (3, 11, 1, "cart", 1000)]
+    _write_files(spark, f"{scratch}/in2", [bought])
+    os.rename(f"{scratch}/in2/b000", f"{folder}/b001")
+    got = sjobs.abandoned_carts_stream_job(spark, src, f"{scratch}/run", max_files=1)
+    cols = ["user_id", "item_id", "cart_ts"]
+    assert sorted(map(str, got.collect())) == sorted(f"Row(user_id={u}, item_id={i}, cart_ts={t})" for u, i, t in [(2, 10, 1000), (4, 12, 1000), (5, 13, 9), (None, 13, 9)])
+    in_one_go = sjobs.abandoned_carts_stream_job(spark, src, f"{scratch}/other")
+    assert got.exceptAll(in_one_go).count() == in_one_go.exceptAll(got).count() == 0 and got.columns == cols
