@@ -8,7 +8,7 @@ also in texts that mix languages; a text's language is the one with most words.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.llm.chains import Adam, marginals
+from clicklens.llm.filters import rows_where
 from clicklens.llm.pieces import batch_of
 from clicklens.llm.samples import labelled_texts
 from clicklens.llm.text_arrays import LOWER, blocks, byte_set, mix, run_hashes, runs
@@ -127,32 +128,38 @@ def word_languages(model: LanguageModel, data: np.ndarray, offsets: np.ndarray)
     return marginals(scores[codes], before, model.moves)[0], before
 
 
-def _identify(shared, id_type: pa.DataType) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    schema = pa.schema([("id", id_type), ("lang_pred", pa.string()), ("score", pa.float64())])
+def text_languages(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The language with most words of every text of a batch, and its mean probability over the words."""
+    names, found, scores = np.array([*model.languages, "und"], object), np.empty(len(texts), object), np.empty(len(texts))
     ascii_letters = _LETTERS.copy()
     ascii_letters[128:] = False
+    for row, end, data, offsets in blocks(texts):
+        by_word, before = word_languages(model, data, offsets)
+        sums = np.concatenate([np.zeros((1, by_word.shape[1])), np.cumsum(by_word, axis=0)])
+        n_words = np.diff(before)
+        share = np.diff(sums[before], axis=0) / np.maximum(n_words, 1)[:, None]
+        best = share.argmax(axis=1)
+        plain = np.diff(np.concatenate([[0], np.cumsum(ascii_letters[data])])[offsets])
+        none = n_words == 0
+        for i in np.flatnonzero(~none & (plain == 0)):
+            none[i] = not any(c.isalpha() for c in data[offsets[i] : offsets[i + 1]].tobytes().decode("utf-8", "replace"))
+        found[row:end] = names[np.where(none, len(names) - 1, best)]
+        scores[row:end] = np.where(none, 0.0, np.clip(share[np.arange(len(best)), best], 0, 1))
+    return found, scores
+
+
+def _model(labelled: DataFrame, per_language: int, id_column: str, text_column: str, language_column: str):
+    """The fitted model for all workers, or nothing if no text has a language."""
+    known = labelled.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("label")).where("text is not null and label is not null")
+    sample = labelled_texts(known.select("id", "text"), known.select("id", "label"), per_language)
+    languages = sorted(set(sample["label"].to_pylist()))
+    if not languages:
+        return None
+    labels = np.searchsorted(np.array(languages), np.array(sample["label"].to_pylist()))
+    return labelled.sparkSession.sparkContext.broadcast(fit(languages, labels, sample["text"]))
 
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        names = np.array([*model.languages, "und"], object)
-        for batch in batches:
-            for row, end, data, offsets in blocks(batch.column(1)):
-                by_word, before = word_languages(model, data, offsets)
-                sums = np.concatenate([np.zeros((1, by_word.shape[1])), np.cumsum(by_word, axis=0)])
-                n_words = np.diff(before)
-                share = np.diff(sums[before], axis=0) / np.maximum(n_words, 1)[:, None]
-                best = share.argmax(axis=1)
-                plain = np.diff(np.concatenate([[0], np.cumsum(ascii_letters[data])])[offsets])
-                none = n_words == 0
-                for i in np.flatnonzero(~none & (plain == 0)):
-                    none[i] = not any(c.isalpha() for c in data[offsets[i] : offsets[i + 1]].tobytes().decode("utf-8", "replace"))
-                score = np.where(none, 0.0, np.clip(share[np.arange(len(best)), best], 0, 1))
-                yield batch_of({"id": batch.column(0)[row:end], "lang_pred": names[np.where(none, len(names) - 1, best)], "score": score}, schema)
-
-    return identify
-
-
-def identify_language(docs: DataFrame, labelled: DataFrame, *, per_language: int = SAMPLE_PER_LANGUAGE, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", row_column: str | None = None) -> DataFrame:
+
+def identify_language(docs: DataFrame, labelled: DataFrame, *, per_language: int = SAMPLE_PER_LANGUAGE, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> DataFrame:
     """Predict the language of every text.
 
     ``labelled`` has ids, texts and languages to learn from; at most
@@ -160,18 +167,32 @@ def identify_language(docs: DataFrame, labelled: DataFrame, *, per_language: int
     ``lang_pred`` and ``score`` (the mean probability of that language over
     the text's words), one row per input row. Null texts and texts without a
     letter are ``und`` with score 0, and so is every text if nothing is labelled.
-    With ``row_column``, that column is returned in place of the id.
     """
     from pyspark.sql.pandas.types import to_arrow_type
 
-    shown = row_column or id_column
-    rows = docs.select(F.col(shown).alias("id"), F.col(text_column).cast("string").alias("text"))
-    known = labelled.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("label")).where("text is not null and label is not null")
-    sample = labelled_texts(known.select("id", "text"), known.select("id", "label"), per_language)
-    languages = sorted(set(sample["label"].to_pylist()))
-    if not languages:
-        return rows.select(F.col("id").alias(shown), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
-    labels = np.searchsorted(np.array(languages), np.array(sample["label"].to_pylist()))
-    shared = docs.sparkSession.sparkContext.broadcast(fit(languages, labels, sample["text"]))
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    model = _model(labelled, per_language, id_column, text_column, language_column)
+    if model is None:
+        return rows.select(F.col("id").alias(id_column), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     id_type = rows.schema["id"].dataType
-    return rows.mapInArrow(_identify(shared, to_arrow_type(id_type)), f"id {id_type.simpleString()}, lang_pred string, score double").withColumnRenamed("id", shown)
+    schema = pa.schema([("id", to_arrow_type(id_type)), ("lang_pred", pa.string()), ("score", pa.float64())])
+
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, scores = text_languages(model.value, batch.column(1))
+            yield batch_of({"id": batch.column(0), "lang_pred": found, "score": scores}, schema)
+
+    return rows.mapInArrow(identify, f"id {id_type.simpleString()}, lang_pred string, score double").withColumnRenamed("id", id_column)
+
+
+def keep_known(docs: DataFrame, labelled: DataFrame, least: float, *, per_language: int = SAMPLE_PER_LANGUAGE, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> DataFrame:
+    """The rows, with all their columns, whose texts have a language that scores ``least`` or more in ``identify_language``."""
+    model = _model(labelled, per_language, id_column, text_column, language_column)
+    if model is None:
+        return docs.limit(0)
+
+    def judge(texts: pa.Array) -> np.ndarray:
+        found, scores = text_languages(model.value, texts)
+        return (found != "und") & (scores >= least)
+
+    return rows_where(docs, text_column, judge)

@@ -140,3 +140,44 @@ def test_without_labels_there_is_a_defined_result(docs):
     labels = docs.select("doc_id", F.lit(None).cast("int").alias("quality"), "text", F.lit(None).cast("string").alias("lang"))
     assert {r.score for r in quality.score_quality(docs, labels).collect()} == {1.0}
     assert {r.lang_pred for r in language.identify_language(docs, labels).collect()} == {"und"}
+
+
+def test_filters_keep_whole_rows_by_score(spark):
+    docs = _made_up(spark).withColumn("score", F.lit("clash"))
+    for least in (0.3, 0.9):
+        good = quality.keep_good(docs, docs.where("doc_id % 4 > 0"), least)
+        assert good.schema == docs.schema
+        want = quality.score_quality(docs, docs.where("doc_id % 4 > 0")).where(F.col("score") >= least)
+        assert sorted(r.doc_id for r in good.collect()) == sorted(r.doc_id for r in want.collect())
+        known = language.keep_known(docs, docs, least)
+        found = language.identify_language(docs, docs).where((F.col("lang_pred") != "und") & (F.col("score") >= least))
+        assert sorted(r.doc_id for r in known.collect()) == sorted(r.doc_id for r in found.collect())
+
+
+@pytest.mark.parametrize("at_once", [1, 2, 5])
+def test_line_features_do_not_depend_on_how_many_are_made_at_once(at_once, monkeypatch):
+    import pyarrow as pa
+
+    from clicklens.llm.text_arrays import blocks
+
+    (_, _, data, offsets), = blocks(pa.array(["a b b\n\nC, 1", "", None, "\n", "one line", "x\ny y\nz z z\n"]))
+    whole = [np.concatenate(part) for part in zip(*quality.line_features(data, offsets), strict=True)]
+    monkeypatch.setattr(quality, "LINES_AT_ONCE", at_once)
+    parts = [np.concatenate(part) for part in zip(*quality.line_features(data, offsets), strict=True)]
+    assert all(np.array_equal(a, b) for a, b in zip(whole, parts, strict=True))
+
+
+def test_a_long_text_of_short_lines_needs_little_memory():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    rng = np.random.default_rng(5)
+    model = rng.normal(size=(3 * (len(quality._KINDS) + 6), 2)), rng.normal(size=(2, 2))
+    text = "a\n" * 2_000_000
+    quality.text_scores(model, pa.array(["a"]))
+    tracemalloc.start()
+    quality.text_scores(model, pa.array([text]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50 * len(text)
