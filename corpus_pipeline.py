@@ -37,15 +37,12 @@ def _without(docs: DataFrame, rejected: DataFrame, step: str) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters and those in no main language."""
-    keyed = _keyed(docs)
-    found = language.identify_language(keyed, keyed, row_column="row_key")
-    return _without(docs, found.where((F.col("lang_pred") == "und") | (F.col("score") < LEAST_LANGUAGE_SHARE)), "language")
+    return language.keep_known(docs, docs, LEAST_LANGUAGE_SHARE)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose lines look like those of documents labelled bad."""
-    scored = quality.score_quality(_keyed(docs), spark.read.parquet(f"{tables_dir}/labels.parquet"), row_column="row_key")
-    return _without(docs, scored.where(F.col("score") < LEAST_QUALITY), "quality")
+    return quality.keep_good(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"), LEAST_QUALITY)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
