@@ -34,29 +34,19 @@ def _integer(text: Column, type_name: str) -> Column:
 def parse_line(line: str | Column = "line") -> Column:
     """Struct of the five typed fields plus ``reason``, null when the line is valid."""
     text = F.col(line) if isinstance(line, str) else line
-    fields = F.split(F.regexp_replace(text, TRAILING_EMPTY_FIELDS, ""), ",", -1)
-    n = F.size(fields)
-    raw = [F.get(fields, i) for i in range(5)]
-    user_id = _integer(raw[0], "bigint")
-    item_id = _integer(raw[1], "bigint")
-    category_id = _integer(raw[2], "int")
-    ts = _integer(raw[4], "bigint")
-    reason = (
-        F.when(text == F.lit(""), F.lit("empty line"))
-        .when(n < F.lit(5), F.lit("fewer than five fields"))
-        .when(user_id.isNull(), F.lit("bad user_id"))
-        .when(item_id.isNull(), F.lit("bad item_id"))
-        .when(category_id.isNull(), F.lit("bad category_id"))
-        .when(ts.isNull(), F.lit("bad ts"))
-    )
-    return F.struct(
-        user_id.alias("user_id"),
-        item_id.alias("item_id"),
-        category_id.alias("category_id"),
-        raw[3].alias("behavior"),
-        ts.alias("ts"),
-        reason.alias("reason"),
-    )
+
+    def typed(fields: Column) -> Column:
+        raw = [F.get(fields, i) for i in range(5)]
+        values = [_integer(raw[0], "bigint"), _integer(raw[1], "bigint"), _integer(raw[2], "int"), raw[3], _integer(raw[4], "bigint")]
+        reason = F.when(text == F.lit(""), F.lit("empty line")).when(F.size(fields) < F.lit(5), F.lit("fewer than five fields"))
+        for name, value in zip(FIELDS, values, strict=True):
+            if name != "behavior":
+                reason = reason.when(value.isNull(), F.lit(f"bad {name}"))
+        return F.struct(*[v.alias(n) for n, v in zip(FIELDS, values, strict=True)], reason.alias("reason"))
+
+    # A list of one set of fields: its elements are split once, however often they are read.
+    split = F.array(F.split(F.regexp_replace(text, TRAILING_EMPTY_FIELDS, ""), ",", -1))
+    return F.element_at(F.transform(split, typed), 1)
 
 
 def with_parsed(df: DataFrame, line: str = "line") -> DataFrame:
