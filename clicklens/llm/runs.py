@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import archives, language, near_duplicates, ngrams, overlaps, packing, quality, token_counts, vector_search
+from clicklens.llm import archives, byte_bpe, language, near_duplicates, ngrams, overlaps, packing, quality, token_counts, vector_search
 from clicklens.session import new_run_dir
 
 
@@ -88,3 +88,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return vector_search.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to."""
+    ranks = tokenizer("byte_bpe_50k.tiktoken")
+    found = byte_bpe.encode_texts(_table(spark, tables_dir, "documents"), ranks)
+    listed = F.array_join(F.col("ids").cast("array<string>"), " ")
+    digests = found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), "ids")
+    return byte_bpe.decode_ids(digests, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("ids", 256).alias("decoded_sha256"))

@@ -27,16 +27,23 @@ _WHOLE = pa.int64()
 _PAGE_SCHEMA = pa.schema([("size", _WHOLE), ("ids", pa.binary()), ("vectors", pa.binary())])
 
 
-def scaled(vectors: pa.Array, scale: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows and whole-number vectors, for each number of components; vectors with a null or non-finite one are left out."""
+def scaled(vectors: pa.Array, scale: float, largest: float = 2.0**63) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows and whole-number vectors, for each number of components; vectors with a null or non-finite one are left out.
+
+    Vectors whose inner products could reach ``largest`` are an error.
+    """
     lengths = np.asarray(pa.compute.fill_null(pa.compute.list_value_length(vectors), -1))
     values = vectors.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)
     first = np.concatenate([[0], np.cumsum(np.maximum(lengths, 0))])[:-1]
     for size in np.unique(lengths[lengths > 0]):
         rows = np.flatnonzero(lengths == size)
-        found = np.floor(scale * values[first[rows][:, None] + np.arange(size)])
-        fine = np.isfinite(found).all(axis=1) & (np.abs(found) < 2.0**62).all(axis=1)
-        yield rows[fine], found[fine].astype(np.int64)
+        found = values[first[rows][:, None] + np.arange(size)]
+        rows, found = rows[fine := np.isfinite(found).all(axis=1)], np.floor(scale * found[fine])
+        with np.errstate(over="ignore"):
+            fits = not len(rows) or np.square(found).sum(axis=1).max() < largest
+        if not fits:
+            raise ValueError("components are too large: inner products would exceed whole numbers of 64 bits")
+        yield rows, found.astype(np.int64)
 
 
 def _packed(scale: float, most: int):
@@ -191,8 +198,9 @@ def nearest(vectors: DataFrame, is_query: Column, *, k: int = 10, scale: float =
     Queries are the rows for which ``is_query`` holds; a row is never its own
     neighbour. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``;
     ties go to the smaller id. Null vectors, those with a null or non-finite
-    component and rows without an id take no part; vectors meet those of the
-    same number of components. Repeated rows are further candidates, but one
+    component and rows without an id take no part; components too large for
+    products of 64 bits are an error. Vectors meet those of the same number of
+    components. Repeated rows are further candidates, but one
     query. Other columns are not read.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"), is_query.alias("is_query")).where("id is not null")
