@@ -11,6 +11,8 @@ the groups' roots are hashed into the root of the table in the same way.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,7 +74,7 @@ def _blocks(nodes: DataFrame, carried: list[str], fan_out: int, path: str) -> Da
     levels, so that their roots are on the same one.
     """
     per_block = fan_out**BLOCK_LEVELS
-    member = F.struct("place", "hash", *carried)
+    member = F.struct("place", "hash", *[c for c in carried if c != "hash"])
     block = F.floor(F.col("place") / per_block).alias("block")
     rows = nodes.groupBy("tree", "size", block).agg(F.sort_array(F.collect_list(member)).alias("members"))
     first = F.array(F.array_join(F.transform("members", lambda m: m["hash"]), ""))
@@ -101,32 +103,40 @@ def _path(levels: Column, place: Column, fan_out: int) -> Column:
     return F.transform(F.slice(levels, 1, F.size(levels) - 1), siblings)
 
 
-def _climb(nodes: DataFrame, carried: list[str], fan_out: int, folder: str) -> tuple[DataFrame, DataFrame]:
-    """All blocks of the lowest level, each with the ``path`` from its root and the ``root`` of its tree; and the roots."""
-    lowest = above = _blocks(nodes, carried, fan_out, f"{folder}/0")
-    floors = [lowest]
-    while not above.where(F.col("size") > fan_out**BLOCK_LEVELS).isEmpty():
-        size = F.ceil(F.col("size") / fan_out**BLOCK_LEVELS)
-        tops = above.where(F.col("size") > fan_out**BLOCK_LEVELS).select("tree", size.alias("size"), F.col("block").alias("place"), F.element_at("levels", -1).alias("hash"))
-        above = _blocks(tops, [], fan_out, f"{folder}/{len(floors)}")
-        floors.append(above)
-    roots, found = [], None
+def _climb(nodes: DataFrame, carried: list[str], fan_out: int, folder: str) -> tuple[list[DataFrame], DataFrame]:
+    """The blocks of all floors from the lowest up, and the ``root`` of every tree."""
+    per_block = fan_out**BLOCK_LEVELS
+    floors = [_blocks(nodes, carried, fan_out, f"{folder}/0")]
+    while not (larger := floors[-1].where(F.col("size") > per_block)).isEmpty():
+        tops = larger.select("tree", F.ceil(F.col("size") / per_block).alias("size"), F.col("block").alias("place"), F.element_at("levels", -1).alias("hash"))
+        floors.append(_blocks(tops, [], fan_out, f"{folder}/{len(floors)}"))
+    ends = [floor.where(F.col("size") <= per_block).select("tree", F.element_at("levels", -1).alias("root")) for floor in floors]
+    return floors, reduce(DataFrame.unionByName, ends)
+
+
+def _descend(floors: list[DataFrame], crowns: DataFrame, fan_out: int, folder: str) -> DataFrame:
+    """The lowest blocks with the ``path`` from their own root up, and what ``crowns`` says of their tree.
+
+    Crowns have ``path``, the siblings above a tree's root, and meet one row for
+    each tree. From there on rows are joined by block, so large trees are spread out.
+    """
+    told = [c for c in crowns.columns if c not in ("tree", "path")]
+    found = None
     for number, floor in reversed(list(enumerate(floors))):
-        ends = floor.where(F.col("size") <= fan_out**BLOCK_LEVELS)
-        roots.append(ends.select("tree", F.element_at("levels", -1).alias("root")))
-        none = F.expr("cast(array() as array<struct<left: string, right: string>>)")
-        whole = ends.select("tree", "block", none.alias("path"), F.element_at("levels", -1).alias("root"))
+        ends = floor.where(F.col("size") <= fan_out**BLOCK_LEVELS).select("tree", "block").alias("e")
+        whole = ends.join(crowns.alias("c"), F.col("e.tree").eqNullSafe(F.col("c.tree"))).select("e.tree", "block", "path", *told)
         if found is not None:
             # Each node of the floor above is a block of this one.
             upper = floors[number + 1].select("tree", "block", "levels", F.explode("members.place").alias("place"))
-            joined = upper.alias("u").join(found.alias("f"), F.col("u.tree").eqNullSafe(F.col("f.tree")) & (F.col("u.block") == F.col("f.block")))
-            whole = whole.unionByName(joined.select("u.tree", F.col("place").alias("block"), F.concat(_path(F.col("levels"), F.col("place"), fan_out), "path").alias("path"), "root"))
+            path = F.concat(_path(F.col("levels"), F.col("place"), fan_out), "path").alias("path")
+            whole = whole.unionByName(_met(upper, found).select("u.tree", F.col("place").alias("block"), path, *told))
         found = _store(whole, f"{folder}/paths-{number}")
-    all_roots = roots[0]
-    for more in roots[1:]:
-        all_roots = all_roots.unionByName(more)
-    joined = lowest.alias("b").join(found.alias("f"), F.col("b.tree").eqNullSafe(F.col("f.tree")) & (F.col("b.block") == F.col("f.block")))
-    return joined.select("b.tree", "levels", "members", "path", "root"), all_roots
+    return _met(floors[0], found).select("u.tree", "levels", "members", "path", *told)
+
+
+def _met(blocks: DataFrame, paths: DataFrame) -> DataFrame:
+    same = F.col("u.tree").eqNullSafe(F.col("f.tree")) & (F.col("u.block") == F.col("f.block"))
+    return blocks.alias("u").join(paths.alias("f"), same)
 
 
 def table_manifest(
@@ -153,13 +163,15 @@ def table_manifest(
     hashed = rows.select(F.col(group_column).cast("string").alias("tree"), F.col(id_column).alias("id"), leaf.alias("hash"), copy.alias("copy"))
     # Hashed once; what follows reads digests instead of the rows.
     leaves = _store(hashed.withColumn("copy", F.when(F.col("copy") != F.col("hash"), F.col("copy"))), f"{folder}/leaves")
-    blocks, subroots = _climb(_placed(leaves, ["id", "hash"], f"{folder}/placed"), ["id", "copy"], fan_out, f"{folder}/rows")
+    floors, subroots = _climb(_placed(leaves, ["id", "hash"], f"{folder}/placed"), ["id", "copy"], fan_out, f"{folder}/rows")
     groups = subroots.select(F.lit("").alias("tree"), F.col("tree").alias("group"), F.col("root").alias("hash"))
-    tops, _ = _climb(_placed(groups, ["group"], f"{folder}/groups"), ["group"], fan_out, f"{folder}/tops")
-    upper = tops.select("levels", "path", "root", F.explode("members").alias("m")).select(
-        F.col("m.group").alias("group"), F.concat(_path(F.col("levels"), F.col("m.place"), fan_out), "path").alias("upper"), F.col("root").alias("top")
+    tops, roots = _climb(_placed(groups, ["group"], f"{folder}/groups"), ["group", "hash"], fan_out, f"{folder}/tops")
+    none = F.expr("cast(array() as array<struct<left: string, right: string>>)")
+    placed = _descend(tops, roots.select("tree", none.alias("path"), "root"), fan_out, f"{folder}/tops").select("levels", "path", "root", F.explode("members").alias("m"))
+    crowns = placed.select(
+        F.col("m.group").alias("tree"), F.concat(_path(F.col("levels"), F.col("m.place"), fan_out), "path").alias("path"), F.col("m.hash").alias("subroot"), "root"
     )
-    found = blocks.join(upper, F.col("tree").eqNullSafe(F.col("group")))
+    found = _descend(floors, _store(crowns, f"{folder}/crowns"), fan_out, f"{folder}/rows")
     width, per_block = F.lit(_WIDTH), F.lit(fan_out**BLOCK_LEVELS)
     whole = F.transform(
         "members",
@@ -167,10 +179,10 @@ def table_manifest(
             m["id"].alias("id"),
             F.substring(F.element_at("levels", 1), (F.pmod(m["place"], per_block) * width + 1).cast("int"), width).alias("leaf"),
             m["copy"].alias("copy"),
-            F.concat(_path(F.col("levels"), m["place"], fan_out), "path", "upper").alias("path"),
+            F.concat(_path(F.col("levels"), m["place"], fan_out), "path").alias("path"),
         ),
     )
-    each = found.select(F.col("root").alias("subroot"), F.col("top").alias("root"), F.explode(whole).alias("m")).select("subroot", "root", "m.*")
+    each = found.select("subroot", "root", F.explode(whole).alias("m")).select("subroot", "root", "m.*")
     folded = each.withColumn("folded_root", fold(F.coalesce("copy", "leaf"), F.col("path")))
     return folded.select(F.col("id").alias(id_column), "leaf", "subroot", "root", "path", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
 
