@@ -10,8 +10,10 @@ edit only the prefixes near it are looked at again.
 from __future__ import annotations
 
 import base64
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,9 @@ class Vocabulary:
 
     def __init__(self, ranks: dict[bytes, int]):
         import ahocorasick
+        import regex
 
+        self.split = regex.compile(SPLIT)
         self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self._ends = ahocorasick.Automaton()
@@ -67,13 +71,16 @@ class Vocabulary:
     def last_tokens(self, data: bytes, known: list[int] | None = None) -> list[int]:
         """The last token of each prefix of ``data``; ``known`` are those of its first prefixes."""
         last = list(known or [])
-        begin = max(0, len(last) + 1 - self.longest)
+        begin, n, learnt = max(0, len(last) + 1 - self.longest), len(last), self._follows.get
+        # The tokens that end at a byte come one after another; the one that fits is the only one.
         for end, (token, length) in self._ends.iter(data[begin:].decode("latin-1")):
-            end += begin
-            # The tokens that end at a byte come one after another; the one that fits is the only one.
-            if end == len(last) and end + 1 - length >= 0 and self.follows(last[end - length] if end >= length else None, token):
-                last.append(token)
-        if len(last) != len(data):
+            if end + begin == n:
+                before = last[n - length] if length <= n else None
+                fits = learnt((before, token))
+                if fits or fits is None and self.follows(before, token):
+                    last.append(token)
+                    n += 1
+        if n != len(data):
             raise ValueError("the vocabulary lacks a byte of the text")
         return last
 
@@ -86,9 +93,7 @@ class Vocabulary:
         return found[::-1]
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        import regex
-
-        return [[i for match in regex.findall(SPLIT, text) for i in self.ids(self.last_tokens(match.encode()))] for text in texts]
+        return [[i for match in self.split.findall(text) for i in self.ids(self.last_tokens(match.encode()))] for text in texts]
 
 
 @lru_cache(maxsize=2)
@@ -98,6 +103,12 @@ def read_vocabulary(path: str) -> Vocabulary:
         return Vocabulary({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
 
+@lru_cache(maxsize=1)
+def _cache(path: str) -> PieceCache:
+    """The ids of pieces that a worker has met, kept from task to task."""
+    return PieceCache(read_vocabulary(path).encode)
+
+
 class EditableText:
     """A text with its token ids, which stay exact while it is edited; only what an edit touches is encoded again."""
 
@@ -116,17 +127,13 @@ class EditableText:
 
     def replace(self, start: int, end: int, new: str) -> None:
         """Put ``new`` in place of the characters from ``start`` to ``end``."""
-        from bisect import bisect_left
-
-        import regex
-
         old, shift = self.text, len(new) - (end - start)
         self.text = old[:start] + new + old[end:]
         bounds = [*self._starts, len(old)]
         # Matches that end well before the edit stay as they are.
         kept = max(0, bisect_left(bounds, start - _AHEAD + 1) - 1)
         starts, lasts, rest = [], [], len(self._starts)
-        for match in regex.finditer(SPLIT, self.text, pos=bounds[kept]):
+        for match in self.vocabulary.split.finditer(self.text, pos=bounds[kept]):
             at = match.start()
             if at >= start + len(new):
                 same = bisect_left(self._starts, at - shift)
@@ -140,9 +147,6 @@ class EditableText:
 
     def _known(self, at: int, match: str, old: str, bounds: list[int]) -> list[int]:
         """Last tokens of the bytes that a match shares with what began at its place before."""
-        from bisect import bisect_left
-        from os.path import commonprefix
-
         n = bisect_left(self._starts, at)
         if n == len(self._starts) or self._starts[n] != at:
             return []
@@ -160,7 +164,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, *, id_column: str = "doc_id",
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = PieceCache(read_vocabulary(ranks_path).encode)
+        cache = _cache(ranks_path)
         for batch in batches:
             for row, end, data, offsets in blocks(batch.column(1)):
                 ids, before = cache.text_ids(data, offsets)
