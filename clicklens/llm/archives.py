@@ -174,4 +174,5 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return files.select("file").repartition("file").mapInArrow(read, _READ)
+    # The names are few bytes, so without a number Spark would give all files to one task.
+    return files.select("file").repartition(max(files.count(), 1), "file").mapInArrow(read, _READ)

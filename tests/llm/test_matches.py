@@ -120,6 +120,15 @@ def test_archives_give_all_pages_back(spark):
         assert (r.record_type, r.refers_to, r.payload and bytes(r.payload)) == (("revisit", "4", None) if i in (5, 6) else ("response", None, payload))
 
 
+def test_several_archives_are_read_in_several_tasks(spark):
+    pages = spark.range(0, 400, numPartitions=4).select(F.col("id").alias("page_id"), F.lit("http://a.example").alias("url"), F.repeat(F.col("id").cast("string"), 60).alias("html"))
+    folder = new_run_dir(spark, "archive-test")
+    files = archives.write_archives(pages.repartition(8, "page_id"), folder)
+    found = archives.read_archives(files, folder).withColumn("task", F.spark_partition_id())
+    assert files.count() > 1 and found.count() == 400 and found.select("task").distinct().count() > 1
+    assert archives.read_archives(files.limit(0), folder).collect() == []
+
+
 def test_nearest_vectors_equal_a_full_scan(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "PAGE", 150)
     rng = np.random.default_rng(2)
