@@ -1,13 +1,19 @@
-"""Log probabilities of texts from an interpolated modified Kneser-Ney bigram model.
-
-The model is counted in three passes over sorted arrays instead of one row for
-each n-gram. Words get numbers by the order of their hashes; a bigram is a pair
-of numbers. Every task merges its own counts before they are shuffled, in
-pieces for hash ranges of the first word. A very frequent first word is spread
-over all ranges. Each range becomes sorted arrays in the shared folder, which
-the scoring tasks map into memory.
-
-A text is its words and an end; the end also stands before the first word.
+"""Log probabilities of texts from an interpolated modified Kneser-Ney trigram model.
+
+The model is counted over sorted arrays instead of one row for each n-gram.
+Words get numbers by the order of their hashes. Every task merges its own
+trigrams before they are shuffled, in compressed pieces for ranges of the
+middle word: all that a pair of words needs to know, both as what comes before
+a word and as the end of longer runs, then lies in one range. The trigrams of a
+very frequent middle word are spread over all ranges, and what they say about
+pairs is added up in one more step.
+
+Each range becomes tables of sorted hashes in the shared folder, which the
+scoring tasks map into memory. A table keeps 40 bits of a hash, so about one in
+a million n-grams that were never seen is taken for one that was. N-grams seen
+once, by far the most, are kept as hashes without a count.
+
+A text is its words and an end; the end also stands twice before the first word.
 """
 
 from __future__ import annotations
@@ -19,6 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +35,17 @@ from clicklens.llm.text_arrays import LOWER, NOT_SPACE, blocks, mix, run_hashes,
 from clicklens.session import new_run_dir
 
 #: Bytes of text for each hash range, and the fewest ranges.
-RANGE_BYTES, LEAST_RANGES = 32 << 20, 64
+RANGE_BYTES, LEAST_RANGES = 16 << 20, 64
 #: Distinct entries that a task gathers before it merges them.
-_MERGE_AT = 3_000_000
+_MERGE_AT = 2_000_000
 #: Stands for the end of a text among the hashes of words.
 _END = np.uint64(0x517CC1B727220A95)
 
 _COUNTED = pa.schema([("range", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
+_PIECES = pa.schema([("range", pa.int32()), ("piece", pa.binary())])
+#: What the steps hand on: counts of words ("words") and of pairs ("before", "end") for a range, and sums.
+_FOLLOWED = pa.schema([("kind", pa.string()), ("range", pa.int32()), ("piece", pa.binary()), ("sums", pa.list_(pa.int64()))])
+_FOLLOWED_SQL = "kind string, range int, piece binary, sums array<long>"
 
 
 class Model(NamedTuple):
@@ -43,10 +54,11 @@ class Model(NamedTuple):
     first: np.ndarray  # number of the first word of each range; all words, last
     tokens: int
     hot: np.ndarray  # numbers of the very frequent words, sorted
-    hot_followers: np.ndarray  # for each of them: distinct followers seen once, twice, more often
-    discounts: np.ndarray  # of bigrams seen once, twice, more often
+    hot_followers: np.ndarray  # for each of them what ``followers`` holds for other words
+    discounts: np.ndarray  # of trigrams seen once, twice, more often
+    pair_discounts: np.ndarray
     word_discounts: np.ndarray
-    bigrams: int  # distinct ones
+    pairs: int  # distinct ones
     held_back: float  # what the discounts take from the words' own counts
 
 
@@ -71,38 +83,81 @@ def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return key[first], np.add.reduceat(count[order], first)
 
 
-def _rows(bits: int, ranges: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    order = np.argsort(ranges, kind="stable") if (ranges[1:] < ranges[:-1]).any() else slice(None)
-    ranges, keys, counts = ranges[order], keys[order], counts[order]
-    at = np.searchsorted(ranges, np.arange((1 << bits) + 1))
-    filled = np.flatnonzero(np.diff(at))
-    small = counts.astype("<u4")
-    yield batch_of({"range": filled, "keys": [keys[at[i] : at[i + 1]].tobytes() for i in filled], "counts": [small[at[i] : at[i + 1]].tobytes() for i in filled]}, _COUNTED)
+def _cut(ranges: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order by range, the ranges that occur, and where each range starts."""
+    order = np.argsort(ranges, kind="stable")
+    at = np.searchsorted(ranges[order], np.arange(n + 1))
+    return order, np.flatnonzero(np.diff(at)), at
 
 
-def _gather(bits: int, keys_of: Callable, ranges_of: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count the keys of all texts of a task and hand the sums over in one piece for each range."""
+def _count_words(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count the words of all texts of a task and hand the sums over in one piece for each range."""
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces(key: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+        _, filled, at = _cut((key >> np.uint64(64 - bits)).astype(np.int64), 1 << bits)
+        small = count.astype("<u4")
+        return batch_of({"range": filled, "keys": [key[at[i] : at[i + 1]].tobytes() for i in filled], "counts": [small[at[i] : at[i + 1]].tobytes() for i in filled]}, _COUNTED)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, held, merged = [], [], 0, 0
         for batch in batches:
             for _, _, data, offsets in blocks(batch.column(0)):
-                key, count = np.unique(keys_of(data, offsets), return_counts=True)
+                key, n = np.unique(token_hashes(data, offsets)[0], return_counts=True)
                 keys.append(key)
-                counts.append(count)
+                counts.append(n)
                 held += len(key)
                 if held > merged + _MERGE_AT:
-                    key, count = _merged(keys, counts)
+                    key, n = _merged(keys, counts)
                     if len(key) > 2 * _MERGE_AT:
-                        yield from _rows(bits, ranges_of(key), key, count)
+                        yield pieces(key, n)
                         keys, counts, held, merged = [], [], 0, 0
                     else:
-                        keys, counts, held, merged = [key], [count], len(key), len(key)
+                        keys, counts, held, merged = [key], [n], len(key), len(key)
         if keys:
-            key, count = _merged(keys, counts)
-            yield from _rows(bits, ranges_of(key), key, count)
+            yield pieces(*_merged(keys, counts))
+
+    return count
+
+
+def _squeezed(columns: np.ndarray) -> bytes:
+    """Rows of 32-bit numbers, compressed with like bytes side by side."""
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(columns.astype("<u4").view(np.uint8).T).tobytes())
+
+
+def _unsqueezed(piece: bytes, width: int) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.ZstdDecompressor().decompress(piece), np.uint8).reshape(4 * width, -1).T).view("<u4")
+
+
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64)
+
+
+def _triple_hashes(u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
+    return mix(mix(_joined(u, v)) + w.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
 
-    return gather
+def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys, the sums of their values, and a row of each key."""
+    order = np.argsort(keys, kind="stable")
+    key = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
+    return key[first], np.add.reduceat(values[order], first) if len(key) else values, order[first]
+
+
+def _merged_triples(triples: list[np.ndarray]) -> np.ndarray:
+    """Rows of three word numbers and a count, each three only once."""
+    rows = np.concatenate(triples)
+    _, counts, at = _summed(_triple_hashes(rows[:, 0], rows[:, 1], rows[:, 2]), rows[:, 3])
+    rows = rows[at]
+    rows[:, 3] = counts
+    return rows
+
+
+def _earlier(after: np.ndarray, steps: int) -> np.ndarray:
+    """The place of the token that many steps before each one; before its first token a text has its end."""
+    sizes = np.diff(after)
+    at = np.arange(after[-1]) - steps
+    return np.where(at < np.repeat(after[:-1], sizes), np.repeat(after[1:] - 1, sizes), at)
 
 
 def _group(table: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
@@ -153,22 +208,69 @@ class Words:
         return out if width > 1 else out[:, 0]
 
 
-def _range_of_pairs(pairs: np.ndarray, first: np.ndarray, hot: np.ndarray, bits: int) -> np.ndarray:
-    """The range that holds a bigram: that of its first word, or one by its own hash if that word is very frequent."""
-    word = (pairs >> np.uint64(32)).astype(np.int64)
-    ranges = np.searchsorted(first, word, "right") - 1
-    if len(hot):
-        spread = hot[np.minimum(np.searchsorted(hot, word), len(hot) - 1)] == word
-        ranges[spread] = (mix(pairs[spread]) >> np.uint64(64 - bits)).astype(np.int64)
-    return ranges
+class Places(NamedTuple):
+    """Which range holds an n-gram: that of its middle word, or one by its own hash if that word is very frequent."""
 
+    first: np.ndarray
+    hot: np.ndarray
+    bits: int
 
-def _pairs(numbers: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """Bigrams of all texts; the end of a text, always its last token, also stands before its first."""
-    before = np.empty(len(numbers), np.int64)
-    before[1:] = numbers[:-1]
-    before[after[:-1]] = numbers[after[1:] - 1]
-    return before.astype(np.uint64) << np.uint64(32) | numbers.astype(np.uint64)
+    def is_hot(self, words: np.ndarray) -> np.ndarray:
+        return self.hot[np.minimum(np.searchsorted(self.hot, words), len(self.hot) - 1)] == words if len(self.hot) else np.zeros(len(words), bool)
+
+    def by_hash(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(8)).astype(np.int64) & ((1 << self.bits) - 1)
+
+    def of(self, middle: np.ndarray, hashes: np.ndarray, shift: int = 0) -> np.ndarray:
+        """``shift`` is added for very frequent words: tables of pairs are made apart for them."""
+        own = np.searchsorted(self.first, middle, "right") - 1
+        return np.where(self.is_hot(middle), self.by_hash(hashes) + shift, own)
+
+
+def _save_table(folder: str, name: str, hashes: np.ndarray, values: np.ndarray, once: np.ndarray) -> None:
+    """Write sorted hashes with their values, then those for which ``once`` holds without any."""
+    if len(values) and values.max() >= 1 << 32:
+        raise ValueError("an n-gram occurs more than 2^32 times")
+    order = np.argsort(hashes)
+    hashes, values, once = hashes[order], values[order], once[order]
+    main, check = (hashes >> np.uint64(32)).astype("<u4"), hashes.astype(np.uint8)
+    parts = [np.array([(~once).sum(), once.sum()], "<u4"), main[~once], values[~once].astype("<u4"), main[once], check[~once], check[once]]
+    shared_arrays.write(folder, name, np.concatenate([np.ascontiguousarray(x).reshape(-1).view(np.uint8) for x in parts]))
+
+
+def _find(main: np.ndarray, check: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted hash among the sorted ones, or -1."""
+    key, low = (wanted >> np.uint64(32)).astype("<u4"), wanted.astype(np.uint8)
+    at, found = np.searchsorted(main, key), np.full(len(wanted), -1, np.int64)
+    left = np.flatnonzero(at < len(main))
+    while len(left := left[main[at[left]] == key[left]]):
+        same = check[at[left]] == low[left]
+        found[left[same]] = at[left[same]]
+        left = left[~same]
+        at[left] += 1
+        left = left[at[left] < len(main)]
+    return found
+
+
+def _look_up(folder: str, name: str, places: np.ndarray, hashes: np.ndarray, width: int = 1) -> np.ndarray:
+    """The values of n-grams in their tables: ones for those kept without values, zeros for unknown ones."""
+    _, row, codes = np.unique(hashes, return_index=True, return_inverse=True)
+    wanted, places = hashes[row], places[row]
+    out = np.zeros((len(wanted), width))
+    order = np.argsort(places, kind="stable")
+    cuts = np.flatnonzero(np.diff(places[order])) + 1
+    for mine in np.split(order, cuts) if len(order) else []:
+        held = shared_arrays.read(folder, f"{name}-{places[mine[0]]}", "u1")
+        if not len(held):
+            continue
+        more, once = map(int, held[:8].view("<u4"))
+        numbers = held[8 : 8 + 4 * (more * (1 + width) + once)].view("<u4")
+        check = held[8 + numbers.nbytes :]
+        at = _find(numbers[:more], check[:more], wanted[mine])
+        out[mine[at >= 0]] = numbers[more : more * (1 + width)].reshape(-1, width)[at[at >= 0]]
+        rest = mine[at < 0]
+        out[rest[_find(numbers[more * (1 + width) :], check[more:], wanted[rest]) >= 0]] = 1
+    return out[codes] if width > 1 else out[codes, 0]
 
 
 def train(texts: DataFrame, *, text_column: str = "text") -> Model:
@@ -179,7 +281,6 @@ def train(texts: DataFrame, *, text_column: str = "text") -> Model:
     arrays = f"{shared_arrays.qualified(spark, folder)}/arrays"
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = math.ceil(math.log2(max(LEAST_RANGES, size / RANGE_BYTES)))
-    counted = "range int, keys binary, counts binary"
 
     def save_words(table: pa.Table) -> pa.Table:
         r, keys, counts = _group(table)
@@ -188,8 +289,7 @@ def train(texts: DataFrame, *, text_column: str = "text") -> Model:
         often = np.argsort(-counts, kind="stable")[:4]
         return pa.table({"range": pa.array([r], pa.int32()), "words": [len(keys)], "tokens": [int(counts.sum())], "top": [often.tolist()], "uses": [counts[often].tolist()]})
 
-    by_range = (lambda h, bits=bits: (h >> np.uint64(64 - bits)).astype(np.int64))
-    words = texts.mapInArrow(_gather(bits, lambda d, o: token_hashes(d, o)[0], by_range), counted)
+    words = texts.mapInArrow(_count_words(bits), "range int, keys binary, counts binary")
     # One small row for each range.
     found = words.groupBy("range").applyInArrow(save_words, "range int, words long, tokens long, top array<long>, uses array<long>").toPandas()
     sizes = np.zeros(1 << bits, np.int64)
@@ -197,58 +297,106 @@ def train(texts: DataFrame, *, text_column: str = "text") -> Model:
     first, tokens = np.concatenate([[0], np.cumsum(sizes)]), int(found["tokens"].sum())
     if first[-1] >= 1 << 32:
         raise ValueError("more than 2^32 distinct words")
-    # A word with over a quarter of a range's tokens is spread; at most four times as many words as ranges are.
-    hot = np.array(sorted(first[r] + i for r, top, uses in zip(found["range"], found["top"], found["uses"], strict=True) for i, n in zip(top, uses, strict=True) if n > tokens / (4 << bits)), np.int64)
-    shared = spark.sparkContext.broadcast((Words(arrays, bits, first), hot))
-
-    def pairs_of(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        hashes, after = token_hashes(data, offsets)
-        codes, distinct = _distinct(hashes)
-        return _pairs(shared.value[0].numbers(distinct)[codes], after)
-
-    def save_pairs(table: pa.Table) -> pa.Table:
-        r, keys, counts = _group(table)
-        first, hot = shared.value[0].first, shared.value[1]
-        shared_arrays.write(arrays, f"pairs-{r}", keys.astype("<u8"))
-        shared_arrays.write(arrays, f"pair_counts-{r}", counts.astype("<u4"))
-        word, kind = (keys >> np.uint64(32)).astype(np.int64), np.minimum(counts, 3) - 1
-        own = (word >= first[r]) & (word < first[r + 1]) & ~np.isin(word, hot)
-        followers = np.bincount((word[own] - first[r]) * 3 + kind[own], minlength=3 * (first[r + 1] - first[r]))
-        shared_arrays.write(arrays, f"followers-{r}", followers.astype("<u4"))
-        spread = np.bincount(np.searchsorted(hot, word[~own]) * 3 + kind[~own], minlength=3 * len(hot)).reshape(-1, 3)
-        some = np.flatnonzero(spread.any(axis=1))
-        after, n = np.unique(keys & np.uint64(0xFFFFFFFF), return_counts=True)
-        to = np.searchsorted(first, after.astype(np.int64), "right") - 1
-        pieces = pa.Table.from_batches(_rows(bits, to, after, n))
-        none = pa.nulls(len(pieces), pa.list_(pa.int64()))
-        head = pa.table({"range": pa.array([-1], pa.int32()), "keys": pa.array([None], pa.binary()), "counts": pa.array([None], pa.binary()), "sums": pa.array([[len(keys), *_of_counts(counts)]], pa.list_(pa.int64()))})
-        rest = pa.table({"range": pa.array(np.full(len(some), -2), pa.int32()), "keys": pa.nulls(len(some), pa.binary()), "counts": pa.nulls(len(some), pa.binary()), "sums": pa.array([[int(i), *map(int, spread[i])] for i in some], pa.list_(pa.int64()))})
-        return pa.concat_tables([pieces.append_column("sums", none), head, rest])
-
-    by_pair = (lambda k: _range_of_pairs(k, shared.value[0].first, shared.value[1], bits))
-    texts.mapInArrow(_gather(bits, pairs_of, by_pair), counted).groupBy("range").applyInArrow(save_pairs, counted + ", sums array<long>").write.parquet(f"{folder}/followed")
+    # A word with more tokens than a range has on average is spread; there are fewer such words than ranges.
+    hot = np.array(sorted(first[r] + i for r, top, uses in zip(found["range"], found["top"], found["uses"], strict=True) for i, n in zip(top, uses, strict=True) if n > tokens >> bits), np.int64)
+    shared = spark.sparkContext.broadcast((Words(arrays, bits, first), Places(first, hot, bits)))
+
+    def pieces(rows: np.ndarray) -> pa.RecordBatch:
+        places = shared.value[1].of(rows[:, 1].astype(np.int64), _triple_hashes(rows[:, 0], rows[:, 1], rows[:, 2]))
+        rows = rows[order := np.argsort(_joined(rows[:, 1], rows[:, 0]))]
+        order, filled, at = _cut(places[order], 1 << bits)
+        return batch_of({"range": filled, "piece": [_squeezed(rows[order[at[i] : at[i + 1]]]) for i in filled]}, _PIECES)
+
+    def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        triples, held, merged = [], 0, 0
+        for batch in batches:
+            for _, _, data, offsets in blocks(batch.column(0)):
+                hashes, after = token_hashes(data, offsets)
+                codes, distinct = _distinct(hashes)
+                w = shared.value[0].numbers(distinct)[codes].astype("<u4")
+                triples.append(_merged_triples([np.column_stack([w[_earlier(after, 2)], w[_earlier(after, 1)], w, np.ones_like(w)])]))
+                held += len(triples[-1])
+                if held > merged + _MERGE_AT:
+                    triples = [_merged_triples(triples)]
+                    held = merged = len(triples[0])
+                    if held > 2 * _MERGE_AT:
+                        yield pieces(triples[0])
+                        triples, held, merged = [], 0, 0
+        if triples:
+            yield pieces(_merged_triples(triples))
+
+    def keep_pairs(place: int, before: np.ndarray, uses: np.ndarray, ends: np.ndarray, preceded: np.ndarray) -> list[dict]:
+        """Write tables of whole pairs; hand on which words end them, and how many pairs have which count."""
+        end = shared.value[0].numbers(np.array([_END]))[0]
+        # A pair used once is known from the other table. Only the two ends before a text are not.
+        kept = (uses[:, 0] > 1) | (before == _joined(end, end))
+        _save_table(arrays, f"before-{place}", mix(before[kept]), uses[kept], np.zeros(kept.sum(), bool))
+        _save_table(arrays, f"end-{place}", mix(ends), preceded, preceded == 1)
+        words, n = np.unique(ends & np.uint64(0xFFFFFFFF), return_counts=True)
+        order, filled, at = _cut(np.searchsorted(first, words.astype(np.int64), "right") - 1, 1 << bits)
+        rows = [{"kind": "words", "range": i, "piece": _squeezed(np.column_stack([words, n])[order[at[i] : at[i + 1]]])} for i in filled]
+        return [*rows, {"kind": "pairs", "sums": [len(ends), *_of_counts(preceded)]}]
+
+    def followers(words: np.ndarray, preceded: np.ndarray, n: int) -> np.ndarray:
+        """For each word the sum of its pairs' counts, and how many have count 1, 2 and more."""
+        kinds = np.bincount(words * 3 + np.minimum(preceded, 3) - 1, minlength=3 * n).reshape(-1, 3)
+        return np.column_stack([np.bincount(words, preceded, minlength=n).astype(np.int64), kinds])
+
+    def save_triples(table: pa.Table) -> pa.Table:
+        r, (_, places) = table["range"][0].as_py(), shared.value
+        u, v, w, counts = _merged_triples([_unsqueezed(x.as_py(), 4) for x in table["piece"]]).T.astype(np.int64)
+        _save_table(arrays, f"triples-{r}", _triple_hashes(u, v, w), counts, counts == 1)
+        before, uses, _ = _summed(_joined(u, v), np.column_stack([counts, counts == 1, counts == 2, counts > 2]))
+        ends, preceded = np.unique(_joined(v, w), return_counts=True)
+        spread, spread_ends = places.is_hot((before & np.uint64(0xFFFFFFFF)).astype(np.int64)), places.is_hot((ends >> np.uint64(32)).astype(np.int64))
+        rows = keep_pairs(r, before[~spread], uses[~spread], ends[~spread_ends], preceded[~spread_ends])
+        own = (ends[~spread_ends] >> np.uint64(32)).astype(np.int64) - first[r]
+        shared_arrays.write(arrays, f"followers-{r}", followers(own, preceded[~spread_ends], first[r + 1] - first[r]).astype("<u4"))
+        for kind, keys, values in (("before", before[spread], uses[spread]), ("end", ends[spread_ends], preceded[spread_ends][:, None])):
+            order, filled, at = _cut(places.by_hash(mix(keys)), 1 << bits)
+            whole = np.column_stack([keys.view("<u4").reshape(-1, 2), values])[order]
+            rows += [{"kind": kind, "range": i, "piece": _squeezed(whole[at[i] : at[i + 1]])} for i in filled]
+        return pa.Table.from_pylist([*rows, {"kind": "triples", "sums": _of_counts(counts)}], _FOLLOWED)
+
+    def save_spread(table: pa.Table) -> pa.Table:
+        r, hot = table["range"][0].as_py(), shared.value[1].hot
+
+        def sums(kind: str, width: int) -> tuple[np.ndarray, np.ndarray]:
+            found = [_unsqueezed(p, 2 + width) for k, p in zip(table["kind"].to_pylist(), table["piece"].to_pylist(), strict=True) if k == kind]
+            rows = np.concatenate([np.zeros((0, 2 + width), "<u4"), *found])
+            return _summed(np.ascontiguousarray(rows[:, :2]).view("<u8")[:, 0], rows[:, 2:].astype(np.int64))[:2]
+
+        (before, uses), (ends, preceded) = sums("before", 4), sums("end", 1)
+        rows = keep_pairs((1 << bits) + r, before, uses, ends, preceded[:, 0])
+        of_hot = followers(np.searchsorted(hot, (ends >> np.uint64(32)).astype(np.int64)), preceded[:, 0], len(hot))
+        return pa.Table.from_pylist([*rows, *({"kind": "hot", "sums": [i, *map(int, of_hot[i])]} for i in np.flatnonzero(of_hot[:, 0]))], _FOLLOWED)
+
+    texts.mapInArrow(count_triples, "range int, piece binary").groupBy("range").applyInArrow(save_triples, _FOLLOWED_SQL).write.parquet(f"{folder}/followed")
     followed = spark.read.parquet(f"{folder}/followed")
+    followed.where("kind in ('before', 'end')").groupBy("range").applyInArrow(save_spread, _FOLLOWED_SQL).write.parquet(f"{folder}/spread")
+    followed = followed.unionByName(spark.read.parquet(f"{folder}/spread"))
 
     def save_uses(table: pa.Table) -> pa.Table:
-        r, keys, counts = _group(table.select(["range", "keys", "counts"]))
-        first = shared.value[0].first
-        held = np.zeros(first[r + 1] - first[r], "<u4")
-        held[keys.astype(np.int64) - first[r]] = counts
-        shared_arrays.write(arrays, f"preceded-{r}", held)
-        return pa.table({"sums": pa.array([[*_of_counts(counts), len(counts)]], pa.list_(pa.int64()))})
+        r = table["range"][0].as_py()
+        held = np.zeros(first[r + 1] - first[r], np.int64)
+        for piece in table["piece"]:
+            words, n = _unsqueezed(piece.as_py(), 2).T.astype(np.int64)
+            held[words - first[r]] += n
+        shared_arrays.write(arrays, f"preceded-{r}", held.astype("<u4"))
+        return pa.table({"sums": pa.array([[*_of_counts(held[held > 0]), int((held > 0).sum())]], pa.list_(pa.int64()))})
 
     def added(sums: DataFrame, n: int) -> np.ndarray:
         row = sums.agg(*[F.sum(F.col("sums")[i]) for i in range(n)]).first()
         return np.array([x or 0 for x in row], np.float64)
 
-    of_pairs = added(followed.where("range = -1"), 5)
-    of_words = added(followed.where("range >= 0").groupBy("range").applyInArrow(save_uses, "sums array<long>"), 5)
-    hot_followers = np.zeros((len(hot), 3))
-    for i, *n in followed.where("range = -2").groupBy(F.col("sums")[0]).agg(*[F.sum(F.col("sums")[k]) for k in (1, 2, 3)]).collect():
+    of_triples, of_pairs = added(followed.where("kind = 'triples'"), 4), added(followed.where("kind = 'pairs'"), 5)
+    of_words = added(followed.where("kind = 'words'").groupBy("range").applyInArrow(save_uses, "sums array<long>"), 5)
+    hot_followers = np.zeros((len(hot), 4))
+    for i, *n in followed.where("kind = 'hot'").groupBy(F.col("sums")[0]).agg(*[F.sum(F.col("sums")[k]) for k in (1, 2, 3, 4)]).collect():
         hot_followers[i] = n
-    of_one, of_two, more = of_words[0], of_words[1], of_words[4] - of_words[0] - of_words[1]
     for_words = _discounts(of_words[:4])
-    return Model(arrays, bits, first, tokens, hot, hot_followers, _discounts(of_pairs[1:]), for_words, int(of_pairs[0]), float(for_words @ [of_one, of_two, more]))
+    held_back = float(for_words @ [of_words[0], of_words[1], of_words[4] - of_words[0] - of_words[1]])
+    return Model(arrays, bits, first, tokens, hot, hot_followers, _discounts(of_triples), _discounts(of_pairs[1:]), for_words, int(of_pairs[0]), held_back)
 
 
 def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -261,7 +409,7 @@ def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def token_scores(model: Model, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's probability after the one before it, its count in training, and the tokens before each text."""
+    """Each token's probability after the two before it, its count in training, and the tokens before each text."""
     hashes, after = token_hashes(data, offsets)
     codes, distinct = _distinct(hashes)
     words = Words(model.folder, model.bits, model.first)
@@ -273,39 +421,48 @@ def token_scores(model: Model, data: np.ndarray, offsets: np.ndarray) -> tuple[n
         out[known] = words.values(name, numbers[known], dtype, width)
         return out
 
-    counts, preceded, followers = held("counts", "<i8"), held("preceded", "<u4"), held("followers", "<u4", 3)
+    counts, preceded, followers = held("counts", "<i8"), held("preceded", "<u4"), held("followers", "<u4", 4)
     if len(model.hot):
         at = np.minimum(np.searchsorted(model.hot, numbers), len(model.hot) - 1)
         followers = np.where((model.hot[at] == numbers)[:, None], model.hot_followers[at], followers)
 
-    # Words on their own: the share of distinct bigrams that end in them; what is held back goes to all words and one unknown alike.
-    kept = preceded - np.where(preceded > 0, model.word_discounts[np.clip(preceded, 1, 3).astype(int) - 1], 0)
-    total = max(model.bigrams, 1)
-    alone = kept / total + model.held_back / total / (n_words + 1)
-    back = np.where(counts > 0, followers @ model.discounts / np.maximum(counts, 1), 1.0)
-
-    token = numbers[codes]
-    pairs = _pairs(token, after)
-    before = np.empty(len(codes), np.int64)
-    before[1:] = codes[:-1]
-    before[after[:-1]] = codes[after[1:] - 1]
-    seen = np.zeros(len(pairs))
-    able = np.flatnonzero((token >= 0) & (numbers[before] >= 0))
-    if len(able):
-        place, wanted = _distinct(pairs[able])
-        ranges = _range_of_pairs(wanted, model.first, model.hot, model.bits)
-        order = np.argsort(ranges, kind="stable")
-        at = np.searchsorted(ranges[order], np.arange((1 << model.bits) + 1))
-        found = np.zeros(len(wanted))
-        for r in np.flatnonzero(np.diff(at)):
-            mine = order[at[r] : at[r + 1]]
-            keys = shared_arrays.read(model.folder, f"pairs-{r}", "<u8")
-            if len(keys):
-                i = np.minimum(np.searchsorted(keys, wanted[mine]), len(keys) - 1)
-                found[mine] = np.where(keys[i] == wanted[mine], shared_arrays.read(model.folder, f"pair_counts-{r}", "<u4")[i], 0)
-        seen[able] = found[place]
-    first = np.where(seen > 0, seen - model.discounts[np.clip(seen, 1, 3).astype(int) - 1], 0) / np.maximum(counts[before], 1)
-    return first + back[before] * alone[codes], counts[codes], after
+    # Words on their own: the share of distinct pairs that end in them; what is held back goes to all words and one unknown alike.
+    total = max(model.pairs, 1)
+    alone = _kept(preceded, model.word_discounts) / total + (model.held_back / total if model.pairs else 1) / (n_words + 1)
+
+    token, places, spread = numbers[codes], Places(model.first, model.hot, model.bits), 1 << model.bits
+    one, two = _earlier(after, 1), _earlier(after, 2)
+    u, v = token[two], token[one]
+
+    # After one word: pairs count by how many different words stand before them.
+    ends = np.zeros(len(token))
+    able = np.flatnonzero((token >= 0) & (v >= 0))
+    hashes = mix(_joined(v[able], token[able]))
+    ends[able] = _look_up(model.folder, "end", places.of(v[able], hashes, spread), hashes)
+    of_one = followers[codes[one]]
+    uses = np.maximum(of_one[:, 0], 1)
+    chance = _kept(ends, model.pair_discounts) / uses + np.where(of_one[:, 0] > 0, of_one[:, 1:] @ model.pair_discounts / uses, 1) * alone[codes]
+
+    # After two words.
+    before = np.zeros((len(token), 4))
+    able = np.flatnonzero((u >= 0) & (v >= 0))
+    hashes = mix(_joined(u[able], v[able]))
+    before[able] = _look_up(model.folder, "before", places.of(v[able], hashes, spread), hashes, 4)
+    inside = np.ones(len(token), bool)
+    inside[after[:-1]] = False
+    before[inside & (before[:, 0] == 0) & (ends[one] > 0)] = 1, 1, 0, 0
+    seen = np.zeros(len(token))
+    able = np.flatnonzero((before[:, 0] > 0) & (ends > 0))
+    hashes = _triple_hashes(u[able], v[able], token[able])
+    seen[able] = _look_up(model.folder, "triples", places.of(v[able], hashes), hashes)
+    uses = np.maximum(before[:, 0], 1)
+    chance = _kept(seen, model.discounts) / uses + np.where(before[:, 0] > 0, before[:, 1:] @ model.discounts / uses, 1) * chance
+    return chance, counts[codes], after
+
+
+def _kept(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    """Counts less their discounts."""
+    return np.where(counts > 0, counts - discounts[np.clip(counts, 1, 3).astype(int) - 1], 0)
 
 
 def score_texts(texts: DataFrame, model: Model, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -314,7 +471,8 @@ def score_texts(texts: DataFrame, model: Model, *, id_column: str = "doc_id", te
     Returns one row per input row: the id, ``n_tokens`` (words and the end),
     ``n_known`` (those seen in training), ``train_tokens``, ``base_score``
     (single words, each counted 0.1 times more often than seen) and ``score``.
-    A null text counts as empty: just an end. Other columns are not read.
+    A null text counts as empty: just an end. A model of no texts gives every
+    token the same probability. Other columns are not read.
     """
     from pyspark.sql.pandas.types import to_arrow_type
 

@@ -76,30 +76,50 @@ def test_chain_marginals_equal_all_paths(steps, monkeypatch):
     assert np.allclose(found, want) and np.allclose(pairs, want_pairs)
 
 
-def test_bigram_scores_equal_a_plain_model(docs):
+@pytest.mark.parametrize("merge_at", [2_000_000, 500])
+def test_trigram_scores_equal_a_plain_model(docs, merge_at, monkeypatch):
+    monkeypatch.setattr(ngrams, "_MERGE_AT", merge_at)
     rows = docs.select("doc_id", "text").collect()
     train = [small(r.text) for r in rows if r.doc_id % 3]
-    uses, pairs = collections.Counter(itertools.chain(*train)), collections.Counter(p for t in train for p in itertools.pairwise([None, *t]))
-    before, after = collections.Counter(w for _, w in pairs), collections.defaultdict(lambda: np.zeros(3))
-    for (v, _), n in pairs.items():
-        after[v][min(n, 3) - 1] += 1
+    runs = lambda t: zip([None, None, *t], [None, *t], t, strict=False)
+    uses, triples = collections.Counter(itertools.chain(*train)), collections.Counter(x for t in train for x in runs(t))
+    pairs = collections.Counter((v, w) for _, v, w in triples)
+    words = collections.Counter(w for _, w in pairs)
+
+    def follow(counts):
+        """For each context the sum of its counts, and how many have count 1, 2 and more."""
+        found = collections.defaultdict(lambda: np.zeros(4))
+        for (*before, _), n in counts.items():
+            found[tuple(before)] += [n, n == 1, n == 2, n > 2]
+        return dict(found)
+
+    after_two, after_one = follow(triples), follow(pairs)
+    of_triples, of_pairs, of_words = (ngrams._discounts(np.array([sum(n == k for n in c.values()) for k in (1, 2, 3, 4)], float)) for c in (triples, pairs, words))
+    cut = lambda n, d: n - d[min(n, 3) - 1] if n else 0.0
+    held = sum(of_words[min(n, 3) - 1] for n in words.values())
 
-    def discounts(counts):
-        return ngrams._discounts(np.array([sum(n == k for n in counts) for k in (1, 2, 3, 4)], float))
+    def p(u, v, w):
+        chance = (cut(words[w], of_words) + held / (len(uses) + 1)) / len(pairs)
+        for known, n, d in ((after_one.get((v,)), pairs[v, w], of_pairs), (after_two.get((u, v)), triples[u, v, w], of_triples)):
+            if known is not None:
+                chance = (cut(n, d) + known[1:] @ d * chance) / known[0]
+        return chance
 
-    of_pairs, of_words = discounts(pairs.values()), discounts(before.values())
-    cut = lambda n, d: n - d[min(n, 3) - 1] if n else 0.0
-    held = sum(of_words[min(n, 3) - 1] for n in before.values())
-    alone = lambda w: (cut(before[w], of_words) + held / (len(uses) + 1)) / len(pairs)
-    p = lambda v, w: (cut(pairs[v, w], of_pairs) + after[v] @ of_pairs * alone(w)) / uses[v] if v in uses else alone(w)
-    assert math.isclose(sum(p("the", w) for w in uses) + p("the", "never seen"), 1)
+    for u, v in [(None, None), (None, "the"), next((u, v) for u, v in after_two if after_two[u, v][0] > 2 and v)]:
+        assert math.isclose(sum(p(u, v, w) for w in uses) + p(u, v, "never seen"), 1)
     got = {r.doc_id: r for r in ngrams.score_texts(docs, ngrams.train(docs.where("doc_id % 3 != 0"))).collect()}
     n_all = sum(uses.values())
     for r in rows:
-        words, g = small(r.text), got[r.doc_id]
-        base = sum(math.log10((uses[w] + 0.1) / (n_all + 0.1 * (len(uses) + 1))) for w in words)
-        assert (g.n_tokens, g.n_known, g.train_tokens) == (len(words), sum(w in uses for w in words), n_all)
-        assert math.isclose(g.base_score, base) and math.isclose(g.score, sum(math.log10(p(v, w)) for v, w in itertools.pairwise([None, *words])))
+        words_of, g = small(r.text), got[r.doc_id]
+        base = sum(math.log10((uses[w] + 0.1) / (n_all + 0.1 * (len(uses) + 1))) for w in words_of)
+        assert (g.n_tokens, g.n_known, g.train_tokens) == (len(words_of), sum(w in uses for w in words_of), n_all)
+        assert math.isclose(g.base_score, base) and math.isclose(g.score, sum(math.log10(p(*x)) for x in runs(words_of)))
+
+
+def test_a_model_of_no_texts_scores_all_words_alike(docs):
+    model = ngrams.train(docs.limit(0))
+    assert all(r.n_known == 0 and r.train_tokens == 0 and math.isfinite(r.score) for r in ngrams.score_texts(docs, model).collect())
+    assert ngrams.score_texts(docs.limit(0), model).count() == 0
 
 
 def _made_up(spark):
