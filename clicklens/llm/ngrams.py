@@ -85,8 +85,8 @@ def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
 
 def _cut(ranges: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order by range, the ranges that occur, and where each range starts."""
-    order = np.argsort(ranges, kind="stable")
-    at = np.searchsorted(ranges[order], np.arange(n + 1))
+    order = np.argsort(ranges.astype(np.min_scalar_type(n)), kind="stable")
+    at = np.concatenate([[0], np.cumsum(np.bincount(ranges, minlength=n))])
     return order, np.flatnonzero(np.diff(at)), at
 
 
@@ -138,7 +138,7 @@ def _triple_hashes(u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
 
 def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted distinct keys, the sums of their values, and a row of each key."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     key = keys[order]
     first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
     return key[first], np.add.reduceat(values[order], first) if len(key) else values, order[first]
@@ -231,8 +231,9 @@ def _save_table(folder: str, name: str, hashes: np.ndarray, values: np.ndarray,
     """Write sorted hashes with their values, then those for which ``once`` holds without any."""
     if len(values) and values.max() >= 1 << 32:
         raise ValueError("an n-gram occurs more than 2^32 times")
-    order = np.argsort(hashes)
-    hashes, values, once = hashes[order], values[order], once[order]
+    if (hashes[1:] < hashes[:-1]).any():
+        order = np.argsort(hashes)
+        hashes, values, once = hashes[order], values[order], once[order]
     main, check = (hashes >> np.uint64(32)).astype("<u4"), hashes.astype(np.uint8)
     parts = [np.array([(~once).sum(), once.sum()], "<u4"), main[~once], values[~once].astype("<u4"), main[once], check[~once], check[once]]
     shared_arrays.write(folder, name, np.concatenate([np.ascontiguousarray(x).reshape(-1).view(np.uint8) for x in parts]))
@@ -254,23 +255,24 @@ def _find(main: np.ndarray, check: np.ndarray, wanted: np.ndarray) -> np.ndarray
 
 def _look_up(folder: str, name: str, places: np.ndarray, hashes: np.ndarray, width: int = 1) -> np.ndarray:
     """The values of n-grams in their tables: ones for those kept without values, zeros for unknown ones."""
-    _, row, codes = np.unique(hashes, return_index=True, return_inverse=True)
-    wanted, places = hashes[row], places[row]
-    out = np.zeros((len(wanted), width))
-    order = np.argsort(places, kind="stable")
-    cuts = np.flatnonzero(np.diff(places[order])) + 1
-    for mine in np.split(order, cuts) if len(order) else []:
-        held = shared_arrays.read(folder, f"{name}-{places[mine[0]]}", "u1")
+    out = np.zeros((len(hashes), width))
+    # Sorted hashes are found much faster, as neighbours lie close together.
+    order = np.argsort(hashes)
+    by_place, filled, at = _cut(places[order], int(places.max(initial=0)) + 1)
+    order = order[by_place]
+    for place in filled:
+        held = np.asarray(shared_arrays.read(folder, f"{name}-{place}", "u1"))
         if not len(held):
             continue
+        mine = order[at[place] : at[place + 1]]
         more, once = map(int, held[:8].view("<u4"))
         numbers = held[8 : 8 + 4 * (more * (1 + width) + once)].view("<u4")
         check = held[8 + numbers.nbytes :]
-        at = _find(numbers[:more], check[:more], wanted[mine])
-        out[mine[at >= 0]] = numbers[more : more * (1 + width)].reshape(-1, width)[at[at >= 0]]
-        rest = mine[at < 0]
-        out[rest[_find(numbers[more * (1 + width) :], check[more:], wanted[rest]) >= 0]] = 1
-    return out[codes] if width > 1 else out[codes, 0]
+        found = _find(numbers[:more], check[:more], hashes[mine])
+        out[mine[found >= 0]] = numbers[more : more * (1 + width)].reshape(-1, width)[found[found >= 0]]
+        rest = mine[found < 0]
+        out[rest[_find(numbers[more * (1 + width) :], check[more:], hashes[rest]) >= 0]] = 1
+    return out if width > 1 else out[:, 0]
 
 
 def train(texts: DataFrame, *, text_column: str = "text") -> Model:
@@ -314,7 +316,7 @@ def train(texts: DataFrame, *, text_column: str = "text") -> Model:
                 hashes, after = token_hashes(data, offsets)
                 codes, distinct = _distinct(hashes)
                 w = shared.value[0].numbers(distinct)[codes].astype("<u4")
-                triples.append(_merged_triples([np.column_stack([w[_earlier(after, 2)], w[_earlier(after, 1)], w, np.ones_like(w)])]))
+                triples.append(np.column_stack([w[_earlier(after, 2)], w[_earlier(after, 1)], w, np.ones_like(w)]))
                 held += len(triples[-1])
                 if held > merged + _MERGE_AT:
                     triples = [_merged_triples(triples)]
@@ -439,9 +441,9 @@ def token_scores(model: Model, data: np.ndarray, offsets: np.ndarray) -> tuple[n
     able = np.flatnonzero((token >= 0) & (v >= 0))
     hashes = mix(_joined(v[able], token[able]))
     ends[able] = _look_up(model.folder, "end", places.of(v[able], hashes, spread), hashes)
-    of_one = followers[codes[one]]
-    uses = np.maximum(of_one[:, 0], 1)
-    chance = _kept(ends, model.pair_discounts) / uses + np.where(of_one[:, 0] > 0, of_one[:, 1:] @ model.pair_discounts / uses, 1) * alone[codes]
+    uses = np.maximum(followers[:, 0], 1)
+    back = np.where(followers[:, 0] > 0, followers[:, 1:] @ model.pair_discounts / uses, 1)
+    chance = _kept(ends, model.pair_discounts) / uses[codes[one]] + back[codes[one]] * alone[codes]
 
     # After two words.
     before = np.zeros((len(token), 4))
