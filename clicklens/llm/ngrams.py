@@ -140,15 +140,18 @@ def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """Sorted distinct keys, the sums of their values, and a row of each key."""
     order = np.argsort(keys)
     key = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
-    return key[first], np.add.reduceat(values[order], first) if len(key) else values, order[first]
+    last = np.flatnonzero(np.concatenate([key[1:] != key[:-1], np.ones(min(len(key), 1), bool)]))
+    # Differences of running sums: much faster than adding up many short runs one by one.
+    sums = np.cumsum(values.take(order, axis=0), axis=0, dtype=np.int64).take(last, axis=0)
+    sums[1:] -= sums[:-1].copy()
+    return key[last], sums, order[last]
 
 
 def _merged_triples(triples: list[np.ndarray]) -> np.ndarray:
     """Rows of three word numbers and a count, each three only once."""
     rows = np.concatenate(triples)
     _, counts, at = _summed(_triple_hashes(rows[:, 0], rows[:, 1], rows[:, 2]), rows[:, 3])
-    rows = rows[at]
+    rows = rows.take(at, axis=0)
     rows[:, 3] = counts
     return rows
 
@@ -233,7 +236,7 @@ def _save_table(folder: str, name: str, hashes: np.ndarray, values: np.ndarray,
         raise ValueError("an n-gram occurs more than 2^32 times")
     if (hashes[1:] < hashes[:-1]).any():
         order = np.argsort(hashes)
-        hashes, values, once = hashes[order], values[order], once[order]
+        hashes, values, once = hashes[order], values.take(order, axis=0), once[order]
     main, check = (hashes >> np.uint64(32)).astype("<u4"), hashes.astype(np.uint8)
     parts = [np.array([(~once).sum(), once.sum()], "<u4"), main[~once], values[~once].astype("<u4"), main[once], check[~once], check[once]]
     shared_arrays.write(folder, name, np.concatenate([np.ascontiguousarray(x).reshape(-1).view(np.uint8) for x in parts]))
@@ -269,7 +272,7 @@ def _look_up(folder: str, name: str, places: np.ndarray, hashes: np.ndarray, wid
         numbers = held[8 : 8 + 4 * (more * (1 + width) + once)].view("<u4")
         check = held[8 + numbers.nbytes :]
         found = _find(numbers[:more], check[:more], hashes[mine])
-        out[mine[found >= 0]] = numbers[more : more * (1 + width)].reshape(-1, width)[found[found >= 0]]
+        out[mine[found >= 0]] = numbers[more : more * (1 + width)].reshape(-1, width).take(found[found >= 0], axis=0)
         rest = mine[found < 0]
         out[rest[_find(numbers[more * (1 + width) :], check[more:], hashes[rest]) >= 0]] = 1
     return out if width > 1 else out[:, 0]
@@ -305,9 +308,10 @@ def train(texts: DataFrame, *, text_column: str = "text") -> Model:
 
     def pieces(rows: np.ndarray) -> pa.RecordBatch:
         places = shared.value[1].of(rows[:, 1].astype(np.int64), _triple_hashes(rows[:, 0], rows[:, 1], rows[:, 2]))
-        rows = rows[order := np.argsort(_joined(rows[:, 1], rows[:, 0]))]
-        order, filled, at = _cut(places[order], 1 << bits)
-        return batch_of({"range": filled, "piece": [_squeezed(rows[order[at[i] : at[i + 1]]]) for i in filled]}, _PIECES)
+        by_pair = np.argsort(_joined(rows[:, 1], rows[:, 0]))
+        by_place, filled, at = _cut(places[by_pair], 1 << bits)
+        order = by_pair[by_place]
+        return batch_of({"range": filled, "piece": [_squeezed(rows.take(order[at[i] : at[i + 1]], axis=0)) for i in filled]}, _PIECES)
 
     def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         triples, held, merged = [], 0, 0
@@ -356,7 +360,7 @@ def train(texts: DataFrame, *, text_column: str = "text") -> Model:
         shared_arrays.write(arrays, f"followers-{r}", followers(own, preceded[~spread_ends], first[r + 1] - first[r]).astype("<u4"))
         for kind, keys, values in (("before", before[spread], uses[spread]), ("end", ends[spread_ends], preceded[spread_ends][:, None])):
             order, filled, at = _cut(places.by_hash(mix(keys)), 1 << bits)
-            whole = np.column_stack([keys.view("<u4").reshape(-1, 2), values])[order]
+            whole = np.column_stack([keys.view("<u4").reshape(-1, 2), values]).take(order, axis=0)
             rows += [{"kind": kind, "range": i, "piece": _squeezed(whole[at[i] : at[i + 1]])} for i in filled]
         return pa.Table.from_pylist([*rows, {"kind": "triples", "sums": _of_counts(counts)}], _FOLLOWED)
 
