@@ -36,6 +36,8 @@ from clicklens.session import new_run_dir
 
 #: Bytes of text for each hash range, and the fewest ranges.
 RANGE_BYTES, LEAST_RANGES = 16 << 20, 64
+#: Bytes of text that are scored at once; more would need more memory and save little time.
+SCORED_BYTES = 4 << 20
 #: Distinct entries that a task gathers before it merges them.
 _MERGE_AT = 2_000_000
 #: Stands for the end of a text among the hashes of words.
@@ -258,23 +260,30 @@ def _find(main: np.ndarray, check: np.ndarray, wanted: np.ndarray) -> np.ndarray
 
 def _look_up(folder: str, name: str, places: np.ndarray, hashes: np.ndarray, width: int = 1) -> np.ndarray:
     """The values of n-grams in their tables: ones for those kept without values, zeros for unknown ones."""
-    out = np.zeros((len(hashes), width))
-    # Sorted hashes are found much faster, as neighbours lie close together.
+    if not len(hashes):
+        return np.zeros((0, width) if width > 1 else 0)
+    # Each n-gram is looked up once. Sorted hashes are found much faster, as neighbours lie close together.
     order = np.argsort(hashes)
-    by_place, filled, at = _cut(places[order], int(places.max(initial=0)) + 1)
-    order = order[by_place]
+    key = hashes[order]
+    new = np.concatenate([[True], key[1:] != key[:-1]])
+    by_place, filled, at = _cut(places[order[new]], int(places.max()) + 1)
+    distinct = key[new][by_place]
+    values = np.zeros((len(distinct), width))
     for place in filled:
         held = np.asarray(shared_arrays.read(folder, f"{name}-{place}", "u1"))
         if not len(held):
             continue
-        mine = order[at[place] : at[place + 1]]
+        wanted, out = distinct[at[place] : at[place + 1]], values[at[place] : at[place + 1]]
         more, once = map(int, held[:8].view("<u4"))
         numbers = held[8 : 8 + 4 * (more * (1 + width) + once)].view("<u4")
         check = held[8 + numbers.nbytes :]
-        found = _find(numbers[:more], check[:more], hashes[mine])
-        out[mine[found >= 0]] = numbers[more : more * (1 + width)].reshape(-1, width).take(found[found >= 0], axis=0)
-        rest = mine[found < 0]
-        out[rest[_find(numbers[more * (1 + width) :], check[more:], hashes[rest]) >= 0]] = 1
+        found = _find(numbers[:more], check[:more], wanted)
+        out[found >= 0] = numbers[more : more * (1 + width)].reshape(-1, width).take(found[found >= 0], axis=0)
+        rest = np.flatnonzero(found < 0)
+        out[rest[_find(numbers[more * (1 + width) :], check[more:], wanted[rest]) >= 0]] = 1
+    sorted_values, out = np.empty_like(values), np.empty((len(hashes), width))
+    sorted_values[by_place] = values
+    out[order] = sorted_values.take(np.cumsum(new) - 1, axis=0)
     return out if width > 1 else out[:, 0]
 
 
@@ -491,7 +500,7 @@ def score_texts(texts: DataFrame, model: Model, *, id_column: str = "doc_id", te
         model = shared.value
         all_counts = model.tokens + 0.1 * (int(model.first[-1]) + 1)
         for batch in batches:
-            for row, end, data, offsets in blocks(batch.column(1)):
+            for row, end, data, offsets in blocks(batch.column(1), SCORED_BYTES):
                 p, counts, after = token_scores(model, data, offsets)
                 by_text = np.add.reduceat(np.column_stack([counts > 0, np.log10((counts + 0.1) / all_counts), np.log10(p)]), after[:-1])
                 yield batch_of({"id": batch.column(0)[row:end], "n_tokens": np.diff(after), "n_known": by_text[:, 0].astype(np.int64), "train_tokens": np.full(end - row, model.tokens), "base_score": by_text[:, 1], "score": by_text[:, 2]}, schema)
