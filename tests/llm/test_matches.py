@@ -130,7 +130,8 @@ def test_several_archives_are_read_in_several_tasks(spark):
 
 
 def test_nearest_vectors_equal_a_full_scan(spark, monkeypatch):
-    monkeypatch.setattr(vector_search, "PAGE", 150)
+    monkeypatch.setattr(vector_search, "PAGE", 50)
+    monkeypatch.setattr(vector_search, "SHARE", 1)
     rng = np.random.default_rng(2)
     real = np.round(rng.normal(size=(7, 8))[rng.integers(0, 7, 700)] + rng.normal(size=(700, 8)) / 4, 1)
     rows = [(i, x.tolist()) for i, x in enumerate(real)]
@@ -145,6 +146,24 @@ def test_nearest_vectors_equal_a_full_scan(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_queries_skip_pivots_without_any_of_their_best():
+    rng = np.random.default_rng(3)
+    vectors = (np.eye(8)[np.arange(800) % 8] * 1000 + rng.normal(size=(800, 8)) * 20).astype(np.int64)
+    ids, real = np.arange(800), vectors.astype(np.float64)
+    guide = vector_search.Guide(ids[::3], vectors[::3], 8)
+    pivot, away = guide.nearest(real)
+    radii = np.array([away[pivot == p].max(initial=-1) for p in range(len(guide.pivots))])
+    wanted = guide.wanted(real, guide.least(ids, real, 5), radii)
+    products = np.where(np.eye(800, dtype=bool), np.iinfo(np.int64).min, vectors @ vectors.T)
+    best = np.argsort(-products, axis=1)[:, :5]
+    assert wanted[ids[:, None], pivot[best]].all()
+    assert wanted.mean() < 0.5
+
+
+def test_no_vectors_have_no_neighbours(spark):
+    assert vector_search.nearest(spark.createDataFrame([], "vec_id long, embedding array<double>"), F.col("vec_id") == 0).collect() == []
+
+
 def test_repeated_vectors_are_one_query_and_those_without_an_id_take_no_part(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 0.0]), (2, [2.0, 0.0]), (None, [9.0, 0.0])]
     got = vector_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0)
