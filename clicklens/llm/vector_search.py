@@ -12,6 +12,7 @@ products, and a query is sent only to pivots whose vectors may be among its best
 
 from __future__ import annotations
 
+import math
 from collections import OrderedDict
 from collections.abc import Iterator
 
@@ -182,12 +183,14 @@ class Page:
         self.square = (real * real).sum(axis=1)
         self.reach = float(self.square.max())
         # Routing objects: each is the vector farthest from those before it.
+        # A small page has fewer, so that as many vectors are below each as there are nodes, or twice that.
+        most = min(NODES, math.isqrt(len(ids) // 2) + 1)
         picked, near, node = [int(self.square.argmax())], np.full(len(ids), np.inf), np.zeros(len(ids), np.int64)
         while True:
             away = self._between(real, self.square, picked[-1])
             closer = away < near
             near[closer], node[closer] = away[closer], len(picked) - 1
-            if len(picked) == min(NODES, len(ids)) or not near.max():
+            if len(picked) == most or not near.max():
                 break
             picked.append(int(near.argmax()))
         order = np.lexsort((near, node))
