@@ -1,28 +1,50 @@
 """Windowed counting for batch tables.
 
 Tumbling windows are plain arithmetic on epoch seconds. Sliding windows are
-counted in two steps: first per slide-long pane (one hash update per row,
-combined map-side), then each pane's partial count is spread to the
-size/slide windows that cover it and summed. Compared with expanding every
-row into all of its windows before the shuffle, this shuffles one partial
-per (key, pane) per task instead of one per (key, window) per task, which is
-the difference between 1x and 12x shuffle volume for the hour/5-minute
-windows, and keeps hot keys cheap.
+counted in two steps. Rows are first counted per slide-long pane, combined
+map-side, which keeps hot keys cheap. A pane then raises its key's count in the
+first window that covers it and lowers it after the last, so a running sum over
+a key's panes gives the count of every window. The windows themselves are only
+written out at the end: none of the size/slide windows of a pane is shuffled,
+sorted or held in a hash table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions import (
     SLIDING_SIZE_SECONDS,
     SLIDING_SLIDE_SECONDS,
     pane_index,
+    panes_per_window,
     sliding_ends_from_pane,
 )
 
 
+def _window_sums(panes: DataFrame, keys: list[str], sums: dict[str, tuple[str, str]], size_seconds: int, slide_seconds: int) -> DataFrame:
+    """Running sums per key for every sliding window in which the first of them is above 0.
+
+    ``panes`` has counts per key and pane. Each sum goes up by its first column
+    in the first window that covers the pane, and down by its second column
+    after the last. A key's rows meet in one task: two for each row of ``panes``.
+    """
+    covering = panes_per_window(size_seconds, slide_seconds)
+
+    def change(at: int, side: int, sign: int) -> F.Column:
+        return F.struct((F.col("pane") + F.lit(at)).alias("at"), *[(F.col(c[side]) * F.lit(sign)).alias(name) for name, c in sums.items()])
+
+    changes = panes.repartition(*keys).select(*keys, F.inline(F.array(change(1, 0, 1), change(1 + covering, 1, -1))))
+    by_time = Window.partitionBy(*keys).orderBy("at")
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Of several changes at one time, only the last is followed by a later one.
+    steps = changes.select(*keys, "at", F.lead("at").over(by_time).alias("next"), *[F.sum(name).over(so_far).alias(name) for name in sums])
+    held = steps.where((F.col("next") > F.col("at")) & (F.col(next(iter(sums))) > 0))
+    ends = F.explode(F.sequence("at", F.col("next") - 1)).alias("end")
+    return held.select(*keys, ends, *sums).select(*keys, (F.col("end") * F.lit(slide_seconds * 1000)).alias("window_end"), *sums)
+
+
 def sliding_counts(
     rows: DataFrame,
     keys: list[str],
@@ -38,12 +60,18 @@ def sliding_counts(
     panes = rows.groupBy(*keys, pane_index(ts, slide_seconds).alias("pane")).agg(
         F.count(F.lit(1)).alias("pane_cnt")
     )
-    spread = panes.select(
-        *keys,
-        F.explode(sliding_ends_from_pane("pane", size_seconds, slide_seconds)).alias("window_end"),
-        "pane_cnt",
-    )
-    return spread.groupBy(*keys, "window_end").agg(F.sum("pane_cnt").cast("bigint").alias(count_name))
+    return sliding_counts_of_panes(panes, keys, size_seconds, slide_seconds, count_name)
+
+
+def sliding_counts_of_panes(
+    panes: DataFrame,
+    keys: list[str],
+    size_seconds: int = SLIDING_SIZE_SECONDS,
+    slide_seconds: int = SLIDING_SLIDE_SECONDS,
+    count_name: str = "cnt",
+) -> DataFrame:
+    """``sliding_counts`` from rows counted before: (keys..., pane, pane_cnt), where a pane may have several rows."""
+    return _window_sums(panes, keys, {count_name: ("pane_cnt", "pane_cnt")}, size_seconds, slide_seconds)
 
 
 def sliding_counts_and_distinct(
