@@ -19,7 +19,6 @@ from clicklens.functions import (
     SLIDING_SLIDE_SECONDS,
     pane_index,
     panes_per_window,
-    sliding_ends_from_pane,
 )
 
 
@@ -84,19 +83,18 @@ def sliding_counts_and_distinct(
 ) -> DataFrame:
     """Rows and distinct ``distinct_col`` values per key per sliding window.
 
-    Three aggregation levels, each combined map-side: (key, value, pane) ->
-    (key, value, window) -> (key, window). No group ever holds a whole key.
+    A value enters the windows with a pane that comes a window's length or more
+    after its last one, and leaves them with a pane that none follows so soon.
+    So only rows per (key, value, pane) and (key, pane) are shuffled.
     """
-    panes = rows.groupBy(*keys, distinct_col, pane_index(ts, slide_seconds).alias("pane")).agg(
-        F.count(F.lit(1)).alias("pane_cnt")
-    )
-    spread = panes.select(
-        *keys,
-        distinct_col,
-        F.explode(sliding_ends_from_pane("pane", size_seconds, slide_seconds)).alias("window_end"),
-        "pane_cnt",
-    )
-    per_value = spread.groupBy(*keys, distinct_col, "window_end").agg(F.sum("pane_cnt").alias("n"))
-    return per_value.groupBy(*keys, "window_end").agg(
-        F.sum("n").cast("bigint").alias("cnt"), F.count(F.lit(1)).cast("bigint").alias("distinct_cnt")
-    )
+    covering = panes_per_window(size_seconds, slide_seconds)
+    seen = rows.groupBy(*keys, distinct_col, pane_index(ts, slide_seconds).alias("pane")).agg(F.count(F.lit(1)).alias("n"))
+    by_time = Window.partitionBy(*keys, distinct_col).orderBy("pane")
+    since, until = F.col("pane") - F.lag("pane").over(by_time), F.lead("pane").over(by_time) - F.col("pane")
+    marked = seen.select(*keys, "pane", "n", since.alias("since"), until.alias("until"))
+
+    def apart(gap: str) -> F.Column:
+        return F.count(F.when(F.col(gap).isNull() | (F.col(gap) >= covering), 1))
+
+    panes = marked.groupBy(*keys, "pane").agg(F.sum("n").alias("n"), apart("since").alias("entered"), apart("until").alias("left"))
+    return _window_sums(panes, keys, {"cnt": ("n", "n"), "distinct_cnt": ("entered", "left")}, size_seconds, slide_seconds)

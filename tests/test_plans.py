@@ -56,7 +56,7 @@ def test_scan_reads_only_needed_columns(spark, tables):
     assert "ReadSchema: struct<item_id:bigint,behavior:string,ts:bigint>" in plan
 
 
-@pytest.mark.parametrize("job", ["item_window_counts"])
+@pytest.mark.parametrize("job", ["item_window_counts", "item_window_visitors"])
 def test_windows_are_written_out_last(spark, tables, job):
     above, below = getattr(runs, job)(spark, tables)._jdf.queryExecution().sparkPlan().toString().split("explode(sequence", 1)
     assert "Aggregate" not in above and "Aggregate" in below
