@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions import DAY_SECONDS, PAGE_VIEW, hour_end_ms
-from clicklens.operators.ranking import top_n
+from clicklens.operators.ranking import top_n_of_many
 from clicklens.operators.views import page_views
 from clicklens.operators.windows import sliding_counts
 
@@ -72,5 +72,5 @@ def hot_items_approx(
     are broken by the lower item id.
     """
     counts = sliding_counts(page_views(actions, behavior), ["item_id"], size_seconds, slide_seconds)
-    ranked = top_n(counts, [F.col("cnt").desc(), F.col("item_id").asc()], n)
+    ranked = top_n_of_many(counts, "item_id", n=n)
     return ranked.select("window_end", "row_num", "item_id", F.col("cnt").cast("double").alias("cnt_estimate"))

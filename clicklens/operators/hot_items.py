@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions import PAGE_VIEW, SLIDING_SIZE_SECONDS, SLIDING_SLIDE_SECONDS, hour_end_ms
-from clicklens.operators.ranking import leaderboard_report, ranking_changelog, top_n
+from clicklens.operators.ranking import leaderboard_report, ranking_changelog, top_n_of_many
 from clicklens.operators.views import page_views
 from clicklens.operators.windows import sliding_counts, sliding_counts_and_distinct
 
@@ -28,7 +28,7 @@ def item_window_counts(
 
 def rank_items(counts: DataFrame, n: int = TOP_N, value: str = "cnt") -> DataFrame:
     """Top ``n`` items per window by ``value`` descending, ties to the lower item id."""
-    return top_n(counts, [F.col(value).desc(), F.col("item_id").asc()], n)
+    return top_n_of_many(counts, "item_id", value, n)
 
 
 def hot_items_top_n(
@@ -63,7 +63,7 @@ def hot_categories_top_n(
     """The ``n`` most viewed categories of every sliding window; views without a category are left out."""
     views = page_views(actions, behavior).where(F.col("category_id").isNotNull()).select("category_id", "ts")
     counts = sliding_counts(views, ["category_id"], size_seconds, slide_seconds)
-    ranked = top_n(counts, [F.col("cnt").desc(), F.col("category_id").asc()], n)
+    ranked = top_n_of_many(counts, "category_id", n=n)
     return ranked.select("category_id", "window_end", "cnt", "row_num")
 
 
@@ -114,5 +114,5 @@ def hot_items_daily_top_n(actions: DataFrame, n: int = TOP_N, behavior: str = PA
         .groupBy("item_id", day_of("ts").alias("day"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("cnt"))
     )
-    ranked = top_n(counts, [F.col("cnt").desc(), F.col("item_id").asc()], n, partition="day")
+    ranked = top_n_of_many(counts, "item_id", n=n, partition="day")
     return ranked.select("item_id", "day", "cnt", "row_num")

@@ -26,6 +26,22 @@ def top_n(
     return ranked.where(F.col(rank_col) <= F.lit(n))
 
 
+def top_n_of_many(counts: DataFrame, item: str, value: str = "cnt", n: int = 5, partition: str = "window_end", rank_col: str = "row_num") -> DataFrame:
+    """``top_n`` by ``value`` descending, then ``item``, for few partitions of very many items.
+
+    Sorting all items of every partition costs far more than counting them.
+    Here each partition's items are first dealt into ``n`` groups. The best of
+    every group are ``n`` different items, so none below the least of them is
+    among the first ``n``, and only the few others are sorted.
+    """
+    group = F.pmod(F.xxhash64(item), F.lit(n)).alias("group")
+    best = counts.groupBy(partition, group).agg(F.max(value).alias("best"))
+    least = best.groupBy(F.col(partition).alias("of")).agg(F.when(F.count(F.lit(1)) == n, F.min("best")).alias("least"))
+    bounded = counts.join(F.broadcast(least), F.col(partition).eqNullSafe(F.col("of")))
+    able = bounded.where(F.col("least").isNull() | (F.col(value) >= F.col("least"))).select(*counts.columns)
+    return top_n(able, [F.desc(value), F.asc(item)], n, partition, rank_col)
+
+
 def ranking_changelog(
     old: DataFrame,
     new: DataFrame,

@@ -60,3 +60,9 @@ def test_scan_reads_only_needed_columns(spark, tables):
 def test_windows_are_written_out_last(spark, tables, job):
     above, below = getattr(runs, job)(spark, tables)._jdf.queryExecution().sparkPlan().toString().split("explode(sequence", 1)
     assert "Aggregate" not in above and "Aggregate" in below
+
+
+@pytest.mark.parametrize("job", ["hot_items_report", "hot_items_approx", "hot_items_by_visitors"])
+def test_only_items_that_may_be_listed_are_sorted(spark, tables, job):
+    plan = _plan(getattr(runs, job)(spark, tables))
+    assert plan.index("WindowGroupLimit") < plan.index("BroadcastHashJoin") < plan.index("explode(sequence")
