@@ -1,19 +1,39 @@
 WITH panes AS (
-  SELECT item_id, floor(ts / {slide}) AS pane, count(*) AS pane_cnt
+  SELECT /*+ REPARTITION(item_id) */ item_id, floor(ts / {slide}) AS pane, count(*) AS pane_cnt
   FROM {actions_view}
   WHERE behavior = :behavior
   GROUP BY item_id, floor(ts / {slide})
 ),
-counts AS (
-  SELECT item_id, window_end, CAST(sum(pane_cnt) AS BIGINT) AS cnt
+-- A pane raises its item's count in the first window that covers it and lowers it after the last.
+changes AS (
+  SELECT item_id, inline(array(
+    named_struct('at', pane + 1, 'more', pane_cnt),
+    named_struct('at', pane + 1 + {panes}, 'more', -pane_cnt)))
   FROM panes
-  LATERAL VIEW explode(sequence((pane + 1) * {slide_ms}, (pane + {panes}) * {slide_ms}, {slide_ms})) w AS window_end
-  GROUP BY item_id, window_end
+),
+steps AS (
+  SELECT item_id, at, lead(at) OVER (PARTITION BY item_id ORDER BY at) AS next,
+         sum(more) OVER (PARTITION BY item_id ORDER BY at ROWS UNBOUNDED PRECEDING) AS cnt
+  FROM changes
+),
+counts AS (
+  SELECT item_id, cnt, slot * {slide_ms} AS window_end
+  FROM steps
+  LATERAL VIEW explode(sequence(at, next - 1)) w AS slot
+  WHERE next > at AND cnt > 0
+),
+-- The best items of {n} groups are {n} different ones: no item below the least of them is listed.
+best AS (
+  SELECT window_end, max(cnt) AS cnt FROM counts GROUP BY window_end, pmod(xxhash64(item_id), {n})
+),
+least AS (
+  SELECT window_end, if(count(*) = {n}, min(cnt), 0) AS least_cnt FROM best GROUP BY window_end
 )
 SELECT item_id, cnt, window_end, row_num
 FROM (
-  SELECT item_id, cnt, window_end,
+  SELECT /*+ BROADCAST(least) */ item_id, cnt, window_end,
          CAST(row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id ASC) AS BIGINT) AS row_num
-  FROM counts
+  FROM counts JOIN least USING (window_end)
+  WHERE cnt >= least_cnt
 )
 WHERE row_num <= {n}

@@ -3,7 +3,7 @@
 Two forms: ranking in SQL over a registered view of per-item window counts
 built with the DataFrame API, and one SQL statement that filters, windows,
 counts and ranks. Both are planned by Catalyst into the same shape as the
-DataFrame job: pane counts, spread to windows, a partial top-N, then the rank.
+DataFrame job: pane counts, their running sums, a bound per window, then the rank.
 """
 
 from __future__ import annotations

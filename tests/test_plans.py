@@ -66,3 +66,9 @@ def test_windows_are_written_out_last(spark, tables, job):
 def test_only_items_that_may_be_listed_are_sorted(spark, tables, job):
     plan = _plan(getattr(runs, job)(spark, tables))
     assert plan.index("WindowGroupLimit") < plan.index("BroadcastHashJoin") < plan.index("explode(sequence")
+
+
+@pytest.mark.parametrize("job", ["hot_items_view_sql", "hot_items_sql"])
+def test_sql_sorts_only_items_that_may_be_listed(spark, tables, job):
+    plan = _plan(getattr(runs, job)(spark, tables))
+    assert plan.index("WindowGroupLimit") < plan.index("BroadcastHashJoin") < plan.index("explode(sequence")
