@@ -14,8 +14,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicklens.functions import CART, DAY_SECONDS, PAGE_VIEW, PURCHASE, is_view
-from clicklens.operators.ranking import ranking_changelog, top_n
+from clicklens.functions import (
+    CART,
+    DAY_SECONDS,
+    PAGE_VIEW,
+    PURCHASE,
+    SLIDING_SIZE_SECONDS,
+    SLIDING_SLIDE_SECONDS,
+    is_view,
+    pane_index,
+    panes_per_window,
+)
+from clicklens.operators.ranking import ranking_changelog, top_n, top_n_of_many
+from clicklens.operators.views import page_views
+from clicklens.operators.windows import sliding_counts_of_panes
 from clicklens.sinks.files import upsert_partitions
 from clicklens.sources.log_lines import valid_actions
 from clicklens.sources.tables import LOG_LINES, SHOP_ACTIONS, TOPIC_RECORDS
@@ -290,48 +302,46 @@ def uv_live_stream_job(spark: SparkSession, records_path: str, run_dir: str, max
     return _read_counts(spark, out)
 
 
-def _changelog_batches(spark: SparkSession, rankings: str, changes: str, n: int):
-    """foreachBatch writer turning updated window counts into ranking changes.
+def _changelog_batches(spark: SparkSession, run_dir: str, n: int):
+    """foreachBatch writer turning a batch of views into ranking changes.
 
-    Counts only grow, so an item whose count did not change in a batch and
-    was outside a window's top ``n`` cannot enter it: the new ranking is the
-    top ``n`` of the old ranking (with updated counts) and the changed items.
-    Two rankings are stored, ``n`` rows a window each: that of the batch before
-    and that of the batch itself, in turns. A batch that runs again after a
-    restart reads the same old ranking and overwrites its own outputs, so
-    nothing is lost or repeated.
+    A batch's views are stored as counts per item and pane. The windows in its
+    range of time are then ranked anew from the stored counts of that range;
+    other windows keep their ranking. Two rankings are stored, ``n`` rows a
+    window each: that of the batch before and that of the batch itself, in
+    turns. A batch that runs again after a restart reads the same old ranking
+    and overwrites its own outputs, so nothing is lost or repeated.
     """
     schema = "item_id long, window_end long, cnt long, row_num long"
-    change_sink = idempotent_batch_writer(changes)
+    panes = f"{run_dir}/panes"
+    pane_sink, change_sink = idempotent_batch_writer(panes), idempotent_batch_writer(f"{run_dir}/changes")
+    covering = panes_per_window(SLIDING_SIZE_SECONDS, SLIDING_SLIDE_SECONDS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        before, after = (f"{rankings}/{turn % 2}" for turn in (batch_id - 1, batch_id))
-        changed = batch.select("item_id", "window_end", F.col("cnt").cast("bigint").alias("cnt")).persist()
-        try:
-            old = spark.read.schema(schema).parquet(before) if batch_id else spark.createDataFrame([], schema)
-            kept = old.select("item_id", "window_end", "cnt").join(changed, ["item_id", "window_end"], "left_anti")
-            new = top_n(kept.unionByName(changed), [F.col("cnt").desc(), F.col("item_id").asc()], n)
-            new.select("item_id", "window_end", "cnt", "row_num").write.mode("overwrite").parquet(after)
-            change_sink(ranking_changelog(old, spark.read.schema(schema).parquet(after)), batch_id)
-        finally:
-            changed.unpersist()
+        before, after = (f"{run_dir}/rankings/{turn % 2}" for turn in (batch_id - 1, batch_id))
+        pane_sink(batch.groupBy("item_id", pane_index("ts").alias("pane")).agg(F.count(F.lit(1)).alias("pane_cnt")), batch_id)
+        stored = spark.read.schema("item_id long, pane long, pane_cnt long, batch_id long").parquet(panes)
+        low, high = stored.where(F.col("batch_id") == batch_id).agg(F.min("pane"), F.max("pane")).first()
+        old = spark.read.schema(schema).parquet(before) if batch_id else spark.createDataFrame([], schema)
+        new = old
+        if low is not None:
+            near = stored.where((F.col("batch_id") <= batch_id) & F.col("pane").between(low - covering + 1, high + covering - 1))
+            touched = F.col("window_end").between(*((pane * SLIDING_SLIDE_SECONDS * 1000) for pane in (low + 1, high + covering)))
+            ranked = top_n_of_many(sliding_counts_of_panes(near, ["item_id"]).where(touched), "item_id", n=n)
+            new = old.where(~touched).unionByName(ranked)
+        new.select("item_id", "window_end", "cnt", "row_num").write.mode("overwrite").parquet(after)
+        change_sink(ranking_changelog(old, spark.read.schema(schema).parquet(after)), batch_id)
 
     return write
 
 
-def stream_hot_items_changelog(spark: SparkSession, actions_path: str, run_dir: str, max_files: int | None = None,
-                               delay: str = WHOLE_INPUT, drop_late: bool = False, n: int = 5) -> DataFrame:
+def stream_hot_items_changelog(spark: SparkSession, actions_path: str, run_dir: str, max_files: int | None = None, n: int = 5) -> DataFrame:
     """Top-``n`` ranking per sliding window as a retract-and-add changelog, updated on every batch.
 
     Rows: is_add, item_id, window_end, cnt, row_num and the batch that
     emitted them. Applying the batches in order gives the current ranking.
+    Views count however late they come, as no window is ever closed.
     """
-    counts = sv.item_counts_so_far(sv.watermarked_views(action_stream(spark, actions_path, run_dir, max_files), delay))
-    rankings = f"{run_dir}/rankings"
-    changes = f"{run_dir}/changes"
-
-    def writer():
-        return counts.writeStream.outputMode("update").foreachBatch(_changelog_batches(spark, rankings, changes, n))
-
-    run_bounded(spark, writer, run_dir, close=False, drop_late=drop_late)
-    return spark.read.parquet(changes).select("is_add", "item_id", "window_end", "cnt", "row_num", "batch_id")
+    views = page_views(read_parquet_stream(spark, actions_path, SHOP_ACTIONS, max_files)).select("item_id", "ts")
+    run_bounded(spark, lambda: views.writeStream.outputMode("append").foreachBatch(_changelog_batches(spark, run_dir, n)), run_dir, close=False)
+    return spark.read.parquet(f"{run_dir}/changes").select("is_add", "item_id", "window_end", "cnt", "row_num", "batch_id")

@@ -40,12 +40,6 @@ def item_counts(views: DataFrame, size: str = "1 hour", slide: str = "5 minutes"
     return agg.select("item_id", _end(), "cnt")
 
 
-def item_counts_so_far(views: DataFrame, size: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
-    """Views per item per sliding window, updated with every batch; update mode allows one aggregation only."""
-    agg = views.groupBy(F.window("event_time", size, slide), "item_id").agg(F.count(F.lit(1)).alias("cnt"))
-    return agg.select("item_id", _end(), "cnt")
-
-
 def hourly_views(views: DataFrame, size: str = "1 hour") -> DataFrame:
     agg = views.groupBy(F.window("event_time", size)).agg(F.count(F.lit(1)).alias("cnt"))
     return agg.select(F.lit("pv").alias("metric"), _end(), "cnt")

@@ -93,6 +93,16 @@ def test_changelog_stream_replays_to_the_batch_ranking(spark, scratch):
     assert sorted(os.listdir(f"{scratch}/run/rankings")) == ["0", "1"]
 
 
+def test_changelog_stream_counts_late_views_and_keeps_no_window_state(spark, scratch):
+    src = _write_files(spark, f"{scratch}/in", [ROWS[8:], ROWS[:1], ROWS[5:8], ROWS[1:5]])
+    changes = sjobs.stream_hot_items_changelog(spark, src, f"{scratch}/run", max_files=1).collect()
+    state = set()
+    for r in sorted(changes, key=lambda r: (r.batch_id, r.is_add)):
+        (state.add if r.is_add else state.remove)((r.item_id, r.window_end, r.cnt, r.row_num))
+    assert state == {(r.item_id, r.window_end, r.cnt, r.row_num) for r in hot_items.hot_items_top_n(actions(spark)).collect()}
+    assert not os.path.exists(f"{scratch}/run/checkpoint/state")
+
+
 def _topic_files(spark, folder, batches):
     os.makedirs(folder, exist_ok=True)
     base = time.time() - 1000
