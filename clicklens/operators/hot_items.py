@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions import PAGE_VIEW, SLIDING_SIZE_SECONDS, SLIDING_SLIDE_SECONDS, hour_end_ms
-from clicklens.operators.ranking import leaderboard_report, ranking_changelog, top_n_of_many
+from clicklens.operators.ranking import leaderboard_report, ranking_changelog, top_n_of_many, top_n_of_spans
 from clicklens.operators.views import page_views
-from clicklens.operators.windows import sliding_counts, sliding_counts_and_distinct
+from clicklens.operators.windows import sliding_counts, sliding_counts_and_distinct, sliding_spans_and_distinct
 
 TOP_N = 5
 
@@ -87,10 +87,9 @@ def hot_items_by_visitors(
     behavior: str = PAGE_VIEW,
 ) -> DataFrame:
     """The ``n`` items with the most distinct viewers per sliding window, so one crawler counts once."""
-    visitors = item_window_visitors(actions, size_seconds, slide_seconds, behavior).select(
-        "item_id", "window_end", "visitors"
-    )
-    return rank_items(visitors, n, "visitors").select("item_id", "window_end", "visitors", "row_num")
+    views = page_views(actions, behavior).select("item_id", "user_id", "ts")
+    spans = sliding_spans_and_distinct(views, ["item_id"], "user_id", size_seconds, slide_seconds).withColumnRenamed("distinct_cnt", "visitors")
+    return top_n_of_spans(spans.drop("cnt"), "item_id", "visitors", n, size_seconds, slide_seconds).select("item_id", "window_end", "visitors", "row_num")
 
 
 def hot_items_report(actions: DataFrame, n: int = TOP_N, behavior: str = PAGE_VIEW) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklens.functions import utc_text_ms
+from clicklens.functions import SLIDING_SIZE_SECONDS, SLIDING_SLIDE_SECONDS, panes_per_window, utc_text_ms
+from clicklens.operators.windows import windows_of_spans
 
 
 def top_n(
@@ -34,14 +35,45 @@ def top_n_of_many(counts: DataFrame, item: str, value: str = "cnt", n: int = 5,
     every group are ``n`` different items, so none below the least of them is
     among the first ``n``, and only the few others are sorted.
     """
-    group = F.pmod(F.xxhash64(item), F.lit(n)).alias("group")
-    best = counts.groupBy(partition, group).agg(F.max(value).alias("best"))
-    least = best.groupBy(F.col(partition).alias("of")).agg(F.when(F.count(F.lit(1)) == n, F.min("best")).alias("least"))
+    least = _least_listed(counts, item, value, n, partition)
     bounded = counts.join(F.broadcast(least), F.col(partition).eqNullSafe(F.col("of")))
     able = bounded.where(F.col("least").isNull() | (F.col(value) >= F.col("least"))).select(*counts.columns)
     return top_n(able, [F.desc(value), F.asc(item)], n, partition, rank_col)
 
 
+def _least_listed(counts: DataFrame, item: str, value: str, n: int, partition: str) -> DataFrame:
+    """Per partition, a value that ``n`` different items reach; null if that isn't known: (of, least)."""
+    group = F.pmod(F.xxhash64(item), F.lit(n)).alias("group")
+    best = counts.groupBy(partition, group).agg(F.max(value).alias("best"))
+    return best.groupBy(F.col(partition).alias("of")).agg(F.when(F.count(F.lit(1)) == n, F.min("best")).alias("least"))
+
+
+def top_n_of_spans(
+    spans: DataFrame,
+    item: str,
+    value: str = "cnt",
+    n: int = 5,
+    size_seconds: int = SLIDING_SIZE_SECONDS,
+    slide_seconds: int = SLIDING_SLIDE_SECONDS,
+    rank_col: str = "row_num",
+) -> DataFrame:
+    """``top_n_of_many`` for sliding windows, from spans of windows in which an item's value stays the same.
+
+    A window's bound comes from the spans that begin with it. A span below the
+    bounds of all windows that it may cover is left out as a whole, so windows
+    are written out for few items only.
+    """
+    covering = panes_per_window(size_seconds, slide_seconds)
+    least = _least_listed(spans, item, value, n, "at")
+    before = least.select(F.explode(F.sequence(F.col("of") - (covering - 1), "of")).alias("start"), "least")
+    lowest = before.groupBy("start").agg(F.when(F.count("least") == covering, F.min("least")).alias("lowest"))
+    able = spans.join(F.broadcast(lowest), F.col("at") == F.col("start")).where(F.col("lowest").isNull() | (F.col(value) >= F.col("lowest")))
+    counts = windows_of_spans(able.select(*spans.columns), slide_seconds)
+    bounded = counts.join(F.broadcast(least), F.col("window_end") == F.col("of") * F.lit(slide_seconds * 1000), "left")
+    listed = bounded.where(F.col("least").isNull() | (F.col(value) >= F.col("least"))).select(*counts.columns)
+    return top_n(listed, [F.desc(value), F.asc(item)], n, rank_col=rank_col)
+
+
 def ranking_changelog(
     old: DataFrame,
     new: DataFrame,

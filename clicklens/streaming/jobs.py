@@ -25,9 +25,9 @@ from clicklens.functions import (
     pane_index,
     panes_per_window,
 )
-from clicklens.operators.ranking import ranking_changelog, top_n, top_n_of_many
+from clicklens.operators.ranking import ranking_changelog, top_n, top_n_of_spans
 from clicklens.operators.views import page_views
-from clicklens.operators.windows import sliding_counts_of_panes
+from clicklens.operators.windows import sliding_spans_of_panes
 from clicklens.sinks.files import upsert_partitions
 from clicklens.sources.log_lines import valid_actions
 from clicklens.sources.tables import LOG_LINES, SHOP_ACTIONS, TOPIC_RECORDS
@@ -327,7 +327,7 @@ def _changelog_batches(spark: SparkSession, run_dir: str, n: int):
         if low is not None:
             near = stored.where((F.col("batch_id") <= batch_id) & F.col("pane").between(low - covering + 1, high + covering - 1))
             touched = F.col("window_end").between(*((pane * SLIDING_SLIDE_SECONDS * 1000) for pane in (low + 1, high + covering)))
-            ranked = top_n_of_many(sliding_counts_of_panes(near, ["item_id"]).where(touched), "item_id", n=n)
+            ranked = top_n_of_spans(sliding_spans_of_panes(near, ["item_id"]), "item_id", n=n).where(touched)
             new = old.where(~touched).unionByName(ranked)
         new.select("item_id", "window_end", "cnt", "row_num").write.mode("overwrite").parquet(after)
         change_sink(ranking_changelog(old, spark.read.schema(schema).parquet(after)), batch_id)

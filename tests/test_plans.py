@@ -72,3 +72,9 @@ def test_only_items_that_may_be_listed_are_sorted(spark, tables, job):
 def test_sql_sorts_only_items_that_may_be_listed(spark, tables, job):
     plan = _plan(getattr(runs, job)(spark, tables))
     assert plan.index("WindowGroupLimit") < plan.index("BroadcastHashJoin") < plan.index("explode(sequence")
+
+
+def test_visits_are_shuffled_once(spark, tables):
+    # By visitor and item, then as counts by item and pane, then by item.
+    plan = _plan(runs.item_window_visitors(spark, tables))
+    assert plan.count("Exchange hashpartitioning") == 3

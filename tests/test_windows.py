@@ -4,8 +4,8 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from clicklens.operators.ranking import top_n, top_n_of_many
-from clicklens.operators.windows import sliding_counts, sliding_counts_and_distinct
+from clicklens.operators.ranking import top_n, top_n_of_many, top_n_of_spans
+from clicklens.operators.windows import sliding_counts, sliding_counts_and_distinct, sliding_spans
 
 
 def test_visits_apart_by_about_a_window(spark):
@@ -28,3 +28,13 @@ def test_few_partitions_of_many_items_rank_alike(spark):
     for n in (1, 5):
         want = top_n(counts, [F.desc("cnt"), F.asc("item_id")], n)
         assert sorted(map(str, top_n_of_many(counts, "item_id", n=n).collect())) == sorted(map(str, want.collect()))
+
+
+def test_spans_rank_like_their_windows(spark):
+    # Many items in the first hours, then few after a gap, and one item without an id.
+    busy = spark.range(6000).select(F.pmod(F.hash("id"), F.lit(60)).cast("long").alias("item_id"), (F.pmod(F.xxhash64("id"), F.lit(15000)) - 7000).alias("ts"))
+    rows = busy.unionByName(spark.createDataFrame([(1, 90000), (2, 90000), (2, 90400), (None, 90100)], busy.schema))
+    for n in (1, 5):
+        want = top_n(sliding_counts(rows, ["item_id"]), [F.desc("cnt"), F.asc("item_id")], n)
+        got = top_n_of_spans(sliding_spans(rows, ["item_id"]), "item_id", n=n)
+        assert sorted(map(str, got.select(want.columns).collect())) == sorted(map(str, want.collect()))
