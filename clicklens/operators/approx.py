@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions import DAY_SECONDS, PAGE_VIEW, hour_end_ms
-from clicklens.operators.ranking import top_n_of_many
+from clicklens.operators.ranking import top_n_of_spans
 from clicklens.operators.views import page_views
-from clicklens.operators.windows import sliding_counts
+from clicklens.operators.windows import sliding_spans
 
 LG_CONFIG_K = 14
 
@@ -71,6 +71,6 @@ def hot_items_approx(
     frequent items would drop windows whose items are all viewed alike. Ties
     are broken by the lower item id.
     """
-    counts = sliding_counts(page_views(actions, behavior), ["item_id"], size_seconds, slide_seconds)
-    ranked = top_n_of_many(counts, "item_id", n=n)
+    spans = sliding_spans(page_views(actions, behavior), ["item_id"], size_seconds, slide_seconds)
+    ranked = top_n_of_spans(spans, "item_id", "cnt", n, size_seconds, slide_seconds)
     return ranked.select("window_end", "row_num", "item_id", F.col("cnt").cast("double").alias("cnt_estimate"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clicklens.functions import PAGE_VIEW, SLIDING_SIZE_SECONDS, SLIDING_SLIDE_SECONDS, hour_end_ms
 from clicklens.operators.ranking import leaderboard_report, ranking_changelog, top_n_of_many, top_n_of_spans
 from clicklens.operators.views import page_views
-from clicklens.operators.windows import sliding_counts, sliding_counts_and_distinct, sliding_spans_and_distinct
+from clicklens.operators.windows import sliding_counts, sliding_counts_and_distinct, sliding_spans, sliding_spans_and_distinct
 
 TOP_N = 5
 
@@ -39,8 +39,8 @@ def hot_items_top_n(
     behavior: str = PAGE_VIEW,
 ) -> DataFrame:
     """The ``n`` most viewed items of every sliding window, ranked from 1."""
-    counts = item_window_counts(actions, size_seconds, slide_seconds, behavior)
-    return rank_items(counts, n).select("item_id", "window_end", "cnt", "row_num")
+    spans = sliding_spans(page_views(actions, behavior).select("item_id", "ts"), ["item_id"], size_seconds, slide_seconds)
+    return top_n_of_spans(spans, "item_id", "cnt", n, size_seconds, slide_seconds).select("item_id", "window_end", "cnt", "row_num")
 
 
 def hot_items_hourly_top_n(actions: DataFrame, n: int = TOP_N, behavior: str = PAGE_VIEW) -> DataFrame:
@@ -62,8 +62,8 @@ def hot_categories_top_n(
 ) -> DataFrame:
     """The ``n`` most viewed categories of every sliding window; views without a category are left out."""
     views = page_views(actions, behavior).where(F.col("category_id").isNotNull()).select("category_id", "ts")
-    counts = sliding_counts(views, ["category_id"], size_seconds, slide_seconds)
-    ranked = top_n_of_many(counts, "category_id", n=n)
+    spans = sliding_spans(views, ["category_id"], size_seconds, slide_seconds)
+    ranked = top_n_of_spans(spans, "category_id", "cnt", n, size_seconds, slide_seconds)
     return ranked.select("category_id", "window_end", "cnt", "row_num")
 
 

@@ -74,6 +74,12 @@ def test_sql_sorts_only_items_that_may_be_listed(spark, tables, job):
     assert plan.index("WindowGroupLimit") < plan.index("BroadcastHashJoin") < plan.index("explode(sequence")
 
 
+@pytest.mark.parametrize("job", ["hot_items_top_n", "hot_items_sql", "hot_items_approx", "hot_categories_top_n", "hot_items_by_visitors"])
+def test_windows_are_written_out_for_few_items_only(spark, tables, job):
+    below = _plan(getattr(runs, job)(spark, tables)).split("explode(sequence", 1)[1]
+    assert "BroadcastHashJoin" in below.split("Window [", 1)[0]
+
+
 def test_visits_are_shuffled_once(spark, tables):
     # By visitor and item, then as counts by item and pane, then by item.
     plan = _plan(runs.item_window_visitors(spark, tables))
