@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions import PAGE_VIEW, PURCHASE, is_view
@@ -66,17 +66,28 @@ def visitor_recommendations(actions: DataFrame, n: int = 5, companions: int = 5,
     return top_n(new, [F.desc("score"), F.asc("item_id")], n, partition="user_id").select("user_id", "row_num", "item_id", "score")
 
 
+def purchase_delays(actions: DataFrame) -> DataFrame:
+    """Per viewer and item, the seconds from their first view to their next purchase, null if there is none: (item_id, delay).
+
+    A visitor's actions on an item are shuffled and sorted once, which needs no
+    hash table or join of all pairs.
+    """
+    steps = actions.where(F.col("behavior").isin(PAGE_VIEW, PURCHASE)).select("user_id", "item_id", "ts", is_view().alias("view"))
+    by_time = Window.partitionBy("user_id", "item_id").orderBy("ts")
+    all_steps = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    viewed = F.min(F.when(F.col("view"), F.col("ts"))).over(all_steps).alias("viewed")
+    known = steps.select("user_id", "item_id", "ts", "view", viewed, F.row_number().over(by_time).alias("step"))
+    bought = F.min(F.when(~F.col("view") & (F.col("ts") >= F.col("viewed")), F.col("ts"))).over(all_steps)
+    viewers = known.select("item_id", "viewed", "step", (bought - F.col("viewed")).alias("delay"))
+    return viewers.where("step = 1 and viewed is not null").select("item_id", "delay")
+
+
 def item_conversion(actions: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Per item viewed: its viewers, those who buy it after their first view, their share and median delay.
 
-    Viewers are reduced to one row per visitor and item, which also holds the
-    delay; items then add up counts of equal delays, so a hot item is cheap.
+    Items add up counts of equal delays, so a hot item is cheap.
     """
-    pair = ["user_id", "item_id"]
-    first_views = actions.where(is_view("behavior", PAGE_VIEW)).groupBy(*pair).agg(F.min("ts").alias("viewed"))
-    bought = actions.where(is_view("behavior", PURCHASE)).select(*pair, F.col("ts").alias("bought"))
-    delay = F.min(F.when(F.col("bought") >= F.col("viewed"), F.col("bought") - F.col("viewed"))).alias("delay")
-    delays = materialize(first_views.join(bought, pair, "left").groupBy(*pair, "viewed").agg(delay).groupBy("item_id", "delay").agg(F.count(F.lit(1)).alias("n")))
+    delays = materialize(purchase_delays(actions).groupBy("item_id", "delay").agg(F.count(F.lit(1)).alias("n")))
     totals = delays.groupBy("item_id").agg(F.sum("n").alias("viewers"), F.coalesce(F.sum(F.when(F.col("delay").isNotNull(), F.col("n"))), F.lit(0)).alias("buyers"))
     medians = least_covering(delays.where("delay is not null"), "item_id", "delay", 50, bucket_seconds, "median_delay")
     return totals.join(medians, "item_id", "left").select("item_id", "viewers", "buyers", (F.col("buyers") / F.col("viewers")).alias("conversion"), "median_delay")

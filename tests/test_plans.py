@@ -5,6 +5,8 @@ import os
 import pytest
 
 from clicklens import runs
+from clicklens.operators import purchases
+from clicklens.sources.tables import read_shop_actions
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +86,8 @@ def test_visits_are_shuffled_once(spark, tables):
     # By visitor and item, then as counts by item and pane, then by item.
     plan = _plan(runs.item_window_visitors(spark, tables))
     assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_purchase_delays_need_one_shuffle_and_no_join(spark, tables):
+    plan = _plan(purchases.purchase_delays(read_shop_actions(spark, tables)))
+    assert plan.count("Exchange") == 1 and "Join" not in plan and "Aggregate" not in plan
