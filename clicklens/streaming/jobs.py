@@ -10,14 +10,14 @@ the sink read back as a table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions import (
     CART,
     DAY_SECONDS,
-    PAGE_VIEW,
     PURCHASE,
     SLIDING_SIZE_SECONDS,
     SLIDING_SLIDE_SECONDS,
@@ -25,10 +25,10 @@ from clicklens.functions import (
     pane_index,
     panes_per_window,
 )
-from clicklens.operators.ranking import ranking_changelog, top_n, top_n_of_spans
+from clicklens.operators.ranking import ranking_changelog, top_n_of_spans
 from clicklens.operators.views import page_views
 from clicklens.operators.windows import sliding_spans_of_panes
-from clicklens.sinks.files import upsert_partitions
+from clicklens.sinks.files import read_or_empty, upsert_partitions
 from clicklens.sources.log_lines import valid_actions
 from clicklens.sources.tables import LOG_LINES, SHOP_ACTIONS, TOPIC_RECORDS
 from clicklens.sources.topic import MESSAGE_ID, dedup_records, rejected_records, topic_actions
@@ -87,14 +87,36 @@ def _read_counts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("metric string, cnt long, window_end long").parquet(path).select("metric", "window_end", "cnt")
 
 
-def _rank_batches(path: str, n: int):
-    sink = idempotent_batch_writer(path)
+def _item_windows(spark: SparkSession, views: DataFrame, run_dir: str, out: str, result: Callable[[DataFrame], DataFrame], seen: DataFrame | None = None):
+    """Writer of ``result`` for every sliding window, once, in the batch that closes it.
+
+    ``result`` turns spans of equal counts per item into rows with a ``window_end``.
+    Views are stored as counts per item and pane, not kept in state. When windows
+    close, the panes that they cover are read and added up. A late view counts in
+    the windows that are still open. A batch that runs again overwrites its outputs.
+    """
+    panes = f"{run_dir}/panes"
+    pane_sink, sink = idempotent_batch_writer(panes), idempotent_batch_writer(out)
+    slide_ms, covering = SLIDING_SLIDE_SECONDS * 1000, panes_per_window(SLIDING_SIZE_SECONDS, SLIDING_SLIDE_SECONDS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_n(batch, [F.col("cnt").desc(), F.col("item_id").asc()], n)
-        sink(ranked.select("item_id", "window_end", "cnt", "row_num"), batch_id)
+        pane_sink(batch.groupBy("item_id", pane_index("ts").alias("pane"), "closed").agg(F.count(F.lit(1)).alias("pane_cnt")), batch_id)
+        stored = spark.read.schema("item_id long, pane long, closed long, pane_cnt long, batch_id long").parquet(panes)
+        first, last = stored.where(F.col("batch_id") == batch_id).agg(F.min("closed"), F.max("closed")).first()
+        if first is not None:
+            near = stored.where((F.col("batch_id") <= batch_id) & F.col("pane").between(first // slide_ms - covering, last // slide_ms - 1))
+            sink(result(sliding_spans_of_panes(near, ["item_id"])).where(F.col("window_end").between(first, last)), batch_id)
 
-    return write
+    return lambda: sv.views_and_closed_windows(views, seen).writeStream.outputMode("append").foreachBatch(write)
+
+
+def _ranking(n: int) -> Callable[[DataFrame], DataFrame]:
+    return lambda spans: top_n_of_spans(spans, "item_id", n=n).select("item_id", "window_end", "cnt", "row_num")
+
+
+def _read_item_windows(spark: SparkSession, path: str, *more: str) -> DataFrame:
+    columns = ["item_id", "window_end", "cnt", *more]
+    return read_or_empty(spark, path, ", ".join(f"{c} long" for c in columns)).select(*columns)
 
 
 def _total_batches(path: str):
@@ -128,15 +150,11 @@ def stream_item_counts(spark: SparkSession, actions_path: str, run_dir: str, max
 
 def stream_hot_items(spark: SparkSession, actions_path: str, run_dir: str, max_files: int | None = None,
                      delay: str = WHOLE_INPUT, drop_late: bool = False, n: int = 5, close: bool = True) -> DataFrame:
-    """Each window's counts arrive in one batch when it closes, so ranking a batch ranks whole windows."""
-    counts = sv.item_counts(sv.watermarked_views(action_stream(spark, actions_path, run_dir, max_files), delay))
+    """The first ``n`` items of every sliding window, ranked once, when it closes."""
+    views = sv.watermarked_views(action_stream(spark, actions_path, run_dir, max_files), delay)
     out = f"{run_dir}/ranking"
-
-    def writer():
-        return counts.writeStream.outputMode("append").foreachBatch(_rank_batches(out, n))
-
-    run_bounded(spark, writer, run_dir, SHOP_ACTIONS, MARKER_ACTION, close, drop_late=drop_late)
-    return _read(spark, out, ["item_id", "window_end", "cnt", "row_num"])
+    run_bounded(spark, _item_windows(spark, views, run_dir, out, _ranking(n)), run_dir, SHOP_ACTIONS, MARKER_ACTION, close, drop_late=drop_late)
+    return _read_item_windows(spark, out, "row_num")
 
 
 def stream_pv(spark: SparkSession, actions_path: str, run_dir: str, max_files: int | None = None,
@@ -205,7 +223,14 @@ def abandoned_carts_stream_job(spark: SparkSession, actions_path: str, run_dir:
 # Topic streams
 
 
-def _topic_views(spark, records_path, run_dir, max_files, delay):
+def _watermarked_messages(spark, records_path, run_dir, max_files, delay):
+    marker = _prepare_marker_dir(spark, run_dir, TOPIC_RECORDS)
+    data = read_parquet_stream(spark, records_path, TOPIC_RECORDS, max_files)
+    recs = data.unionByName(read_parquet_stream(spark, marker, TOPIC_RECORDS))
+    return sv.with_event_time(topic_actions(recs, deduplicate=False, with_topic=True)).withWatermark("event_time", delay)
+
+
+def _views_once(messages):
     """Views of the topic, each message once.
 
     A query may hold one watermark only, so here it is on the event time of
@@ -213,13 +238,11 @@ def _topic_views(spark, records_path, run_dir, max_files, delay):
     (which carry the same event time) are dropped within the watermark, before
     the view filter and the windows.
     """
-    marker = _prepare_marker_dir(spark, run_dir, TOPIC_RECORDS)
-    data = read_parquet_stream(spark, records_path, TOPIC_RECORDS, max_files)
-    recs = data.unionByName(read_parquet_stream(spark, marker, TOPIC_RECORDS))
-    actions = sv.with_event_time(topic_actions(recs, deduplicate=False, with_topic=True))
-    wm = actions.withWatermark("event_time", delay)
-    once = wm.dropDuplicatesWithinWatermark(list(MESSAGE_ID))
-    return once.where(F.when(is_view("behavior", PAGE_VIEW), F.col("event_time")).isNotNull())
+    return sv.only_views(messages.dropDuplicatesWithinWatermark(list(MESSAGE_ID)))
+
+
+def _topic_views(spark, records_path, run_dir, max_files, delay):
+    return _views_once(_watermarked_messages(spark, records_path, run_dir, max_files, delay))
 
 
 def topic_ingest_job(spark: SparkSession, records_path: str, run_dir: str, max_files: int | None = None) -> DataFrame:
@@ -259,14 +282,11 @@ def topic_ingest_job(spark: SparkSession, records_path: str, run_dir: str, max_f
 
 def hot_items_stream_job(spark: SparkSession, records_path: str, run_dir: str, max_files: int | None = None,
                          delay: str = WHOLE_INPUT, drop_late: bool = False, close: bool = True, n: int = 5) -> DataFrame:
-    counts = sv.item_counts(_topic_views(spark, records_path, run_dir, max_files, delay))
+    messages = _watermarked_messages(spark, records_path, run_dir, max_files, delay)
     out = f"{run_dir}/ranking"
-
-    def writer():
-        return counts.writeStream.outputMode("append").foreachBatch(_rank_batches(out, n))
-
+    writer = _item_windows(spark, _views_once(messages), run_dir, out, _ranking(n), seen=sv.only_views(messages))
     run_bounded(spark, writer, run_dir, TOPIC_RECORDS, MARKER_RECORD, close, drop_late=drop_late)
-    return _read(spark, out, ["item_id", "window_end", "cnt", "row_num"])
+    return _read_item_windows(spark, out, "row_num")
 
 
 def page_view_stream_job(spark: SparkSession, records_path: str, run_dir: str, max_files: int | None = None,

@@ -11,7 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.functions import OFFSET_BITS, PAGE_VIEW, event_time, is_view, salt, visitor_offset
+from clicklens.functions import (
+    OFFSET_BITS,
+    PAGE_VIEW,
+    SLIDING_SIZE_SECONDS,
+    SLIDING_SLIDE_SECONDS,
+    event_time,
+    is_view,
+    salt,
+    visitor_offset,
+)
 from clicklens.operators.traffic import SALT_BUCKETS, SALT_COLUMNS
 
 
@@ -21,14 +30,30 @@ def with_event_time(stream: DataFrame, ts: str = "ts") -> DataFrame:
 
 def watermarked_views(stream: DataFrame, delay: str = "0 seconds", behavior: str = PAGE_VIEW) -> DataFrame:
     """Views of a stream that has ``event_time``, with the watermark taken over all actions."""
-    wm = stream.withWatermark("event_time", delay)
-    return wm.where(F.when(is_view("behavior", behavior), F.col("event_time")).isNotNull())
+    return only_views(stream.withWatermark("event_time", delay), behavior)
+
+
+def only_views(watermarked: DataFrame, behavior: str = PAGE_VIEW) -> DataFrame:
+    return watermarked.where(F.when(is_view("behavior", behavior), F.col("event_time")).isNotNull())
 
 
 def _end(window_col: str = "window") -> F.Column:
     return F.unix_millis(F.col(f"{window_col}.end")).alias("window_end")
 
 
+def views_and_closed_windows(views: DataFrame, seen: DataFrame | None = None, size_seconds: int = SLIDING_SIZE_SECONDS,
+                             slide_seconds: int = SLIDING_SLIDE_SECONDS) -> DataFrame:
+    """Every view as it comes (item_id, ts) and, in rows of their own, the sliding windows that close (closed, in epoch milliseconds).
+
+    The state holds one count per open window, whatever the number of items.
+    ``seen`` are the views that open windows, if not ``views`` themselves: where
+    these come from another stateful step, its input will do, so that it runs once.
+    """
+    window = F.window("event_time", f"{size_seconds} seconds", f"{slide_seconds} seconds")
+    closed = (views if seen is None else seen).groupBy(window).agg(F.count(F.lit(1)).alias("cnt")).select(_end().alias("closed"))
+    return views.select("item_id", "ts").unionByName(closed, allowMissingColumns=True)
+
+
 def item_counts(views: DataFrame, size: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
     """Views per item per sliding window, emitted when the window closes (append mode).
 

@@ -75,6 +75,18 @@ def test_late_rows_follow_the_batch_lagged_watermark(spark, scratch):
     assert sorted((r.window_end // 1000, r.cnt) for r in got.collect()) == [(7200, 2), (10800, 2)]
 
 
+def test_rankings_come_as_windows_close_and_keep_no_item_in_state(spark, scratch):
+    # Times are seconds after the epoch, one file per micro-batch. The last view is late for the windows that end by 900.
+    views = [[(1, 1, 1, "pv", 0)], [(1, 2, 1, "pv", 1000)], [(1, i, 1, "pv", 1001) for i in range(3, 40)], [(2, 1, 1, "pv", 100)]]
+    src, run = _write_files(spark, f"{scratch}/in", views), f"{scratch}/run"
+    options = {"max_files": 1, "delay": "0 seconds", "drop_late": True, "n": 1}
+    sjobs.stream_hot_items(spark, src, run, close=False, **options)
+    assert spark.read.format("statestore").load(f"{run}/checkpoint").count() == 12
+    got = sjobs.stream_hot_items(spark, src, run, **options)
+    want = [(end * 1000, 1, 1 if end <= 900 else 2, 1) for end in range(300, 3601, 300)] + [(end * 1000, 2, 1, 1) for end in range(3900, 4501, 300)]
+    assert _rows(got, ["window_end", "item_id", "cnt", "row_num"]) == want
+
+
 def test_changelog_stream_replays_to_the_batch_ranking(spark, scratch):
     src = _write_files(spark, f"{scratch}/in", [ROWS[:3], ROWS[3:6], ROWS[6:8], ROWS[8:]])
     changes = sjobs.stream_hot_items_changelog(spark, src, f"{scratch}/run", max_files=1).collect()
