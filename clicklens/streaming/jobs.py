@@ -27,7 +27,7 @@ from clicklens.functions import (
 )
 from clicklens.operators.ranking import ranking_changelog, top_n_of_spans
 from clicklens.operators.views import page_views
-from clicklens.operators.windows import sliding_spans_of_panes
+from clicklens.operators.windows import sliding_spans_of_panes, windows_of_spans
 from clicklens.sinks.files import read_or_empty, upsert_partitions
 from clicklens.sources.log_lines import valid_actions
 from clicklens.sources.tables import LOG_LINES, SHOP_ACTIONS, TOPIC_RECORDS
@@ -110,6 +110,10 @@ def _item_windows(spark: SparkSession, views: DataFrame, run_dir: str, out: str,
     return lambda: sv.views_and_closed_windows(views, seen).writeStream.outputMode("append").foreachBatch(write)
 
 
+def _counts(spans: DataFrame) -> DataFrame:
+    return windows_of_spans(spans).select("item_id", "window_end", "cnt")
+
+
 def _ranking(n: int) -> Callable[[DataFrame], DataFrame]:
     return lambda spans: top_n_of_spans(spans, "item_id", n=n).select("item_id", "window_end", "cnt", "row_num")
 
@@ -141,11 +145,10 @@ def _upsert_batches(path: str):
 
 def stream_item_counts(spark: SparkSession, actions_path: str, run_dir: str, max_files: int | None = None,
                        delay: str = WHOLE_INPUT, drop_late: bool = False, close: bool = True) -> DataFrame:
-    counts = sv.item_counts(sv.watermarked_views(action_stream(spark, actions_path, run_dir, max_files), delay))
+    views = sv.watermarked_views(action_stream(spark, actions_path, run_dir, max_files), delay)
     out = f"{run_dir}/item_counts"
-    run_bounded(spark, _file_sink(counts.select("item_id", "window_end", F.col("cnt").cast("bigint")), out), run_dir,
-                SHOP_ACTIONS, MARKER_ACTION, close, drop_late=drop_late)
-    return _read(spark, out, ["item_id", "window_end", "cnt"])
+    run_bounded(spark, _item_windows(spark, views, run_dir, out, _counts), run_dir, SHOP_ACTIONS, MARKER_ACTION, close, drop_late=drop_late)
+    return _read_item_windows(spark, out)
 
 
 def stream_hot_items(spark: SparkSession, actions_path: str, run_dir: str, max_files: int | None = None,
@@ -189,11 +192,10 @@ def stream_uv_live(spark: SparkSession, actions_path: str, run_dir: str, max_fil
 def stream_log_replay(spark: SparkSession, lines_path: str, run_dir: str, max_files: int | None = None,
                       delay: str = WHOLE_INPUT, drop_late: bool = False) -> DataFrame:
     """Replay the bounded log as a stream; the closing marker makes the end of input close every window."""
-    counts = sv.item_counts(sv.watermarked_views(log_line_stream(spark, lines_path, run_dir, max_files), delay))
+    views = sv.watermarked_views(log_line_stream(spark, lines_path, run_dir, max_files), delay)
     out = f"{run_dir}/item_counts"
-    run_bounded(spark, _file_sink(counts.select("item_id", "window_end", F.col("cnt").cast("bigint")), out), run_dir,
-                LOG_LINES, MARKER_LINE, drop_late=drop_late)
-    return _read(spark, out, ["item_id", "window_end", "cnt"])
+    run_bounded(spark, _item_windows(spark, views, run_dir, out, _counts), run_dir, LOG_LINES, MARKER_LINE, drop_late=drop_late)
+    return _read_item_windows(spark, out)
 
 
 def abandoned_carts_stream_job(spark: SparkSession, actions_path: str, run_dir: str, max_files: int | None = None,

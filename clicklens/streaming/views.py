@@ -54,17 +54,6 @@ def views_and_closed_windows(views: DataFrame, seen: DataFrame | None = None, si
     return views.select("item_id", "ts").unionByName(closed, allowMissingColumns=True)
 
 
-def item_counts(views: DataFrame, size: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
-    """Views per item per sliding window, emitted when the window closes (append mode).
-
-    A view is counted once, in its pane of one slide; closed panes are then
-    added up for the windows that cover them.
-    """
-    panes = views.groupBy(F.window("event_time", slide).alias("pane"), "item_id").agg(F.count(F.lit(1)).alias("pane_cnt"))
-    agg = panes.groupBy(F.window(F.window_time("pane"), size, slide), "item_id").agg(F.sum("pane_cnt").alias("cnt"))
-    return agg.select("item_id", _end(), "cnt")
-
-
 def hourly_views(views: DataFrame, size: str = "1 hour") -> DataFrame:
     agg = views.groupBy(F.window("event_time", size)).agg(F.count(F.lit(1)).alias("cnt"))
     return agg.select(F.lit("pv").alias("metric"), _end(), "cnt")

@@ -87,6 +87,20 @@ def test_rankings_come_as_windows_close_and_keep_no_item_in_state(spark, scratch
     assert _rows(got, ["window_end", "item_id", "cnt", "row_num"]) == want
 
 
+def test_item_windows_come_once_and_keep_no_item_in_state(spark, scratch):
+    # Times are seconds after the epoch, one file per micro-batch. The last view is late for the windows that end by 900.
+    views = [[(1, 1, 1, "pv", 0)], [(1, 2, 1, "pv", 1000)], [(1, i, 1, "pv", 1001) for i in range(3, 40)], [(2, 1, 1, "pv", 100)]]
+    src, run = _write_files(spark, f"{scratch}/in", views), f"{scratch}/run"
+    options = {"max_files": 1, "delay": "0 seconds", "drop_late": True}
+    early = sjobs.stream_item_counts(spark, src, run, close=False, **options)
+    assert _rows(early, ["item_id", "window_end", "cnt"]) == [(1, end * 1000, 1) for end in (300, 600, 900)]
+    assert spark.read.format("statestore").load(f"{run}/checkpoint").count() == 12
+    want = [(1, end * 1000, 1 if end <= 900 else 2) for end in range(300, 3601, 300)]
+    want += [(i, end * 1000, 1) for i in range(2, 40) for end in range(1200, 4501, 300)]
+    got = sjobs.stream_item_counts(spark, src, run, **options)
+    assert _rows(got, ["item_id", "window_end", "cnt"]) == want
+
+
 def test_changelog_stream_replays_to_the_batch_ranking(spark, scratch):
     src = _write_files(spark, f"{scratch}/in", [ROWS[:3], ROWS[3:6], ROWS[6:8], ROWS[8:]])
     changes = sjobs.stream_hot_items_changelog(spark, src, f"{scratch}/run", max_files=1).collect()
