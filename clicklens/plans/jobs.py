@@ -7,8 +7,9 @@ the written table read back, so callers see exactly what was stored.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions import CART, FAVOURITE, PAGE_VIEW, PURCHASE, day_of, event_time, hour_end_ms, visitor_offset
@@ -207,6 +208,21 @@ def visitor_recommendations_job(spark: SparkSession, actions: DataFrame, out_dir
     return spark.read.parquet(path)
 
 
+def actions_by_source(sources: dict[str, DataFrame]) -> DataFrame:
+    """Each distinct action of all sources once, with a column ``in_<name>`` for every source: whether it has the action.
+
+    Few actions repeat within a source, so rows are sorted after one shuffle,
+    which takes less memory than hash tables of them on both of its sides.
+    """
+    marked = [df.select(*FIELDS, *[F.lit(name == s).alias(f"in_{s}") for s in sources]) for name, df in sources.items()]
+    same = Window.partitionBy(*FIELDS).orderBy(*[f"in_{s}" for s in sources])
+    so_far = same.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    has = [F.max(f"in_{s}").over(so_far).alias(f"in_{s}") for s in sources]
+    rows = reduce(DataFrame.unionByName, marked).select(*FIELDS, *has, F.lead(F.lit(1)).over(same).alias("more"))
+    # The last row of an action has seen all of its sources.
+    return rows.where("more is null").drop("more")
+
+
 def source_reconciliation_job(spark: SparkSession, actions: DataFrame, lines: DataFrame, records: DataFrame, out_dir: str) -> DataFrame:
     """Compare the action table with the log and the topic; write the actions that the table lost.
 
@@ -215,10 +231,9 @@ def source_reconciliation_job(spark: SparkSession, actions: DataFrame, lines: Da
     that the table lacks, with the columns of the table, so that they can be
     appended to it. Returns the distinct actions per hour and source.
     """
-    sources = {"table": actions, "log": valid_actions(lines, keep=()), "topic": topic_actions(records)}
-    marked = [df.select(*FIELDS, *[F.lit(name == s).alias(f"in_{s}") for s in sources]) for name, df in sources.items()]
-    has = [F.max(f"in_{s}").alias(f"in_{s}") for s in sources]
-    write_table(marked[0].unionByName(marked[1]).unionByName(marked[2]).groupBy(*FIELDS).agg(*has), f"{out_dir}/compared")
+    # Copies of a message are equal actions, so they need no step of their own.
+    sources = {"table": actions, "log": valid_actions(lines, keep=()), "topic": topic_actions(records, deduplicate=False)}
+    write_table(actions_by_source(sources), f"{out_dir}/compared")
     compared = spark.read.parquet(f"{out_dir}/compared")
     write_table(compared.where("not in_table").select(*FIELDS), f"{out_dir}/lost")
     return compared.groupBy(hour_end_ms("ts").alias("window_end")).agg(

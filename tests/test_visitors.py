@@ -185,6 +185,16 @@ def test_lost_actions_can_be_loaded_again(spark, scratch, data_root):
     assert again.agg(F.sum("lost")).first()[0] == 0
 
 
+def test_sources_are_compared_without_hash_tables_of_their_actions(spark):
+    schema = "user_id long, item_id long, category_id int, behavior string, ts long"
+    a, b, c = (1, 1, 1, "pv", 5), (1, 1, None, None, 5), (1, 1, 1, "PV", 5)
+    sources = {"table": [a, a, b], "log": [b, c, c], "topic": [c, b]}
+    got = jobs.actions_by_source({s: spark.createDataFrame(rows, schema) for s, rows in sources.items()})
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([(*a, True, False, False), (*b, True, True, True), (*c, False, True, True)], key=str)
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert "Window" in plan and "Aggregate" not in plan
+
+
 def test_published_lines_give_back_their_files(spark, scratch):
     lines = [("a", n, f"line {n} of a") for n in range(1, 13)] + [("b", 1, ""), ("b", 2, "  x\t"), ("é", 1, "x"), ("é", 2, "x")]
     messages = jobs.topic_publish_ordered_job(spark, spark.createDataFrame(lines, "file_name string, line_no long, line string"), scratch)
